@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import reports
+from pillbox.operators import presentation, quality, reports
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
 
@@ -97,3 +97,54 @@ def order_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_last_24h(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.orders_last_24h(_recent_orders(_tables(spark, base_dir), days=1))
+
+
+# ------------------------------------------------------------------ quality and presentation
+
+def _snapshots(t: T.Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in T.SNAPSHOT_TABLES}
+
+
+def _raw_snapshots(t: T.Tables) -> dict[str, DataFrame]:
+    return {name: t.raw(name) for name in T.SNAPSHOT_TABLES}
+
+
+def check_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_columns(_raw_snapshots(_tables(spark, base_dir)))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(_snapshots(_tables(spark, base_dir)))
+
+
+def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_references(_raw_snapshots(_tables(spark, base_dir)))
+
+
+def check_write_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_write_policy(_tables(spark, base_dir).api_requests)
+
+
+def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.validate_orders(_tables(spark, base_dir).shop_orders)
+
+
+def validate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.validate_customers(_tables(spark, base_dir).shop_customers)
+
+
+def normalize_phones(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return presentation.normalize_phones(t.shop_customers, t.shop_orders)
+
+
+def clean_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return presentation.clean_text(_tables(spark, base_dir).chat_messages)
+
+
+def format_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return presentation.format_amounts(_tables(spark, base_dir).shop_orders)
+
+
+def format_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return presentation.format_local_times(_tables(spark, base_dir).shop_orders)
