@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import presentation, quality, reports
+from pillbox.operators import presentation, quality, reports, search
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
 
@@ -148,3 +148,65 @@ def format_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return presentation.format_local_times(_tables(spark, base_dir).shop_orders)
+
+
+# ------------------------------------------------------------------ searches and lookups
+
+def search_orders(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.search_orders(t.shop_orders, t.shop_customers, **params)
+
+
+def order_page_summary(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.order_page_summary(t.shop_orders, t.shop_customers, **params)
+
+
+def search_products(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    return search.search_products(_tables(spark, base_dir).products, **params)
+
+
+def search_customers(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.search_customers(t.shop_customers, t.shop_orders, **params)
+
+
+def prescription_queue(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.prescription_queue(t.prescriptions, t.shop_customers, **params)
+
+
+def message_history(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    return search.message_history(_tables(spark, base_dir).chat_messages, **params)
+
+
+def lookup_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.lookup_products(t.products, t.api_requests)
+
+
+def lookup_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.lookup_prescriptions(t.prescriptions, t.shop_customers, t.api_requests)
+
+
+def lookup_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.lookup_customers(t.shop_customers, t.shop_orders, t.api_requests)
+
+
+def visible_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.visible_rows(t.api_requests, {
+        "customers": t.shop_customers, "products": t.products, "orders": t.shop_orders,
+        "prescriptions": t.prescriptions, "messages": t.chat_messages})
+
+
+def order_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.order_detail(t.shop_orders, t.shop_customers, t.prescriptions)
+
+
+def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return search.resolve_customers(t.api_requests, t.shop_customers)

@@ -33,7 +33,8 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        # DuckDB returns structs as dicts in field order; Spark returns Rows.
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if isinstance(v, (list, tuple)):
