@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import presentation, quality, reports, search
+from pillbox.operators import orders, presentation, quality, reports, search
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
 
@@ -210,3 +210,62 @@ def order_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return search.resolve_customers(t.api_requests, t.shop_customers)
+
+
+# ------------------------------------------------------------------ order requests
+
+def _order_requests(t: T.Tables):
+    created = orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders)
+    status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
+    items = orders.append_order_items(t.api_requests, t.shop_orders)
+    cancels = orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers)
+    return created, status, items, cancels
+
+
+def create_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders).select(
+        *orders.CREATE_ORDER_COLUMNS)
+
+
+def update_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers).select(
+        *orders.UPDATE_ORDER_STATUS_COLUMNS)
+
+
+def append_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.append_order_items(t.api_requests, t.shop_orders).select(*orders.APPEND_ORDER_ITEMS_COLUMNS)
+
+
+def cancel_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers).select(
+        *orders.CANCEL_ORDERS_COLUMNS)
+
+
+def assign_order_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.assign_order_numbers(_tables(spark, base_dir).shop_orders)
+
+
+def order_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    _, status, _, cancels = _order_requests(t)
+    return orders.order_status_changes(status, cancels, t.shop_orders)
+
+
+def order_status_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.order_status_notices(orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers))
+
+
+def order_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    created, status, items, cancels = _order_requests(t)
+    return orders.order_activity_feed(created, status, items, cancels, t.shop_customers)
+
+
+def render_order_confirmations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return orders.render_order_confirmations(t.shop_orders, t.shop_customers)
