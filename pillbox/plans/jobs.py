@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import orders, presentation, quality, reports, search
+from pillbox.operators import (catalog, customers, messages, orders, prescriptions, presentation, quality,
+                              reports, search)
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
 
@@ -269,3 +270,67 @@ def order_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def render_order_confirmations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return orders.render_order_confirmations(t.shop_orders, t.shop_customers)
+
+
+# ------------------------------------------------------------------ products, customers, prescriptions, messages
+
+def create_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.create_products(_tables(spark, base_dir).api_requests).select(*catalog.CREATE_PRODUCTS_COLUMNS)
+
+
+def update_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.update_products(t.api_requests, t.products)
+
+
+def deactivate_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.deactivate_products(t.api_requests, t.products).select(*catalog.DEACTIVATE_PRODUCTS_COLUMNS)
+
+
+def seed_reference_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.seed_reference_rows(_tables(spark, base_dir).categories)
+
+
+def upsert_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.upsert_customers(t.api_requests, t.shop_customers)
+
+
+def update_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.update_customers(t.api_requests, t.shop_customers)
+
+
+def delete_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.delete_customers(t.api_requests, t.shop_customers, t.shop_orders, t.prescriptions,
+                                      t.chat_messages)["summary"]
+
+
+def update_prescription_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return prescriptions.update_prescription_status(t.api_requests, t.prescriptions).select(
+        *prescriptions.UPDATE_PRESCRIPTION_STATUS_COLUMNS)
+
+
+def delete_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return prescriptions.delete_prescriptions(t.api_requests, t.prescriptions)
+
+
+def ingest_prescription_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prescriptions.ingest_prescription_uploads(_tables(spark, base_dir).prescription_uploads).select(
+        *prescriptions.INGEST_COLUMNS)
+
+
+def create_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    admitted = prescriptions.ingest_prescription_uploads(t.prescription_uploads)
+    return prescriptions.create_prescriptions(admitted, t.shop_customers).select(
+        *prescriptions.CREATE_PRESCRIPTIONS_COLUMNS)
+
+
+def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return messages.append_messages(t.api_requests, t.shop_customers).select(*messages.APPEND_MESSAGES_COLUMNS)

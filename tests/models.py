@@ -177,3 +177,160 @@ def model_append_order_items(data):
         st["lines"] = st["lines"] + new
         out[r["seq"]] = (True, None, len(st["lines"]), st["total"], st["final"])
     return out
+
+
+PRODUCT_STATUSES = ("active", "inactive", "out_of_stock", "discontinued")
+
+
+def model_create_products(data):
+    out = {}
+    for r in data["requests"]:
+        if not route(r, "POST", r"^/api/products$"):
+            continue
+        b = body_of(r["body"])
+        if b is None:
+            out[r["seq"]] = (False, "malformed_body", None, None)
+            continue
+        name, price = raw(b.get("name")), num(b.get("price"))
+        if name in (None, "") or price is None or price == 0:
+            out[r["seq"]] = (False, "name_and_price_required", None, None)
+            continue
+        stock = num(b.get("stock"))
+        out[r["seq"]] = (True, None, q2(price), int(stock) if stock not in (None, 0) else 0)
+    return out
+
+
+def model_update_products(data):
+    state = {i: dict(p) for i, p in data["products"].items()}
+    touched = {}
+    for r in data["requests"]:
+        m = route(r, "PUT", r"^/api/products/([^/]+)$")
+        if not m:
+            continue
+        pid = m.group(1)
+        b = body_of(r["body"])
+        if b is None or pid not in state:
+            continue
+        if "status" in b and raw(b["status"]) not in PRODUCT_STATUSES:
+            continue
+        for f in ("name", "category", "price", "stock", "status", "image_url", "description"):
+            if f in b:
+                v = b[f]
+                if f == "price":
+                    v = q2(num(v))
+                elif f == "stock":
+                    n = num(v)
+                    v = None if n is None else int(n)
+                else:
+                    v = raw(v)
+                state[pid][f] = v
+        state[pid]["updated_at"] = r["received_at"]
+        touched[pid] = True
+    return {pid: state[pid] for pid in touched}
+
+
+def model_upsert_customers(data):
+    by_vid = {}
+    for c in sorted(data["customers"].values(), key=lambda c: c["id"]):
+        if c["viber_id"] is not None:
+            e = by_vid.setdefault(c["viber_id"], {"name": c["name"], "phone": c["phone"], "address": c["address"],
+                                                  "first_seen": c["first_seen"], "is_new": False})
+            if c["first_seen"] is not None and (e["first_seen"] is None or c["first_seen"] < e["first_seen"]):
+                e["first_seen"] = c["first_seen"]
+    out = {}
+    for r in data["requests"]:
+        if not route(r, "POST", r"^/api/customers$"):
+            continue
+        b = body_of(r["body"])
+        if b is None or raw(b.get("viber_id")) in (None, ""):
+            continue
+        vid = raw(b["viber_id"])
+        e = by_vid.get(vid)
+        if e is None:
+            e = by_vid[vid] = {"name": None, "phone": None, "address": None, "first_seen": r["received_at"],
+                               "is_new": True}
+        for f in ("name", "phone", "address"):
+            if f in b:
+                e[f] = raw(b[f])
+        e["last_active"] = r["received_at"]
+        out[vid] = e
+    return out
+
+
+def model_update_customers(data):
+    state = {i: dict(c) for i, c in data["customers"].items()}
+    out = {}
+    for r in data["requests"]:
+        m = route(r, "PUT", r"^/api/customers/([^/]+)$")
+        if not m:
+            continue
+        cid = m.group(1)
+        b = body_of(r["body"])
+        if b is None:
+            err = "malformed_body"
+        elif cid not in state:
+            err = "not_found"
+        elif "viber_id" in b and b["viber_id"] is None:
+            err = "viber_id_required"
+        elif "viber_id" in b and any(k != cid and c["viber_id"] == raw(b["viber_id"]) for k, c in state.items()):
+            err = "viber_id_taken"
+        else:
+            err = None
+        if err is None:
+            for f in ("name", "phone", "address", "viber_id"):
+                if f in b:
+                    state[cid][f] = raw(b[f])
+            state[cid]["last_active"] = r["received_at"]
+        c = state.get(cid)
+        out[r["seq"]] = (err is None, err) + ((c["name"], c["phone"], c["address"], c["viber_id"], c["last_active"])
+                                              if c else (None,) * 5)
+    return out
+
+
+def model_update_prescription_status(data):
+    state = {i: dict(p) for i, p in data["prescriptions"].items()}
+    out = {}
+    for r in data["requests"]:
+        m = route(r, "PATCH", r"^/api/prescriptions/([^/]+)/status$")
+        if not m:
+            continue
+        pid = m.group(1)
+        b = body_of(r["body"])
+        if b is None:
+            out[r["seq"]] = (False, "malformed_body", None, None, None)
+            continue
+        s = raw(b.get("status"))
+        if s not in ("pending", "reviewed", "rejected", "fulfilled"):
+            out[r["seq"]] = (False, "invalid_status", None, None, None)
+            continue
+        if pid not in state:
+            out[r["seq"]] = (False, "not_found", None, None, None)
+            continue
+        prev = state[pid]["status"]
+        state[pid]["status"] = "approved" if s == "reviewed" else s
+        if "notes" in b:
+            state[pid]["notes"] = raw(b["notes"])
+        out[r["seq"]] = (True, None, prev, state[pid]["status"], state[pid]["notes"])
+    return out
+
+
+def model_append_messages(data):
+    out = {}
+    ids = set(data["customers"])
+    for r in data["requests"]:
+        if not route(r, "POST", r"^/api/messages$"):
+            continue
+        b = body_of(r["body"])
+        if b is None:
+            out[r["seq"]] = ["malformed_body"]
+            continue
+        c, s, t = raw(b.get("customer_id")), raw(b.get("sender_type")), raw(b.get("message_text"))
+        errs = []
+        if c in (None, "") or s in (None, "") or t in (None, ""):
+            errs.append("fields_required")
+        if s not in ("customer", "admin", "system", "bot"):
+            errs.append("invalid_sender_type")
+        if c not in ids:
+            errs.append("unknown_customer")
+        out[r["seq"]] = errs
+    return out
