@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import (catalog, customers, messages, orders, prescriptions, presentation, quality,
+from pillbox.operators import (catalog, customers, derived, messages, orders, prescriptions, presentation, quality,
                               reports, search)
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
@@ -334,3 +334,21 @@ def create_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return messages.append_messages(t.api_requests, t.shop_customers).select(*messages.APPEND_MESSAGES_COLUMNS)
+
+
+# ------------------------------------------------------------------ derived state
+
+def customer_order_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
+    return derived.customer_order_stats(t.shop_orders, status)
+
+
+def product_stock_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return derived.product_stock_from_ledger(t.products, t.inventory_logs)
+
+
+def customer_last_active(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return derived.customer_last_active(t.shop_customers, t.chat_messages)
