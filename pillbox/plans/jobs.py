@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import (catalog, customers, derived, messages, orders, prescriptions, presentation, quality,
+from pillbox.operators import (catalog, chat, customers, derived, limiter, messages, orders, prescriptions,
+                              presentation, quality, telemetry,
                               reports, search)
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
+from pillbox.sources import webhooks
 
 
 def _tables(spark: SparkSession, base_dir: str) -> T.Tables:
@@ -352,3 +354,104 @@ def product_stock_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_last_active(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return derived.customer_last_active(t.shop_customers, t.chat_messages)
+
+
+# ------------------------------------------------------------------ chat webhook log
+
+def _parsed_events(t: T.Tables) -> DataFrame:
+    events, _ = webhooks.parse_webhook_events(t.webhook_events)
+    return events
+
+
+def _admitted(t: T.Tables) -> DataFrame:
+    return limiter.rate_limit(_parsed_events(t))
+
+
+def _routed(t: T.Tables) -> DataFrame:
+    return chat.route_webhook_events(_admitted(t))
+
+
+def parse_webhook_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _parsed_events(_tables(spark, base_dir)).select(*webhooks.EVENT_COLUMNS)
+
+
+def webhook_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, bad = webhooks.parse_webhook_events(_tables(spark, base_dir).webhook_events)
+    return bad
+
+
+def rate_limit_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _admitted(_tables(spark, base_dir)).select("seq", "limit_key", "received_at", "admitted")
+
+
+def route_webhook_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _routed(_tables(spark, base_dir)).select(*chat.ROUTE_COLUMNS)
+
+
+def chat_customer_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return chat.chat_customer_upserts(_routed(t), t.shop_customers).select(*chat.UPSERT_COLUMNS)
+
+
+def store_incoming_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return chat.store_incoming_messages(_routed(t), t.shop_customers).select(*chat.STORED_MESSAGE_COLUMNS)
+
+
+def auto_reply_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    stored = chat.store_incoming_messages(_routed(t), t.shop_customers)
+    return chat.auto_reply_outbox(stored).select(*chat.AUTO_REPLY_COLUMNS)
+
+
+def conversation_welcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    routed = _routed(t)
+    return chat.conversation_welcomes(routed, chat.chat_customer_upserts(routed, t.shop_customers)).select(
+        *chat.WELCOME_COLUMNS)
+
+
+def chat_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    routed = _routed(t)
+    stored = chat.store_incoming_messages(routed, t.shop_customers)
+    return chat.chat_activity_feed(routed, stored, chat.chat_customer_upserts(routed, t.shop_customers))
+
+
+def webhook_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chat.webhook_event_log(_parsed_events(_tables(spark, base_dir)))
+
+
+def dedupe_webhook_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chat.dedupe_webhook_retries(_parsed_events(_tables(spark, base_dir)))
+
+
+def service_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.service_metrics(_tables(spark, base_dir).service_telemetry)
+
+
+def render_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chat.render_notices(_tables(spark, base_dir).shop_customers)
+
+
+def render_prescription_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return chat.render_prescription_status(t.prescriptions, t.shop_customers)
+
+
+def build_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    routed = _routed(t)
+    upserts = chat.chat_customer_upserts(routed, t.shop_customers)
+    replies = chat.auto_reply_outbox(chat.store_incoming_messages(routed, t.shop_customers))
+    welcomes = chat.conversation_welcomes(routed, upserts)
+    notices = orders.order_status_notices(orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers))
+    built = chat.build_outbox({
+        "auto_reply_outbox": replies.select("source_seq", "receiver", F.col("reply_text").alias("content")),
+        "conversation_welcomes": welcomes.select("source_seq", "receiver", F.col("text").alias("content"),
+                                                 "keyboard"),
+        "order_status_notices": notices.select(F.col("seq").alias("source_seq"), "receiver",
+                                               F.col("type").alias("content_type"),
+                                               F.col("text").alias("content_text")),
+    })
+    return built["outbox"]
