@@ -77,23 +77,30 @@ def chat_customer_upserts(routed: DataFrame, customers: DataFrame) -> DataFrame:
         F.when(is_new, F.col("first_upsert.received_at")).otherwise(F.col("stored_first_seen")).alias("first_seen"),
         F.col("last_event.received_at").alias("last_active"), is_new.alias("is_new"),
         F.when(is_new, new_customer_id(F.col("actor_id"))).otherwise(F.col("s.id")).alias("customer_id"),
-        F.when(is_new, F.lit("myanmar")).otherwise(F.col("s.preferred_language")).alias("preferred_language"))
+        F.when(is_new, F.lit("myanmar")).otherwise(F.col("s.preferred_language")).alias("preferred_language"),
+        F.col("last_name").alias("event_name"))
 
 
 UPSERT_COLUMNS = ["viber_id", "name", "first_seen", "last_active", "is_new"]
 
 
 def upserted_customer_rows(upserts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customer snapshot after the chat fold: refreshed rows for touched chat ids, new rows appended."""
-    touched = upserts.select(F.col("viber_id"), F.col("name").alias("u_name"), F.col("last_active").alias("u_last"),
-                             F.col("first_seen").alias("u_first"), "is_new", "customer_id")
-    old = customers.join(touched.where(~F.col("is_new")), "viber_id", "left")
-    kept = old.select(*[
-        F.when(F.col("u_last").isNotNull() & (c == "name"), F.col("u_name"))
-        .when(F.col("u_last").isNotNull() & (c == "last_active"), F.col("u_last"))
-        .otherwise(F.col(c)).alias(c) if c in ("name", "last_active") else F.col(c) for c in customers.columns])
+    """The customer snapshot after the chat fold: touched rows refreshed, new customers appended."""
+    touched = upserts.select("viber_id", "event_name", F.col("last_active").alias("u_last"),
+                             F.col("first_seen").alias("u_first"), "is_new", "customer_id", "name")
+    old = customers.join(touched.where(~F.col("is_new")).drop("is_new", "customer_id", "name", "u_first"),
+                         "viber_id", "left")
+    cols = []
+    for c in customers.columns:
+        if c == "name":
+            cols.append(F.coalesce(F.col("event_name"), F.col("name")).alias("name"))
+        elif c in ("last_active", "updated_at"):
+            cols.append(F.coalesce(F.col("u_last"), F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    kept = old.select(*cols)
     new = touched.where("is_new").select(
-        F.col("customer_id").alias("id"), "viber_id", F.col("u_name").alias("name"),
+        F.col("customer_id").alias("id"), "viber_id", "name",
         F.lit(None).cast("string").alias("phone"), F.lit(None).cast("string").alias("address"),
         F.col("u_first").alias("first_seen"), F.col("u_last").alias("last_active"),
         F.lit(0).alias("total_orders"), F.lit(0).cast("decimal(10,2)").alias("total_spent"),
