@@ -233,10 +233,12 @@ def admin_message_outbox(admin_messages: DataFrame, customers: DataFrame) -> dic
                      F.col("message_text").alias("message"))
     errors = tagged.where(~F.col("complete")).select(
         "request_id", F.lit("customer_viber_id, customer_id and message_text are required").alias("error"))
-    summary = (tagged.groupBy("complete").agg(F.count(F.lit(1)).alias("n"))
-               .select(F.when(F.col("complete"), F.lit("sent")).otherwise(F.lit("error")).alias("outcome"),
-                       F.col("n").cast("bigint").alias("messages")))
-    return {"outbox": outbox, "messages": rows, "feed": feed, "errors": errors, "summary": summary}
+    result = tagged.select("request_id", F.col("complete").alias("sent"),
+                           F.when(F.col("complete"), F.col("customer_viber_id")).alias("receiver"),
+                           F.when(F.col("complete"), F.col("message_text")).alias("text"),
+                           F.when(~F.col("complete"), F.lit("customer_viber_id, customer_id and message_text are "
+                                                            "required")).alias("error"))
+    return {"outbox": outbox, "messages": rows, "feed": feed, "errors": errors, "result": result}
 
 
 def render_notices(customers: DataFrame) -> DataFrame:

@@ -181,7 +181,8 @@ def delete_customers(requests: DataFrame, customers: DataFrame, orders: DataFram
                .unionByName(count(hit_orders, "shop_orders", "set_null"))
                .unionByName(count(rejected, "api_requests", "rejected")))
     return {"summary": summary, "shop_customers": new_customers, "prescriptions": new_prescriptions,
-            "chat_messages": new_messages, "shop_orders": new_orders, "deleted": deleted}
+            "chat_messages": new_messages, "shop_orders": new_orders, "deleted": deleted,
+            "rejected": rejected.select("seq", "target_id")}
 
 
 def new_customer_id(viber_id) -> F.Column:

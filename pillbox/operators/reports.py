@@ -355,12 +355,14 @@ def _period_union_sql(body: str) -> str:
     return " UNION ALL ".join(parts)
 
 
-DASHBOARD_TOTALS_SQL = _period_union_sql("""
+DASHBOARD_TOTALS_SQL = "SELECT *, " + ", ".join(
+    f"rtrim(rtrim(format('{{:,.3f}}', {c}), '0'), '.') || ' MMK' AS {n}"
+    for c, n in [("total_revenue", "revenue_text"), ("avg_order_value", "avg_text")]) + " FROM (" + _period_union_sql("""
 SELECT '{P}' AS period, COUNT(*) AS total_orders,
        CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(20,2)) AS total_revenue,
        CAST(CASE WHEN COUNT(*) = 0 THEN 0 ELSE ROUND(SUM(total_amount) / COUNT(*), 2) END AS DECIMAL(20,2)) AS avg_order_value
 FROM (SELECT DISTINCT * FROM shop_orders)
-WHERE created_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL {D} DAY""")
+WHERE created_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL {D} DAY""") + ")"
 
 DASHBOARD_BY_STATUS_SQL = _period_union_sql("""
 SELECT '{P}' AS period, status, COUNT(*) AS orders FROM (SELECT DISTINCT * FROM shop_orders)

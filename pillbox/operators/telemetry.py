@@ -54,3 +54,19 @@ SELECT COUNT(*) FILTER (WHERE kind = 'webhook') AS webhooks,
        CAST(epoch_ms(MAX(ts)) - epoch_ms(MIN(ts)) AS BIGINT) AS elapsed_ms
 FROM service_telemetry
 """
+
+
+SERVICE_METRICS_SQL_WITH_TEXT = """
+WITH m AS (""" + SERVICE_METRICS_SQL + """)
+SELECT webhooks, total_ms, mean_ms, messages_sent, database_errors, chat_api_errors, peak_heap_bytes,
+  CASE WHEN peak_heap_bytes IS NULL THEN NULL WHEN peak_heap_bytes <= 0 THEN '0 Bytes'
+       ELSE CAST(ROUND(peak_heap_bytes / pow(1024, LEAST(FLOOR(LOG(peak_heap_bytes) / LOG(1024)), 3)), 2) AS DOUBLE)::VARCHAR
+            || ' ' || ['Bytes', 'KB', 'MB', 'GB'][CAST(LEAST(FLOOR(LOG(peak_heap_bytes) / LOG(1024)), 3) AS INT) + 1]
+  END AS peak_heap_text,
+  elapsed_ms,
+  CASE WHEN elapsed_ms // 86400000 > 0 THEN (elapsed_ms // 86400000)::VARCHAR || 'd ' || (elapsed_ms // 3600000 % 24)::VARCHAR
+            || 'h ' || (elapsed_ms // 60000 % 60)::VARCHAR || 'm'
+       WHEN elapsed_ms // 3600000 > 0 THEN (elapsed_ms // 3600000)::VARCHAR || 'h ' || (elapsed_ms // 60000 % 60)::VARCHAR || 'm'
+       ELSE (elapsed_ms // 60000)::VARCHAR || 'm ' || (elapsed_ms // 1000 % 60)::VARCHAR || 's' END AS elapsed_text
+FROM m
+"""

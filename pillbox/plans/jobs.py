@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pillbox.operators import (catalog, chat, customers, derived, limiter, messages, orders, prescriptions,
                               presentation, quality, telemetry,
                               reports, search)
+from pillbox.plans import apply_requests, sql_views
 from pillbox.session import ensure_utc
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
@@ -455,3 +456,17 @@ def build_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
                                                F.col("text").alias("content_text")),
     })
     return built["outbox"]
+
+
+# ------------------------------------------------------------------ whole-log application and SQL access
+
+def apply_api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return apply_requests.apply_api_requests(_tables(spark, base_dir))["summary"]
+
+
+def table_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return apply_requests.apply_api_requests(_tables(spark, base_dir))["changes"]
+
+
+def refresh_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sql_views.refresh_report_tables(spark, _tables(spark, base_dir))

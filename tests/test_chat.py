@@ -130,8 +130,7 @@ def test_event_log_preview(spark, small_dir):
 
 def test_service_metrics(spark, data_dirs):
     for d in data_dirs:
-        df = jobs.service_metrics(spark, d).drop("peak_heap_text", "elapsed_text")
-        assert_same(df, telemetry.SERVICE_METRICS_SQL, d)
+        assert_same(jobs.service_metrics(spark, d), telemetry.SERVICE_METRICS_SQL_WITH_TEXT, d)
 
 
 def test_readable_vectors(spark):
