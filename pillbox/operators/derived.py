@@ -54,7 +54,8 @@ def customer_order_stats(orders: DataFrame, status_updates: DataFrame) -> DataFr
                  .agg(F.max("received_at").alias("last_delivered")))
     out = counts.join(spend, "customer_id").join(delivered, "customer_id", "full")
     return out.select("customer_id", F.coalesce("n", F.lit(0)).cast("int").alias("total_orders"),
-                      F.coalesce("floored_total", F.lit(0)).cast("decimal(10,2)").alias("total_spent"),
+                      # The stored counter is decimal(10,2); a spend beyond it cannot be stored and is null.
+                      F.coalesce("floored_total", F.lit(0)).try_cast("decimal(10,2)").alias("total_spent"),
                       F.greatest("last_insert", "last_delivered").alias("last_active"))
 
 

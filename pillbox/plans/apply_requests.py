@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import catalog, customers, derived, messages, orders, prescriptions
 from pillbox.operators.common import union_all
+from pillbox.session import materialize
 from pillbox.sources.requests import has, with_route
 from pillbox.sources.tables import Tables
 
@@ -142,20 +143,21 @@ def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataF
 
 def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
     """Decide every logged request and build the new snapshots and side outputs."""
+    # Each route's decisions feed several outputs; they are computed once and checkpointed.
     reqs = t.api_requests
-    created = orders.create_orders(reqs, t.shop_customers, t.shop_orders)
-    status = orders.update_order_status(reqs, t.shop_orders, t.shop_customers)
-    items = orders.append_order_items(reqs, t.shop_orders)
-    cancels = orders.cancel_orders(reqs, t.shop_orders, t.shop_customers)
+    created = materialize(orders.create_orders(reqs, t.shop_customers, t.shop_orders))
+    status = materialize(orders.update_order_status(reqs, t.shop_orders, t.shop_customers))
+    items = materialize(orders.append_order_items(reqs, t.shop_orders))
+    cancels = materialize(orders.cancel_orders(reqs, t.shop_orders, t.shop_customers))
     p_created = catalog.create_products(reqs)
-    p_updated = catalog.update_products(reqs, t.products)
-    p_off = catalog.deactivate_products(reqs, t.products)
+    p_updated = materialize(catalog.update_products(reqs, t.products))
+    p_off = materialize(catalog.deactivate_products(reqs, t.products))
     deletes = customers.delete_customers(reqs, t.shop_customers, t.shop_orders, t.prescriptions, t.chat_messages)
     c_upserts = customers.upsert_customers(reqs, t.shop_customers)
     c_patches = customers.update_customers(reqs, t.shop_customers)
-    rx_status = prescriptions.update_prescription_status(reqs, t.prescriptions)
-    rx_deleted = prescriptions.delete_prescriptions(reqs, t.prescriptions)
-    posted = messages.append_messages(reqs, t.shop_customers)
+    rx_status = materialize(prescriptions.update_prescription_status(reqs, t.prescriptions))
+    rx_deleted = materialize(prescriptions.delete_prescriptions(reqs, t.prescriptions))
+    posted = materialize(messages.append_messages(reqs, t.shop_customers))
 
     decisions = union_all([
         created.select("seq", F.lit("orders.create").alias("route"), "accepted",

@@ -15,7 +15,7 @@ from pillbox.operators import (catalog, chat, customers, derived, limiter, messa
                               presentation, quality, telemetry,
                               reports, search)
 from pillbox.plans import apply_requests, sql_views
-from pillbox.session import ensure_utc
+from pillbox.session import ensure_utc, materialize
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
 
@@ -365,7 +365,8 @@ def _parsed_events(t: T.Tables) -> DataFrame:
 
 
 def _admitted(t: T.Tables) -> DataFrame:
-    return limiter.rate_limit(_parsed_events(t))
+    """Parsed events with the limiter's decision, computed once and checkpointed for the handlers."""
+    return materialize(limiter.rate_limit(_parsed_events(t)))
 
 
 def _routed(t: T.Tables) -> DataFrame:

@@ -57,3 +57,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def env_flag(name: str, default: str = "") -> str:
     return os.environ.get(name, default)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where several consumers read one expensive intermediate result: it is
+    computed once, and a lost executor re-reads the checkpoint instead of
+    replaying the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
