@@ -58,10 +58,9 @@ def _customer_struct(customers: DataFrame, fields: list[str]) -> DataFrame:
                             F.struct(*fields).alias("customer"))
 
 
-def order_matches(orders: DataFrame, customers: DataFrame, status=None, customer_id=None,
-                  date_from=None, date_to=None, min_amount=None, max_amount=None,
-                  search: str | None = None) -> DataFrame:
-    """Orders matching every given filter, each with its customer embedded (null when none)."""
+def order_filter(status=None, customer_id=None, date_from=None, date_to=None, min_amount=None,
+                 max_amount=None, search: str | None = None) -> Column:
+    """The stored-column part of an order search (everything but the text search)."""
     cond = F.lit(True)
     if status is not None:
         cond &= F.col("status") == status
@@ -75,6 +74,14 @@ def order_matches(orders: DataFrame, customers: DataFrame, status=None, customer
         cond &= F.col("total_amount") >= F.lit(min_amount)
     if max_amount is not None:
         cond &= F.col("total_amount") <= F.lit(max_amount)
+    return cond
+
+
+def order_matches(orders: DataFrame, customers: DataFrame, status=None, customer_id=None,
+                  date_from=None, date_to=None, min_amount=None, max_amount=None,
+                  search: str | None = None) -> DataFrame:
+    """Orders matching every given filter, each with its customer embedded (null when none)."""
+    cond = order_filter(status, customer_id, date_from, date_to, min_amount, max_amount)
     matched = orders.where(cond).join(
         _customer_struct(customers, ["id", "name", "phone", "address", "viber_id"]), "customer_id", "left")
     if search:

@@ -59,7 +59,8 @@ def low_stock_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.customer_order_history(t.shop_orders)
+    with_owner = T.dedupe(t.raw("shop_orders").where(F.col("customer_id").isNotNull()), "shop_orders")
+    return reports.customer_order_history(with_owner)
 
 
 def product_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,14 +157,23 @@ def format_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ searches and lookups
 
+_ORDER_FILTERS = ("status", "customer_id", "date_from", "date_to", "min_amount", "max_amount")
+
+
+def _filtered_orders(t: T.Tables, params: dict) -> DataFrame:
+    """Orders narrowed by the stored-column filters before de-duplication, so the scan skips row groups."""
+    cond = search.order_filter(**{k: v for k, v in params.items() if k in _ORDER_FILTERS})
+    return T.dedupe(t.raw("shop_orders").where(cond), "shop_orders")
+
+
 def search_orders(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = _tables(spark, base_dir)
-    return search.search_orders(t.shop_orders, t.shop_customers, **params)
+    return search.search_orders(_filtered_orders(t, params), t.shop_customers, **params)
 
 
 def order_page_summary(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     t = _tables(spark, base_dir)
-    return search.order_page_summary(t.shop_orders, t.shop_customers, **params)
+    return search.order_page_summary(_filtered_orders(t, params), t.shop_customers, **params)
 
 
 def search_products(spark: SparkSession, base_dir: str, **params) -> DataFrame:
@@ -181,7 +191,9 @@ def prescription_queue(spark: SparkSession, base_dir: str, **params) -> DataFram
 
 
 def message_history(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return search.message_history(_tables(spark, base_dir).chat_messages, **params)
+    t = _tables(spark, base_dir)
+    with_owner = T.dedupe(t.raw("chat_messages").where(F.col("customer_id").isNotNull()), "chat_messages")
+    return search.message_history(with_owner, **params)
 
 
 def lookup_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -163,3 +163,9 @@ def load_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.withColumn("repeats", F.col("rows_read") - F.col("rows_written"))
+
+
+LOAD_SNAPSHOTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_read, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS rows_written, COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS repeats FROM {t}"
+    for t in SNAPSHOT_TABLES)

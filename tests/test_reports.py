@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import reports
 from pillbox.plans import jobs
+from pillbox.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,6 +27,7 @@ CASES = [
     (jobs.dashboard_by_status, reports.DASHBOARD_BY_STATUS_SQL),
     (jobs.dashboard_by_day, reports.DASHBOARD_BY_DAY_SQL),
     (jobs.orders_last_24h, reports.ORDERS_LAST_24H_SQL),
+    (jobs.load_snapshots, tables.LOAD_SNAPSHOTS_SQL),
 ]
 
 
