@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pillbox.operators.common import latest
 
 
-def floored_running_total(events: DataFrame, key: str, ts: str, tie: str, amount: str) -> DataFrame:
-    """Final value of ``x = max(0, x + amount)`` applied in (ts, tie) order per ``key``, starting at 0.
-
-    With prefix sums S_k (S_0 = 0) the floored value after the last step is
-    ``S_n - min(0, min_k S_k)``. A (sum, lowest prefix) pair combines
-    associatively, so each key's events are reduced per calendar month first (a
-    window bounded by one month of one key) and the months are then combined in
-    order over the much smaller per-month table. A key with a large share of the
-    events is thus spread over many tasks.
+def floored_state(events: DataFrame, key: str, ts: str, tie: str, amount: str) -> DataFrame:
+    """Per key: ``s`` = sum of ``amount`` and ``low`` = min(0, lowest prefix sum) in (ts, tie) order.
+
+    The final value of ``x = max(0, x + amount)`` started at 0 is ``s - low``. The
+    pair combines associatively -- (s1, low1) then (s2, low2) gives
+    (s1 + s2, min(low1, s1 + low2)) -- so each key's events are reduced per calendar
+    month first (a window bounded by one month of one key) and the months are then
+    combined in order over the much smaller per-month table. A key with a large
+    share of the events is spread over many tasks, and later events can be folded
+    onto a saved state without revisiting earlier ones.
     """
     month = F.coalesce(F.date_trunc("month", F.col(ts)), F.lit("0001-01-01").cast("timestamp"))
     e = events.withColumn("_bucket", month)
@@ -34,11 +35,17 @@ def floored_running_total(events: DataFrame, key: str, ts: str, tie: str, amount
     w_b = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     combined = buckets.withColumn("_before", F.coalesce(F.sum("_s").over(w_b), F.lit(0)))
     return combined.groupBy(key).agg(
-        (F.sum("_s") - F.least(F.lit(0), F.min(F.col("_before") + F.col("_low")))).alias("floored_total"))
+        F.sum("_s").alias("s"), F.least(F.lit(0), F.min(F.col("_before") + F.col("_low"))).alias("low"))
 
 
-def customer_order_stats(orders: DataFrame, status_updates: DataFrame) -> DataFrame:
-    """Order counters per customer as the order triggers would keep them.
+def floored_running_total(events: DataFrame, key: str, ts: str, tie: str, amount: str) -> DataFrame:
+    """Final value of ``x = max(0, x + amount)`` applied in (ts, tie) order per ``key``, starting at 0."""
+    return floored_state(events, key, ts, tie, amount).select(
+        key, (F.col("s") - F.col("low")).alias("floored_total"))
+
+
+def order_stats_state(orders: DataFrame, status_updates: DataFrame) -> DataFrame:
+    """Saved state of the customer counters: order count, spend pair (s, low) and last activity.
 
     Every stored order is an insert at its creation time (one order, plus its
     final amount); an accepted status update into 'delivered' only stamps
@@ -46,19 +53,63 @@ def customer_order_stats(orders: DataFrame, status_updates: DataFrame) -> DataFr
     """
     inserts = orders.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "created_at", "id", F.coalesce("final_amount", F.lit(0)).cast("decimal(20,2)").alias("amount"))
-    spend = floored_running_total(inserts, "customer_id", "created_at", "id", "amount")
+    spend = floored_state(inserts, "customer_id", "created_at", "id", "amount")
     counts = inserts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last_insert"))
     delivered = (status_updates.where(F.col("accepted") & (F.col("new_status") == "delivered")
                                       & F.col("order_customer_id").isNotNull())
                  .groupBy(F.col("order_customer_id").alias("customer_id"))
                  .agg(F.max("received_at").alias("last_delivered")))
     out = counts.join(spend, "customer_id").join(delivered, "customer_id", "full")
-    return out.select("customer_id", F.coalesce("n", F.lit(0)).cast("int").alias("total_orders"),
-                      # The stored counter is decimal(10,2); a spend beyond it cannot be stored and is null.
-                      F.coalesce("floored_total", F.lit(0)).try_cast("decimal(10,2)").alias("total_spent"),
+    return out.select("customer_id", F.coalesce("n", F.lit(0)).alias("n"),
+                      F.coalesce("s", F.lit(0)).cast("decimal(20,2)").alias("s"),
+                      F.coalesce("low", F.lit(0)).cast("decimal(20,2)").alias("low"),
                       F.greatest("last_insert", "last_delivered").alias("last_active"))
 
 
+def combine_order_stats(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Fold the state of a later change log onto the state of an earlier one."""
+    a = earlier.select("customer_id", *[F.col(c).alias(f"a_{c}") for c in ("n", "s", "low", "last_active")])
+    b = later.select("customer_id", *[F.col(c).alias(f"b_{c}") for c in ("n", "s", "low", "last_active")])
+    j = a.join(b, "customer_id", "full")
+    zero = F.lit(0).cast("decimal(20,2)")
+    sa, sb = F.coalesce("a_s", zero), F.coalesce("b_s", zero)
+    return j.select("customer_id", (F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("n"),
+                    (sa + sb).cast("decimal(20,2)").alias("s"),
+                    F.least(F.coalesce("a_low", zero), sa + F.coalesce("b_low", zero)).cast("decimal(20,2)").alias("low"),
+                    F.greatest("a_last_active", "b_last_active").alias("last_active"))
+
+
+def order_stats_result(state: DataFrame) -> DataFrame:
+    """Counters from a saved state."""
+    return state.select("customer_id", F.col("n").cast("int").alias("total_orders"),
+                        # The stored counter is decimal(10,2); a spend beyond it cannot be stored and is null.
+                        (F.col("s") - F.col("low")).try_cast("decimal(10,2)").alias("total_spent"),
+                        "last_active")
+
+
+def customer_order_stats(orders: DataFrame, status_updates: DataFrame) -> DataFrame:
+    """Order counters per customer as the order triggers would keep them."""
+    return order_stats_result(order_stats_state(orders, status_updates))
+
+
+def write_order_stats(customers: DataFrame, stats: DataFrame) -> DataFrame:
+    """The customer snapshot with recomputed counters (customers without events keep theirs)."""
+    s = stats.select(F.col("customer_id").alias("id"), F.col("total_orders").alias("_n"),
+                     F.col("total_spent").alias("_s"), F.col("last_active").alias("_l"), F.lit(True).alias("_hit"))
+    j = customers.join(s, "id", "left")
+    cols = []
+    for c in customers.columns:
+        if c == "total_orders":
+            cols.append(F.when(F.col("_hit"), F.col("_n")).otherwise(F.col(c)).alias(c))
+        elif c == "total_spent":
+            cols.append(F.when(F.col("_hit"), F.col("_s")).otherwise(F.col(c)).alias(c))
+        elif c == "last_active":
+            cols.append(F.when(F.col("_hit") & F.col("_l").isNotNull(), F.col("_l")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)
+
+
 def product_stock_from_ledger(products: DataFrame, logs: DataFrame) -> DataFrame:
     """Each product's stock becomes the ``new_stock`` of its latest ledger row (by time, then id)."""
     last = (logs.where(F.col("product_id").isNotNull()).groupBy("product_id")

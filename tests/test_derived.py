@@ -87,3 +87,35 @@ def test_table_changes(spark):
     after = spark.createDataFrame([("a", 1), ("b", 3), ("d", 4), ("c", None)], "id string, v int")
     got = {(r.op, r.id) for r in derived.table_changes(before, after, "t").collect()}
     assert got == {("update", "b"), ("insert", "d")}
+
+
+def test_incremental_counters_equal_full_recomputation(spark, data_dirs):
+    from pyspark.sql import functions as F
+
+    from pillbox.operators import orders
+    from pillbox.sources.tables import Tables
+    for d in data_dirs:
+        t = Tables(spark, d)
+        status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
+        cut = F.lit("2025-10-01").cast("timestamp")
+        early = t.shop_orders.where(F.col("created_at").isNull() | (F.col("created_at") < cut))
+        late = t.shop_orders.where(F.col("created_at") >= cut)
+        st_early = status.where(F.col("received_at") < cut)
+        st_late = status.where(F.col("received_at") >= cut)
+        combined = derived.combine_order_stats(derived.order_stats_state(early, st_early),
+                                               derived.order_stats_state(late, st_late))
+        got = {r.customer_id: tuple(r[1:]) for r in derived.order_stats_result(combined).collect()}
+        full = {r.customer_id: tuple(r[1:]) for r in derived.customer_order_stats(t.shop_orders, status).collect()}
+        assert got == full
+
+
+def test_counters_written_into_snapshot(spark, small_dir):
+    from pillbox.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    stats = jobs.customer_order_stats(spark, small_dir)
+    snap = derived.write_order_stats(t.shop_customers, stats)
+    assert snap.count() == t.shop_customers.count()
+    rows = {r.id: r for r in snap.collect()}
+    for s in stats.collect():
+        if s.customer_id in rows:
+            assert rows[s.customer_id].total_orders == s.total_orders
