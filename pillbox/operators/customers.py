@@ -128,60 +128,41 @@ def update_customers(requests: DataFrame, customers: DataFrame, max_rounds: int
 
 
 def delete_customers(requests: DataFrame, customers: DataFrame, orders: DataFrame, prescriptions: DataFrame,
-                     messages: DataFrame, max_rounds: int = 64) -> dict[str, DataFrame]:
+                     messages: DataFrame) -> dict[str, DataFrame]:
     """Hard deletes with the foreign-key actions; returns the new snapshots and a summary.
 
     Prescriptions and chat messages of a deleted customer go with it; their
     orders stay as guest orders. A removed message that a surviving message
-    replies to refuses that customer's deletion. Refusals can cascade (a refused
-    customer's messages survive and may reply to another candidate's), so the
-    deleted set shrinks by fixpoint iteration until stable.
+    replies to refuses that customer's deletion (see ``cascade_delete``).
     """
-    spark = requests.sparkSession
+    from pillbox.operators.cascade import cascade_delete
     r = routed(requests, "customers.delete")
     ids = customers.select(F.col("id").alias("target_id")).distinct()
-    candidates = r.join(ids, "target_id", "left_semi").select(F.col("target_id").alias("cid")).distinct()
-    owned = messages.where(F.col("customer_id").isNotNull()).select(
-        F.col("id").alias("mid"), F.col("customer_id").alias("owner"))
-    replies = messages.where(F.col("reply_to_message_id").isNotNull()).select(
-        F.col("reply_to_message_id").alias("mid"), F.col("customer_id").alias("replier"))
-    # Only replies from a different owner can ever refuse a deletion.
-    links = (owned.join(replies, "mid").where(~F.col("replier").eqNullSafe(F.col("owner")))
-             .select("owner", "replier").distinct())
-    checkpoint_dir(spark)
-    deleted = candidates.checkpoint()
-    for _ in range(max_rounds):
-        d = deleted.select(F.col("cid").alias("owner"))
-        survivors = links.join(d, "owner", "left_semi").join(
-            deleted.select(F.col("cid").alias("replier")), "replier", "left_anti")
-        refused = survivors.select(F.col("owner").alias("cid")).distinct()
-        if refused.count() == 0:
-            break
-        deleted = deleted.join(refused, "cid", "left_anti").checkpoint()
-    else:
-        raise RuntimeError("deletions did not settle")
+    wanted = r.join(ids, "target_id", "left_semi").select(F.col("target_id").alias("id"),
+                                                          F.col("target_id").alias("root"))
+    tables = {"shop_customers": customers, "shop_orders": orders, "prescriptions": prescriptions,
+              "chat_messages": messages}
+    res = cascade_delete(tables, "shop_customers", wanted)
+    doomed = res["doomed"]
+    deleted = doomed["shop_customers"].select(F.col("id").alias("cid")).distinct()
     gone = deleted.select(F.col("cid").alias("customer_id"))
-    new_customers = customers.join(deleted.select(F.col("cid").alias("id")), "id", "left_anti")
-    new_prescriptions = prescriptions.join(gone, "customer_id", "left_anti")
-    new_messages = messages.join(gone, "customer_id", "left_anti")
-    hit_orders = orders.join(gone, "customer_id", "left_semi")
-    new_orders = orders.join(gone.withColumn("_gone", F.lit(True)), "customer_id", "left").select(
-        *[F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("customer_id")).alias(c)
-          if c == "customer_id" else F.col(c) for c in orders.columns])
     rejected = r.join(deleted.select(F.col("cid").alias("target_id")), "target_id", "left_anti")
 
     def count(df, table, action):
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(table).alias("target_table"), F.lit(action).alias("action"), "rows")
 
-    summary = (count(customers.join(deleted.select(F.col("cid").alias("id")), "id", "left_semi"),
-                     "shop_customers", "deleted")
-               .unionByName(count(prescriptions.join(gone, "customer_id", "left_semi"), "prescriptions", "deleted"))
-               .unionByName(count(messages.join(gone, "customer_id", "left_semi"), "chat_messages", "deleted"))
-               .unionByName(count(hit_orders, "shop_orders", "set_null"))
+    def removed(name):
+        return doomed[name].select("id").distinct() if name in doomed else customers.limit(0).select("id")
+
+    summary = (count(removed("shop_customers"), "shop_customers", "deleted")
+               .unionByName(count(removed("prescriptions"), "prescriptions", "deleted"))
+               .unionByName(count(removed("chat_messages"), "chat_messages", "deleted"))
+               .unionByName(count(orders.join(gone, "customer_id", "left_semi"), "shop_orders", "set_null"))
                .unionByName(count(rejected, "api_requests", "rejected")))
-    return {"summary": summary, "shop_customers": new_customers, "prescriptions": new_prescriptions,
-            "chat_messages": new_messages, "shop_orders": new_orders, "deleted": deleted,
+    new = res["tables"]
+    return {"summary": summary, "shop_customers": new["shop_customers"], "prescriptions": new["prescriptions"],
+            "chat_messages": new["chat_messages"], "shop_orders": new["shop_orders"], "deleted": deleted,
             "rejected": rejected.select("seq", "target_id")}
 
 

@@ -189,3 +189,50 @@ def test_seed_twice_adds_nothing(spark, small_dir):
     assert {r.name for r in first.collect()} == {s[0] for s in catalog.SEED_CATEGORIES} - stored
     again = catalog.seed_reference_rows(first.select("name"))
     assert again.count() == 0
+
+
+def test_generic_cascade(spark):
+    from pillbox.operators.cascade import cascade_delete
+    orders = spark.createDataFrame([("o1", "c1"), ("o2", "c1")], "id string, customer_id string")
+    deliveries = spark.createDataFrame([("d1", "o1"), ("d2", "o2")], "id string, order_id string")
+    logs = spark.createDataFrame([("l1", "p1", "o2")], "id string, product_id string, order_id string")
+    rx = spark.createDataFrame([("r1", "c1", "o1")], "id string, customer_id string, order_id string")
+    msgs = spark.createDataFrame([("m1", "c1", "o1", None)],
+                                 "id string, customer_id string, order_id string, reply_to_message_id string")
+    products = spark.createDataFrame([("p1",)], "id string")
+    tables = {"shop_orders": orders, "deliveries": deliveries, "inventory_logs": logs, "prescriptions": rx,
+              "chat_messages": msgs, "products": products}
+    ask = spark.createDataFrame([("o1", "o1"), ("o2", "o2")], "id string, root string")
+    res = cascade_delete(tables, "shop_orders", ask)
+    # o2 is refused: a stock movement still points at it; o1 goes with its delivery.
+    assert {r.root for r in res["refused"].collect()} == {"o2"}
+    out = res["tables"]
+    assert {r.id for r in out["shop_orders"].collect()} == {"o2"}
+    assert {r.id for r in out["deliveries"].collect()} == {"d2"}
+    assert [r.order_id for r in out["prescriptions"].collect()] == [None]
+    assert [r.order_id for r in out["chat_messages"].collect()] == [None]
+    # deleting the product drops its stock movements
+    res = cascade_delete(tables, "products", spark.createDataFrame([("p1", "p1")], "id string, root string"))
+    assert res["tables"]["inventory_logs"].count() == 0
+
+
+def test_store_images_copies_admitted_files(spark):
+    import os
+    import tempfile
+    work = tempfile.mkdtemp(prefix="pillbox-uploads-")
+    os.makedirs(os.path.join(work, "in"))
+    # Made-up file contents for the test: a tiny "PNG" and a "PDF".
+    files = {"a.png": b"\x89PNG fake image", "b.pdf": b"%PDF fake document"}
+    for name, data in files.items():
+        with open(os.path.join(work, "in", name), "wb") as fh:
+            fh.write(data)
+    uploads = spark.createDataFrame(
+        [("u1", "a.png", "image/png", 15, "in/a.png", None, None, None),
+         ("u2", "b.pdf", "application/pdf", 18, "in/b.pdf", None, None, None)],
+        "upload_id string, original_name string, mimetype string, size_bytes bigint, path string, "
+        "customer_id string, notes string, uploaded_at timestamp")
+    admitted = prescriptions.ingest_prescription_uploads(uploads)
+    stored = prescriptions.store_images(spark, admitted, os.path.join(work, "in", "*"), os.path.join(work, "store"))
+    rows = spark.read.parquet(os.path.join(work, "store")).collect()
+    assert len(rows) == 1 and bytes(rows[0].content) == files["a.png"] and rows[0].name.endswith(".png")
+    assert stored.count() == 1
