@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillbox.operators.common import stable_id
+from pillbox.operators.scan import Scan, keyed_scan
 from pillbox.sources.requests import field, has, nonempty, number, routed
 
 PRODUCT_STATUSES = ["active", "inactive", "out_of_stock", "discontinued"]
@@ -98,8 +99,9 @@ def deactivate_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Soft deletes: status becomes 'inactive'; the previous status is the one just before."""
     r = _product_requests(requests, products, "products.delete")
     r = r.withColumn("accepted", F.col("found").isNotNull())
-    w = Window.partitionBy("target_id", "accepted").orderBy("seq")
-    prev = F.when(F.row_number().over(w) == 1, F.col("stored_status")).otherwise(F.lit("inactive"))
+    r = keyed_scan(r, "target_id", "seq", [Scan("_before", F.when(F.col("accepted"), F.lit(1)), "max",
+                                                inclusive=False)])
+    prev = F.when(F.col("_before").isNull(), F.col("stored_status")).otherwise(F.lit("inactive"))
     return r.select("seq", F.col("target_id").alias("product_id"), "accepted",
                     F.when(~F.col("accepted"), F.lit("not_found")).alias("error"),
                     F.when(F.col("accepted"), prev).alias("previous_status"), "received_at")

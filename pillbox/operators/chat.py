@@ -204,12 +204,18 @@ def webhook_event_log(events: DataFrame) -> DataFrame:
 
 
 def dedupe_webhook_retries(events: DataFrame, window_minutes: int = 10) -> DataFrame:
-    """Mark platform retries: an event whose token was already received at most ``window`` before."""
+    """Mark platform retries: an event whose token was already received at most ``window`` before.
+
+    Only events with a token are compared (per token, a handful of events); events
+    without one are always kept and never gathered into one partition.
+    """
+    with_token = events.where(F.col("message_token").isNotNull())
     w = Window.partitionBy("message_token").orderBy("received_at", "seq")
     prev = F.lag("received_at").over(w)
-    dup = (F.col("message_token").isNotNull() & prev.isNotNull()
-           & (F.col("received_at") - prev <= F.expr(f"INTERVAL {window_minutes} MINUTES")))
-    return events.select("seq", "message_token", (~F.coalesce(dup, F.lit(False))).alias("kept"))
+    dup = prev.isNotNull() & (F.col("received_at") - prev <= F.expr(f"INTERVAL {window_minutes} MINUTES"))
+    marked = with_token.select("seq", "message_token", (~F.coalesce(dup, F.lit(False))).alias("kept"))
+    no_token = events.where(F.col("message_token").isNull()).select("seq", "message_token", F.lit(True).alias("kept"))
+    return marked.unionByName(no_token)
 
 
 def admin_message_outbox(admin_messages: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:

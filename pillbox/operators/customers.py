@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillbox.operators.common import stable_id
+from pillbox.operators.scan import Scan, keyed_scan
 from pillbox.session import checkpoint_dir
 from pillbox.sources.requests import field, has, nonempty, routed
 
@@ -113,16 +114,18 @@ def update_customers(requests: DataFrame, customers: DataFrame, max_rounds: int
     r = r.withColumn("error", error).withColumn("accepted", F.col("error").isNull())
     stored = customers.select(F.col("id").alias("target_id"), *[F.col(f).alias(f"stored_{f}") for f in
                                                                 CUSTOMER_FIELDS + ["viber_id", "last_active"]])
-    w = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     acc = F.col("accepted")
+    scans = [Scan(f"_last_{f}", F.when(acc & has(f), F.struct(field(f).alias("v"))), "last")
+             for f in CUSTOMER_FIELDS + ["viber_id"]]
+    scans.append(Scan("_last_seen", F.when(acc, F.col("received_at")), "last"))
+    r = keyed_scan(r, "target_id", "seq", scans)
     cols = []
     for f in CUSTOMER_FIELDS + ["viber_id"]:
-        last = F.last(F.when(acc & has(f), F.struct(field(f).alias("v"))), ignorenulls=True).over(w)
+        last = F.col(f"_last_{f}")
         cols.append(F.when(F.col("found").isNull(), F.lit(None).cast("string"))
                     .when(last.isNull(), F.col(f"stored_{f}")).otherwise(last["v"]).alias(f))
-    last_seen = F.last(F.when(acc, F.col("received_at")), ignorenulls=True).over(w)
     cols.append(F.when(F.col("found").isNull(), F.lit(None).cast("timestamp"))
-                .otherwise(F.coalesce(last_seen, F.col("stored_last_active"))).alias("last_active"))
+                .otherwise(F.coalesce(F.col("_last_seen"), F.col("stored_last_active"))).alias("last_active"))
     return (r.join(stored, "target_id", "left")
             .select("seq", F.col("target_id").alias("customer_id"), "accepted", "error", *cols))
 

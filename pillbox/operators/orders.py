@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pillbox.functions.templates import (fill, language_of, order_notice_case, template_text)
 from pillbox.functions.text import format_grouped, format_mmk, is_blank
 from pillbox.operators.common import stable_id
+from pillbox.operators.scan import Scan, keyed_scan
 from pillbox.sources.requests import field, flag, has, lines, nonempty, number, routed
 
 ORDER_ROUTE_STATUSES = ["pending", "confirmed", "preparing", "ready", "delivered", "cancelled"]
@@ -167,16 +168,14 @@ def update_order_status(requests: DataFrame, orders: DataFrame, customers: DataF
                  flag(field("notify_customer"), True).alias("notify"), "stored_status", "stored_notes",
                  "order_customer_id")
     r = r.withColumn("accepted", F.col("error").isNull())
-    w = Window.partitionBy("order_id", "accepted").orderBy("seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.when(F.row_number().over(w) == 1, F.col("stored_status")).otherwise(
-        F.lag("new_status").over(w))
-    last_notes = F.last(F.when(F.col("sets_notes"), F.struct(F.col("req_notes").alias("v"))),
-                        ignorenulls=True).over(upto)
-    notes = F.when(last_notes.isNull(), F.col("stored_notes")).otherwise(last_notes["v"])
+    acc = F.col("accepted")
+    r = keyed_scan(r, "order_id", "seq", [
+        Scan("_prev", F.when(acc, F.col("new_status")), "last", inclusive=False),
+        Scan("_notes", F.when(acc & F.col("sets_notes"), F.struct(F.col("req_notes").alias("v"))), "last")])
+    prev = F.coalesce(F.col("_prev"), F.col("stored_status"))
+    notes = F.when(F.col("_notes").isNull(), F.col("stored_notes")).otherwise(F.col("_notes.v"))
     cust = _chat_ids(customers)
     reachable = F.coalesce(nonempty(F.col("customer_viber_id")), F.lit(False))
-    acc = F.col("accepted")
     return (r.withColumn("previous_status", F.when(acc, prev)).withColumn("notes_after", F.when(acc, notes))
             .join(cust, "order_customer_id", "left")
             .select("seq", "order_id", "accepted", "error", "previous_status",
@@ -226,26 +225,26 @@ def append_order_items(requests: DataFrame, orders: DataFrame) -> DataFrame:
                  "stored_lines", "stored_bad", "stored_sum", "stored_total", "stored_final",
                  "discount_amount", "delivery_fee")
     cand = F.col("pre_error").isNull()
-    w = Window.partitionBy("order_id", cand).orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spoiled = F.coalesce(F.max((~F.col("recalc") & F.col("own_bad")).cast("int")).over(before), F.lit(0)) == 1
-    r = r.withColumn("bad_before", F.col("stored_bad") | spoiled)
+    r = keyed_scan(r, "order_id", "seq", [
+        Scan("_spoiled", F.when(cand & ~F.col("recalc") & F.col("own_bad"), F.lit(1)), "max", inclusive=False)])
+    r = r.withColumn("bad_before", F.col("stored_bad") | F.coalesce(F.col("_spoiled") == 1, F.lit(False)))
     ok = cand & (~F.col("recalc") | (~F.col("bad_before") & ~F.col("own_bad")))
     r = r.withColumn("accepted", ok).withColumn(
         "error", F.when(cand & ~ok, F.lit("unparsable_line")).otherwise(F.col("pre_error")))
     acc = F.col("accepted")
-    total_lines = F.col("stored_lines") + F.sum(F.when(acc, F.col("own_lines")).otherwise(0)).over(upto)
-    running = F.col("stored_sum") + F.sum(F.when(acc, F.col("own_sum")).otherwise(0)).over(upto)
-    recalced_total = running.try_cast("decimal(10,2)")
+    r = keyed_scan(r, "order_id", "seq", [
+        Scan("_lines", F.when(acc, F.col("own_lines")).otherwise(0), "sum"),
+        Scan("_sum", F.when(acc, F.col("own_sum")).otherwise(F.lit(0).cast("decimal(38,10)")), "sum")])
+    total_lines = F.col("stored_lines") + F.col("_lines")
+    recalced_total = (F.col("stored_sum") + F.col("_sum")).try_cast("decimal(10,2)")
     recalced_final = (recalced_total - F.coalesce("discount_amount", F.lit(0))
                       + F.coalesce("delivery_fee", F.lit(0))).try_cast("decimal(10,2)")
     r = r.withColumn("r_total", F.when(acc & F.col("recalc"), recalced_total)).withColumn(
         "r_final", F.when(acc & F.col("recalc"), recalced_final))
-    last_recalc = F.last(F.when(acc & F.col("recalc"), F.struct(F.col("r_total").alias("t"),
-                                                                 F.col("r_final").alias("f"))),
-                         ignorenulls=True).over(upto)
-    r = r.withColumn("lr", last_recalc).withColumn("total_lines", total_lines)
+    r = keyed_scan(r, "order_id", "seq", [
+        Scan("lr", F.when(acc & F.col("recalc"), F.struct(F.col("r_total").alias("t"), F.col("r_final").alias("f"))),
+             "last")])
+    r = r.withColumn("total_lines", total_lines)
     return r.select(
         "seq", "order_id", "accepted", "error",
         F.when(acc, F.col("total_lines")).cast("int").alias("total_items"),
@@ -269,9 +268,9 @@ def cancel_orders(requests: DataFrame, orders: DataFrame, customers: DataFrame)
                  F.when(nonempty(reason), reason).alias("reason"),
                  flag(field("notify_customer"), True).alias("notify"), "stored_status", "order_customer_id")
     r = r.withColumn("accepted", F.col("error").isNull())
-    w = Window.partitionBy("order_id", "accepted").orderBy("seq")
-    prev = F.when(F.row_number().over(w) == 1, F.col("stored_status")).otherwise(F.lit("cancelled"))
     acc = F.col("accepted")
+    r = keyed_scan(r, "order_id", "seq", [Scan("_before", F.when(acc, F.lit(1)), "max", inclusive=False)])
+    prev = F.when(F.col("_before").isNull(), F.col("stored_status")).otherwise(F.lit("cancelled"))
     notes = F.when(F.col("reason").isNotNull(), F.concat(F.lit("Cancelled: "), F.col("reason"))).otherwise(
         F.lit("Order cancelled"))
     reachable = F.coalesce(nonempty(F.col("customer_viber_id")), F.lit(False))
@@ -297,9 +296,9 @@ def order_status_changes(status_updates: DataFrame, cancels: DataFrame, orders:
                                                            F.lit("cancelled").alias("new_status"))))
     state = orders.select(F.col("id").alias("order_id"), F.col("status").alias("stored_status"),
                           "customer_id", "order_number")
-    w = Window.partitionBy("order_id").orderBy("seq")
-    old = F.when(F.row_number().over(w) == 1, F.col("stored_status")).otherwise(F.lag("new_status").over(w))
-    changed = moves.join(state, "order_id").withColumn("old_status", old).where(
+    scanned = keyed_scan(moves.join(state, "order_id"), "order_id", "seq",
+                         [Scan("_prev", F.col("new_status"), "last", inclusive=False)])
+    changed = scanned.withColumn("old_status", F.coalesce(F.col("_prev"), F.col("stored_status"))).where(
         ~F.col("new_status").eqNullSafe(F.col("old_status")))
     payload = F.to_json(F.struct("order_id", "customer_id", "old_status", "new_status", "order_number"),
                         {"ignoreNullFields": "false"})

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillbox.operators.common import stable_id
+from pillbox.operators.scan import Scan, keyed_scan
 from pillbox.sources.requests import field, has, routed
 
 ROUTE_STATUSES = ["pending", "reviewed", "rejected", "fulfilled"]
@@ -81,12 +82,12 @@ def update_prescription_status(requests: DataFrame, prescriptions: DataFrame) ->
                  status.alias("asked_status"), stored_as.alias("new_status"), has("notes").alias("sets_notes"),
                  field("notes").alias("req_notes"), "stored_status", "stored_notes", "customer_id")
     r = r.withColumn("accepted", F.col("error").isNull())
-    w = Window.partitionBy("prescription_id", "accepted").orderBy("seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.when(F.row_number().over(w) == 1, F.col("stored_status")).otherwise(F.lag("new_status").over(w))
-    last_notes = F.last(F.when(F.col("sets_notes"), F.struct(F.col("req_notes").alias("v"))),
-                        ignorenulls=True).over(upto)
     acc = F.col("accepted")
+    r = keyed_scan(r, "prescription_id", "seq", [
+        Scan("_prev", F.when(acc, F.col("new_status")), "last", inclusive=False),
+        Scan("_notes", F.when(acc & F.col("sets_notes"), F.struct(F.col("req_notes").alias("v"))), "last")])
+    prev = F.coalesce(F.col("_prev"), F.col("stored_status"))
+    last_notes = F.col("_notes")
     return r.select("seq", "prescription_id", "accepted", "error", F.when(acc, prev).alias("previous_status"),
                     F.when(acc, F.col("new_status")).alias("stored_status"),
                     F.when(acc, F.when(last_notes.isNull(), F.col("stored_notes")).otherwise(last_notes["v"]))
@@ -101,7 +102,9 @@ def delete_prescriptions(requests: DataFrame, prescriptions: DataFrame) -> DataF
     """Hard deletes in request order: the first request for an existing id deletes it."""
     state = prescriptions.select(F.col("id").alias("target_id"), F.lit(True).alias("found"), "image_url")
     r = routed(requests, "prescriptions.delete").join(state, "target_id", "left")
-    first = F.col("seq") == F.min("seq").over(Window.partitionBy("target_id"))
+    firsts = r.groupBy("target_id").agg(F.min("seq").alias("_first"))
+    r = r.join(firsts, "target_id")
+    first = F.col("seq") == F.col("_first")
     deleted = F.col("found").isNotNull() & first
     return r.select("seq", F.col("target_id").alias("prescription_id"), deleted.alias("deleted"),
                     F.when(~deleted, F.lit("not_found")).alias("error"),
