@@ -28,11 +28,15 @@ class Scan:
     inclusive: bool = True
 
 
-def keyed_scan(df: DataFrame, key: str, seq: str, scans: list[Scan], bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    b = df.withColumn("_bkt", F.floor(F.col(seq) / bucket_size))
+def keyed_scan(df: DataFrame, key: str, seq: str, scans: list[Scan], bucket_size: int = DEFAULT_BUCKET,
+               order: list[str] | None = None, bucket=None) -> DataFrame:
+    """Add one column per scan. Rows are ordered by ``order`` (default ``[seq]``); ``bucket``
+    (default ``seq`` divided by ``bucket_size``) must not decrease along that order."""
+    order = order or [seq]
+    b = df.withColumn("_bkt", F.floor(F.col(seq) / bucket_size) if bucket is None else bucket)
     for s in scans:
         b = b.withColumn(f"_v_{s.name}", s.value if not isinstance(s.value, str) else F.col(s.value))
-    w = Window.partitionBy(key, "_bkt").orderBy(seq)
+    w = Window.partitionBy(key, "_bkt").orderBy(*order)
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     summary_aggs = []
@@ -42,7 +46,7 @@ def keyed_scan(df: DataFrame, key: str, seq: str, scans: list[Scan], bucket_size
         if s.kind == "last":
             # Wrap in a struct so a value that is itself null still counts as set.
             b = b.withColumn(f"_in_{s.name}", F.last(v, ignorenulls=True).over(frame))
-            summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), F.col(seq))).alias(f"_sb_{s.name}"))
+            summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(f"_sb_{s.name}"))
         elif s.kind == "sum":
             b = b.withColumn(f"_in_{s.name}", F.sum(v).over(frame))
             summary_aggs.append(F.sum(v).alias(f"_sb_{s.name}"))
