@@ -377,8 +377,13 @@ def _parsed_events(t: T.Tables) -> DataFrame:
 
 
 def _admitted(t: T.Tables) -> DataFrame:
-    """Parsed events with the limiter's decision, computed once and checkpointed for the handlers."""
-    return materialize(limiter.rate_limit(_parsed_events(t)))
+    """Parsed events with the limiter's decision, computed once and checkpointed for the handlers.
+
+    The parsed log is checkpointed first: the limiter reads it on several branches
+    (window counts, burst members, the final decision join), and parsing JSON once
+    is cheaper than once per branch.
+    """
+    return materialize(limiter.rate_limit(materialize(_parsed_events(t))))
 
 
 def _routed(t: T.Tables) -> DataFrame:
