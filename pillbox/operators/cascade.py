@@ -30,58 +30,77 @@ FOREIGN_KEY_ACTIONS = [
 
 
 def _expand(tables: dict[str, DataFrame], doomed: dict[str, DataFrame], max_depth: int = 16) -> dict[str, DataFrame]:
-    """Add cascaded child rows (with their roots) until no foreign key adds more."""
+    """Add cascaded child rows (with their roots), level by level from the newly doomed rows."""
+    frontier = dict(doomed)
     for _ in range(max_depth):
-        grew = False
+        reached: dict[str, list[DataFrame]] = {}
         for child, col, parent, action in FOREIGN_KEY_ACTIONS:
-            if action != "cascade" or parent not in doomed or child not in tables:
+            if action != "cascade" or parent not in frontier or child not in tables:
                 continue
-            parents = doomed[parent].select(F.col("id").alias("_pid"), "root")
+            parents = frontier[parent].select(F.col("id").alias("_pid"), "root")
             kids = (tables[child].where(F.col(col).isNotNull()).select("id", F.col(col).alias("_pid"))
                     .join(parents, "_pid").select("id", "root"))
-            merged = kids if child not in doomed else doomed[child].unionByName(kids)
-            if child not in doomed:
-                grew = True
-            doomed[child] = merged.distinct()
-        if not grew:
+            reached.setdefault(child, []).append(kids)
+        if not reached:
             break
-    return doomed
+        frontier = {}
+        for child, parts in reached.items():
+            new = parts[0]
+            for p in parts[1:]:
+                new = new.unionByName(p)
+            frontier[child] = new
+            doomed[child] = new if child not in doomed else doomed[child].unionByName(new)
+    return {k: v.distinct() for k, v in doomed.items()}
 
 
 def cascade_delete(tables: dict[str, DataFrame], table: str, requested: DataFrame,
                    max_rounds: int = 64) -> dict[str, DataFrame]:
     """Delete ``requested`` rows (``id``, ``root``) of ``table`` with every foreign-key action.
 
-    Returns the new tables, ``doomed`` (table -> removed ids with roots) and
-    ``refused`` (roots whose deletion a restricting reference refused).
+    The cascade of a set of roots is the cascade of all roots restricted to that
+    set, so it is expanded once. Only the restricting references that point at a
+    doomed row take part in the refusal rounds, which therefore run on small
+    frames. Returns the new tables, ``doomed`` (table -> removed ids with roots)
+    and ``refused`` (roots whose deletion a surviving reference refused).
     """
     spark = requested.sparkSession
     checkpoint_dir(spark)
-    start = requested.select("id", "root").distinct().checkpoint()
+    start = requested.select("id", "root").distinct()
+    full = {k: v.checkpoint() for k, v in _expand(tables, {table: start}).items()}
+    # Restricting references into doomed rows: (child table, child id, referenced id, root of the parent).
+    refs = []
+    for child, col, parent, action in FOREIGN_KEY_ACTIONS:
+        if action != "restrict" or parent not in full or child not in tables:
+            continue
+        parents = full[parent].select(F.col("id").alias("_pid"), "root")
+        refs.append(tables[child].where(F.col(col).isNotNull())
+                    .select(F.lit(child).alias("_ct"), F.col("id").alias("_cid"), F.col(col).alias("_pid"))
+                    .join(parents, "_pid"))
     refused = spark.createDataFrame([], "root string")
-    for _ in range(max_rounds):
-        alive = start.join(refused, "root", "left_anti")
-        doomed = _expand(tables, {table: alive})
-        hits = []
-        for child, col, parent, action in FOREIGN_KEY_ACTIONS:
-            if action != "restrict" or parent not in doomed or child not in tables:
-                continue
-            parents = doomed[parent].select(F.col("id").alias("_pid"), "root")
-            refs = tables[child].where(F.col(col).isNotNull()).select(F.col("id").alias("_cid"), F.col(col).alias("_pid"))
-            survivors = refs if child not in doomed else refs.join(
-                doomed[child].select(F.col("id").alias("_cid")).distinct(), "_cid", "left_anti")
-            hits.append(survivors.join(parents, "_pid").select("root"))
-        if not hits:
-            break
-        new_refused = hits[0]
-        for h in hits[1:]:
-            new_refused = new_refused.unionByName(h)
-        new_refused = new_refused.unionByName(refused).distinct().checkpoint()
-        if new_refused.count() == refused.count():
-            break
-        refused = new_refused
-    alive = start.join(refused, "root", "left_anti")
-    doomed = {k: v.checkpoint() for k, v in _expand(tables, {table: alive}).items()}
+    if refs:
+        links = refs[0]
+        for r in refs[1:]:
+            links = links.unionByName(r)
+        links = links.checkpoint()
+        doomed_ids = [full[n].select(F.lit(n).alias("_ct"), F.col("id").alias("_cid"), F.col("root").alias("_croot"))
+                      for n in full]
+        child_doom = doomed_ids[0]
+        for d in doomed_ids[1:]:
+            child_doom = child_doom.unionByName(d)
+        child_doom = child_doom.join(links.select("_ct", "_cid").distinct(), ["_ct", "_cid"], "left_semi").checkpoint()
+        n_refused = 0
+        for _ in range(max_rounds):
+            # A referencing row survives unless some root that is still going ahead removes it.
+            removing = child_doom.join(refused.withColumnRenamed("root", "_croot"), "_croot", "left_anti")
+            survivors = links.join(removing.select("_ct", "_cid").distinct(), ["_ct", "_cid"], "left_anti")
+            now = survivors.select("root").unionByName(refused).distinct().checkpoint()
+            n_now = now.count()
+            if n_now == n_refused:
+                break
+            refused, n_refused = now, n_now
+        else:
+            raise RuntimeError("deletions did not settle")
+    doomed = {k: v.join(refused, "root", "left_anti") for k, v in full.items()}
     out = {}
     for name, df in tables.items():
         new = df

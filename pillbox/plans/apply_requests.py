@@ -144,7 +144,8 @@ def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataF
 def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
     """Decide every logged request and build the new snapshots and side outputs."""
     # Each route's decisions feed several outputs; they are computed once and checkpointed.
-    reqs = t.api_requests
+    # The log is parsed and routed once; every route's operator reads that copy.
+    reqs = materialize(with_route(t.api_requests))
     created = materialize(orders.create_orders(reqs, t.shop_customers, t.shop_orders))
     status = materialize(orders.update_order_status(reqs, t.shop_orders, t.shop_customers))
     items = materialize(orders.append_order_items(reqs, t.shop_orders))

@@ -34,7 +34,9 @@ ROUTES = [
 
 
 def with_route(requests: DataFrame) -> DataFrame:
-    """Add ``route``, ``target_id``, parsed body ``b`` and ``malformed``."""
+    """Add ``route``, ``target_id``, parsed body ``b`` and ``malformed`` (once; routed input is kept)."""
+    if {"route", "target_id", "b", "malformed"} <= set(requests.columns):
+        return requests
     route = F.lit(None).cast("string")
     target = F.lit(None).cast("string")
     for method, pattern, name in reversed(ROUTES):
