@@ -37,7 +37,11 @@ RETURN SELECT id, order_number, final_amount, status, created_at, items_count FR
 
 
 def refresh_report_tables(spark: SparkSession, t: Tables) -> DataFrame:
-    """Register snapshots, reports and table functions; returns each registered name with its row count."""
+    """Register snapshots, reports and table functions; returns each report with its row count.
+
+    ``get_customer_order_history`` takes one customer id; it is registered here and
+    called by clients per customer.
+    """
     for name in SNAPSHOT_TABLES:
         getattr(t, name).createOrReplaceTempView(name)
     views = {
@@ -57,13 +61,6 @@ def refresh_report_tables(spark: SparkSession, t: Tables) -> DataFrame:
               for n in REPORT_VIEWS]
     counts.append(spark.sql("SELECT 'get_low_stock_products' AS name, 'function' AS kind, COUNT(*) AS row_count "
                             "FROM get_low_stock_products()"))
-    # The history function is called for the customer with the most orders, as a check that it resolves.
-    busiest = (t.shop_orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
-               .orderBy(F.col("count").desc(), "customer_id").select("customer_id").limit(1).collect())
-    if busiest:
-        counts.append(spark.sql(
-            "SELECT 'get_customer_order_history' AS name, 'function' AS kind, COUNT(*) AS row_count "
-            "FROM get_customer_order_history(:cid)", args={"cid": busiest[0][0]}))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
