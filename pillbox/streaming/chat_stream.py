@@ -111,11 +111,28 @@ def limiter_state_function(max_requests: int = MAX_REQUESTS, window_seconds: int
     return step
 
 
-def limited_events(raw: DataFrame, delay: str = "1 minute", max_requests: int = MAX_REQUESTS,
-                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Typed, de-duplicated, rate-limited events of a streaming (or static) webhook log."""
+def typed_stream(raw: DataFrame, delay: str = "1 minute", drop_retries: bool = False,
+                 retry_window: str = "10 minutes") -> DataFrame:
+    """Typed events of the log, each ``seq`` once (copies share their receipt time).
+
+    With ``drop_retries`` a message event whose token was already seen within
+    ``retry_window`` is dropped; that state expires with the window. Events
+    without a token always pass.
+    """
     deduped = raw.withWatermark("received_at", delay).dropDuplicates(["seq", "received_at"])
     typed = webhooks.typed_events(webhooks.parse_body(deduped))
+    if drop_retries:
+        with_token = (typed.where(F.col("message_token").isNotNull())
+                      .withWatermark("received_at", retry_window)
+                      .dropDuplicatesWithinWatermark(["message_token"]))
+        typed = with_token.unionByName(typed.where(F.col("message_token").isNull()))
+    return typed
+
+
+def limited_events(raw: DataFrame, delay: str = "1 minute", max_requests: int = MAX_REQUESTS,
+                   window_seconds: int = WINDOW_SECONDS, drop_retries: bool = False) -> DataFrame:
+    """Typed, de-duplicated, rate-limited events of a streaming (or static) webhook log."""
+    typed = typed_stream(raw, delay, drop_retries)
     slim = typed.select("seq", F.unix_micros("received_at").alias("t"), "event",
                         F.unix_millis("event_time").alias("event_time_ms"),
                         F.col("message_token").cast("string").alias("message_token"), "sender_id", "sender_name",
@@ -179,14 +196,21 @@ def _current_customers(spark: SparkSession, out_dir: str, base: DataFrame, batch
 
 def start_chat_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, base_dir: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      delay: str = "1 minute"):
-    """Start the chat stream over the webhook log folder; returns the two running queries."""
+                      delay: str = "1 minute", drop_retries: bool = False):
+    """Start the chat stream over the webhook log folder.
+
+    Returns three running queries: the handlers, the quarantine, and the typed
+    events appended to ``out_dir/events`` (each seq once, across restarts).
+    """
     raw = read_webhook_log(spark, source_dir, max_files_per_trigger)
-    decided = limited_events(raw, delay)
+    decided = limited_events(raw, delay, drop_retries=drop_retries)
+    events = (typed_stream(raw, delay).select(*webhooks.EVENT_COLUMNS).writeStream.format("parquet")
+              .option("checkpointLocation", f"{checkpoint}/events").option("path", f"{out_dir}/events"))
     writer = decided.writeStream.foreachBatch(handle_batch(spark, out_dir, base_dir)).option(
         "checkpointLocation", f"{checkpoint}/chat")
     bad = quarantined_events(raw).writeStream.format("parquet").option(
         "checkpointLocation", f"{checkpoint}/quarantine").option("path", f"{out_dir}/quarantine")
     if available_now:
         writer, bad = writer.trigger(availableNow=True), bad.trigger(availableNow=True)
-    return writer.start(), bad.start()
+        events = events.trigger(availableNow=True)
+    return writer.start(), bad.start(), events.start()

@@ -35,14 +35,12 @@ def test_chat_stream_equals_batch(spark, small_dir):
     seqs = sorted(r.seq for r in log.select("seq").distinct().collect())
     cut = seqs[len(seqs) // 2]
     _write_in_parts(log.where(F.col("seq") <= cut), "seq", 2, src)
-    q1, b1 = start_chat_stream(spark, src, out, ckpt, small_dir, max_files_per_trigger=1)
-    q1.awaitTermination()
-    b1.awaitTermination()
+    for q in start_chat_stream(spark, src, out, ckpt, small_dir, max_files_per_trigger=1):
+        q.awaitTermination()
     # The rest of the log arrives; the stream restarts from its checkpoint.
     _write_in_parts(log.where(F.col("seq") > cut), "seq", 2, src)
-    q2, b2 = start_chat_stream(spark, src, out, ckpt, small_dir, max_files_per_trigger=1)
-    q2.awaitTermination()
-    b2.awaitTermination()
+    for q in start_chat_stream(spark, src, out, ckpt, small_dir, max_files_per_trigger=1):
+        q.awaitTermination()
 
     decided = {}
     for r in spark.read.parquet(out + "/rate_limit_events").collect():
@@ -55,6 +53,9 @@ def test_chat_stream_equals_batch(spark, small_dir):
     last = max(r.received_at for r in batch_rows)
     settled = {r.seq for r in batch_rows if (last - r.received_at).total_seconds() > 120}
     assert settled <= set(decided)
+    typed = [r.seq for r in spark.read.parquet(out + "/events").collect()]
+    assert len(typed) == len(set(typed))
+    assert set(typed) == {r.seq for r in jobs.parse_webhook_events(spark, small_dir).collect()}
     quarantined = {r.seq for r in spark.read.parquet(out + "/quarantine").collect()}
     assert quarantined == {r.seq for r in jobs.webhook_quarantine(spark, small_dir).collect()}
     routed = {r.seq for r in spark.read.parquet(out + "/route_webhook_events").collect()}
