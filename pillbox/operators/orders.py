@@ -310,10 +310,11 @@ def order_status_notices(status_updates: DataFrame) -> DataFrame:
     """The status notice of every notified status change, queued for the customer's chat id."""
     sent = status_updates.where(F.col("notification_sent"))
     case = order_notice_case(F.col("new_status"))
-    lang = language_of(F.col("customer_language"))
-    text = fill(template_text("order_status", case, lang), order_id=F.col("order_id"))
+    # The stored preference is reported as is; anything but the two languages renders both texts.
+    text = fill(template_text("order_status", case, language_of(F.col("customer_language"))),
+                order_id=F.col("order_id"))
     return sent.select("seq", F.col("customer_viber_id").alias("receiver"), case.alias("template_status"),
-                       lang.alias("language"), F.lit("text").alias("type"), text.alias("text"))
+                       F.col("customer_language").alias("language"), F.lit("text").alias("type"), text.alias("text"))
 
 
 def cancel_notices(cancels: DataFrame) -> DataFrame:

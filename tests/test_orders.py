@@ -122,7 +122,7 @@ def test_notices_and_feed(spark, small_dir):
     assert len(notices) == len(sent)
     for n in notices:
         assert n.template_status in ("confirmed", "preparing", "ready", "delivered", "cancelled")
-        if n.language == "both":
+        if n.language not in ("myanmar", "english"):
             assert "\n\n" in n.text
     feed = jobs.order_activity_feed(spark, small_dir).collect()
     assert {r.event for r in feed} <= {"new_order", "order_created", "order_updated", "order_status_changed",
