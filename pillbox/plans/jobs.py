@@ -231,6 +231,7 @@ def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ order requests
 
 def _order_requests(t: T.Tables):
+    """The four order handlers' results (identical sub-plans are shared through exchange reuse)."""
     created = orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders)
     status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
     items = orders.append_order_items(t.api_requests, t.shop_orders)
@@ -267,7 +268,8 @@ def assign_order_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    _, status, _, cancels = _order_requests(t)
+    status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
+    cancels = orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers)
     return orders.order_status_changes(status, cancels, t.shop_orders)
 
 
