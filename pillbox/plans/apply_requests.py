@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import catalog, customers, derived, messages, orders, prescriptions
 from pillbox.operators.common import union_all
-from pillbox.session import materialize
 from pillbox.sources.requests import has, with_route
 from pillbox.sources.tables import Tables
 
