@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pillbox.functions.templates import (BILINGUAL_SEPARATOR, TEMPLATES, fill, language_of, menu_keyboard,
+from pillbox.functions.templates import (BILINGUAL_SEPARATOR, TEMPLATES, language_of, menu_keyboard,
                                          reply_intent, template_text)
 from pillbox.functions.text import preview_text
 from pillbox.operators.common import stable_id
@@ -297,7 +297,3 @@ def build_outbox(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     out = tagged.where("good").select("source", "source_seq", "receiver", mtype.alias("type"), payload.alias("payload"))
     rejects = tagged.where(~F.col("good")).select("source", "source_seq", F.lit("bad_content").alias("reason"))
     return {"outbox": out, "rejects": rejects}
-
-
-def fill_order_id(text: Column, order_id: Column) -> Column:
-    return fill(text, order_id=order_id)

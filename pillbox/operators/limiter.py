@@ -97,37 +97,3 @@ def rate_limit(events: DataFrame, key: str = "limit_key", ts: str = "received_at
                .applyInPandas(_fold(max_requests, w_us), "seq long, admitted boolean"))
     return (events.join(decided.withColumnRenamed("admitted", "_folded"), "seq", "left")
             .withColumn("admitted", F.coalesce(F.col("_folded"), F.lit(True))).drop("_folded"))
-
-
-def sliding_limit_state(max_requests: int = MAX_REQUESTS, window_seconds: int = WINDOW_SECONDS):
-    """The limiter as a per-key state function for ``applyInPandasWithState``.
-
-    State holds the key's admitted timestamps still inside the window (at most
-    ``max_requests``). Events of one micro-batch are judged in (time, seq) order;
-    a key idle for one window times out and its state is dropped.
-    """
-    w_us = int(window_seconds * 1_000_000)
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept = deque(state.get[0]) if state.exists else deque()
-        frames = [b for b in batches]
-        pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["seq", "t"])
-        pdf = pdf.sort_values(["t", "seq"], kind="mergesort")
-        seqs, flags = [], []
-        for t, seq in zip(pdf["t"].to_numpy(), pdf["seq"].to_numpy()):
-            while kept and kept[0] <= t - w_us:
-                kept.popleft()
-            ok = len(kept) < max_requests
-            if ok:
-                kept.append(int(t))
-            seqs.append(int(seq))
-            flags.append(ok)
-        state.update((list(kept),))
-        if kept:
-            state.setTimeoutTimestamp(int(kept[-1] // 1000) + window_seconds * 1000)
-        yield pd.DataFrame({"seq": seqs, "admitted": flags})
-
-    return step

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pillbox.operators import catalog, customers, derived, messages, orders, prescriptions
 from pillbox.operators.common import union_all
 from pillbox.sources.requests import has, with_route
-from pillbox.sources.tables import Tables
+from pillbox.sources.tables import Tables, with_defaults
 
 CHANGE_TABLES = ["shop_customers", "shop_orders", "chat_messages", "prescriptions"]
 
@@ -87,8 +87,8 @@ def new_products_snapshot(stored: DataFrame, created: DataFrame, updated: DataFr
     patched = updated.select("id", F.lit(True).alias("_patched"), *[F.col(f).alias(f"n_{f}") for f in fields])
     new_rows = created.where("accepted").select(
         F.col("product_id").alias("id"), "name", "category", "price", "stock", "status", "image_url", "description",
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    base = stored.unionByName(new_rows, allowMissingColumns=True)
+        "received_at")
+    base = stored.unionByName(with_defaults(new_rows, "products", F.col("received_at")).select(*stored.columns))
     j = (base.join(patched, "id", "left").join(status, "id", "left").join(touched, "id", "left"))
     cols = []
     for c in stored.columns:

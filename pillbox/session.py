@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,10 +54,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
-
-
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from that copy.
 

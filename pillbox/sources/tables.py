@@ -88,6 +88,49 @@ SNAPSHOT_TABLES = [
 ]
 
 
+# Column defaults of the shop tables, applied to columns a new row leaves out ("now" is the insert time).
+DEFAULTS: dict[str, dict[str, object]] = {
+    "shop_customers": {"first_seen": "now", "last_active": "now", "total_orders": 0, "total_spent": 0,
+                       "preferred_language": "myanmar", "status": "active", "created_at": "now", "updated_at": "now"},
+    "products": {"stock": 0, "min_stock_level": 5, "requires_prescription": False, "status": "active",
+                 "featured": False, "created_at": "now", "updated_at": "now"},
+    "shop_orders": {"discount_amount": 0, "delivery_fee": 0, "payment_method": "cash_on_delivery",
+                    "payment_status": "pending", "status": "pending", "priority": "normal", "source": "viber",
+                    "created_at": "now", "updated_at": "now"},
+    "prescriptions": {"status": "pending", "availability_status": "checking", "created_at": "now",
+                      "updated_at": "now"},
+    "chat_messages": {"message_type": "text", "is_read": False, "created_at": "now"},
+    "inventory_logs": {"created_at": "now"},
+    "categories": {"sort_order": 0, "status": "active", "created_at": "now", "updated_at": "now"},
+    "deliveries": {"status": "assigned", "created_at": "now", "updated_at": "now"},
+}
+
+
+def with_defaults(rows: DataFrame, table: str, now) -> DataFrame:
+    """New rows of ``table`` in its declared layout: left-out columns take their defaults, else null.
+
+    ``now`` is a column or value giving the insert time of each row.
+    """
+    schema = rows.sparkSession.createDataFrame([], SCHEMAS[table]).schema
+    now_col = now if isinstance(now, F.Column) else F.lit(now)
+    cols = []
+    for field in schema.fields:
+        if field.name in rows.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS.get(table, {}).get(field.name)
+        value = now_col if default == "now" else F.lit(default)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)
+
+
+def insert_rows(snapshot: DataFrame, rows: DataFrame, table: str, now) -> DataFrame:
+    """Append new rows to a snapshot, filling defaults; rows must carry their ``id``."""
+    if "id" not in rows.columns:
+        raise ValueError("new rows need an id")
+    return snapshot.unionByName(with_defaults(rows, table, now).select(*snapshot.columns))
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -236,3 +236,18 @@ def test_store_images_copies_admitted_files(spark):
     rows = spark.read.parquet(os.path.join(work, "store")).collect()
     assert len(rows) == 1 and bytes(rows[0].content) == files["a.png"] and rows[0].name.endswith(".png")
     assert stored.count() == 1
+
+
+def test_insert_rows_fills_defaults(spark):
+    import datetime as dt
+
+    from pillbox.sources.tables import SCHEMAS, insert_rows
+    now = dt.datetime(2024, 1, 5, 10, 0)
+    snap = spark.createDataFrame([], SCHEMAS["products"])
+    rows = spark.createDataFrame([("p1", "Cough syrup", None)], "id string, name string, stock int")
+    out = insert_rows(snap, rows, "products", now).collect()
+    assert len(out) == 1
+    r = out[0]
+    # an explicit null is kept; left-out columns take the table defaults
+    assert r.stock is None and r.min_stock_level == 5 and r.status == "active" and r.featured is False
+    assert r.created_at == now and r.updated_at == now and r.price is None
