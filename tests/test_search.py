@@ -103,7 +103,12 @@ def test_lookup_customers_by_chat_id(spark, data_dirs):
             assert len(r.orders) == counts.get(r.id, 0)
 
 
-def test_visible_rows(spark, small_dir):
+def test_visible_rows(spark, data_dirs):
+    for d in data_dirs:
+        _check_visible(spark, d)
+
+
+def _check_visible(spark, small_dir):
     rows = jobs.visible_rows(spark, small_dir).collect()
     con = duck(small_dir)
     n_orders = con.execute("SELECT COUNT(DISTINCT id) FROM shop_orders").fetchone()[0]
@@ -119,9 +124,11 @@ def test_visible_rows(spark, small_dir):
                 assert r.visible == 0
 
 
-def test_resolve_customers(spark, small_dir):
-    rows = jobs.resolve_customers(spark, small_dir).collect()
-    ids = {r[0] for r in duck(small_dir).execute("SELECT id FROM shop_customers").fetchall()}
-    for r in rows:
-        assert r.customer_id == (r.requested_customer_id if r.requested_customer_id in ids else None)
-        assert r.guest == (r.customer_id is None)
+def test_resolve_customers(spark, data_dirs):
+    for d in data_dirs:
+        rows = jobs.resolve_customers(spark, d).collect()
+        ids = {r[0] for r in duck(d).execute("SELECT id FROM shop_customers").fetchall()}
+        assert len({r.seq for r in rows}) == len(rows)
+        for r in rows:
+            assert r.customer_id == (r.requested_customer_id if r.requested_customer_id in ids else None)
+            assert r.guest == (r.customer_id is None)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pillbox.plans import jobs
 from pillbox.sources import tables as T
 from pillbox.streaming.chat_stream import start_chat_stream
+from pillbox.streaming.activity_stream import current_activity, start_customer_activity
 from pillbox.streaming.telemetry_stream import start_service_metrics
 
 
@@ -70,3 +71,19 @@ def test_telemetry_stream_equals_batch(spark, small_dir):
     got = spark.read.parquet(work + "/out").first().asDict()
     want = jobs.service_metrics(spark, small_dir).first().asDict()
     assert got == want
+
+
+def test_activity_stream_equals_batch(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="pillbox-activity-")
+    messages = T.read_table(spark, odd_dir, "chat_messages").withColumn("_part", F.abs(F.xxhash64("id")))
+    _write_in_parts(messages, "_part", 3, work + "/in")
+    q = start_customer_activity(spark, work + "/in", work + "/out", work + "/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = {r.customer_id: r.last_active for r in current_activity(spark, work + "/out").collect()}
+    batch = {r.id: r.last_active for r in jobs.customer_last_active(spark, odd_dir).collect()}
+    messaged = {r.customer_id for r in T.read_table(spark, odd_dir, "chat_messages")
+                .where("sender_type = 'customer' AND customer_id IS NOT NULL").select("customer_id").distinct()
+                .collect()}
+    for cid in messaged:
+        if cid in batch:
+            assert got[cid] == batch[cid], cid
