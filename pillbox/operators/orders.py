@@ -92,7 +92,7 @@ def _line_incomplete(it: Column) -> Column:
 def create_orders(requests: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Validate, resolve, number and insert order-creation requests (one row per request).
 
-    Besides the contract columns the result carries ``order_id``, ``received_at``
+    Besides the published columns the result carries ``order_id``, ``received_at``
     and the parsed request fields used to build the new order rows.
     """
     r = routed(requests, "orders.create")
