@@ -93,12 +93,24 @@ def order_matches(orders: DataFrame, customers: DataFrame, status=None, customer
 
 def search_orders(orders: DataFrame, customers: DataFrame, sort_by: str = "created_at",
                   sort_order: str = "desc", page: int = 1, limit: int = 20, **filters) -> DataFrame:
-    """One page of matching orders with the customer embedded, the true total and page count."""
-    matched = order_matches(orders, customers, **filters)
-    total = count_of(matched)
-    return (paginate(matched, sort_columns(sort_by, sort_order), page, limit)
-            .select("id", "order_number", "status", "total_amount", "created_at", "customer",
-                    total.alias("total"), ceil_div(total, limit).alias("total_pages")))
+    """One page of matching orders with the customer embedded, the true total and page count.
+
+    Without a text search the customer is not needed to choose the page, so the
+    page is taken from the orders alone and customers are joined to its rows only.
+    """
+    if filters.get("search"):
+        matched = order_matches(orders, customers, **filters)
+        total = count_of(matched)
+        rows = paginate(matched, sort_columns(sort_by, sort_order), page, limit)
+    else:
+        matched = orders.where(order_filter(**{k: v for k, v in filters.items() if k != "search"}))
+        total = count_of(matched)
+        rows = paginate(matched, sort_columns(sort_by, sort_order), page, limit).join(
+            _customer_struct(customers, ["id", "name", "phone", "address", "viber_id"]), "customer_id", "left")
+    # The page holds at most ``limit`` rows; sorting it again keeps its order after the join.
+    return rows.orderBy(*sort_columns(sort_by, sort_order)).select(
+        "id", "order_number", "status", "total_amount", "created_at", "customer",
+        total.alias("total"), ceil_div(total, limit).alias("total_pages"))
 
 
 SEARCH_ORDERS_SQL = """
@@ -115,8 +127,9 @@ FROM m ORDER BY created_at DESC NULLS FIRST, id DESC NULLS FIRST LIMIT 20
 def order_page_summary(orders: DataFrame, customers: DataFrame, sort_by: str = "created_at",
                        sort_order: str = "desc", page: int = 1, limit: int = 20, **filters) -> DataFrame:
     """Counts and amount of the orders on one returned page, per status present on the page."""
-    rows = paginate(order_matches(orders, customers, **filters),
-                    sort_columns(sort_by, sort_order), page, limit).select("status", "total_amount")
+    source = order_matches(orders, customers, **filters) if filters.get("search") else \
+        orders.where(order_filter(**{k: v for k, v in filters.items() if k != "search"}))
+    rows = paginate(source, sort_columns(sort_by, sort_order), page, limit).select("status", "total_amount")
     page_orders = count_of(rows)
     page_amount = rows.select(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)")).scalar()
     return (rows.groupBy("status").agg(F.count(F.lit(1)).alias("status_orders"))
@@ -187,8 +200,8 @@ def search_customers(customers: DataFrame, orders: DataFrame, search: str | None
     total = count_of(matched)
     order = [F.col("last_active").desc_nulls_first(), F.col("id").desc_nulls_first()]
     page_rows = paginate(matched, order, page, limit).select("id", "name", "phone", "last_active")
-    return embed_orders(page_rows, orders).select("id", "name", "phone", "last_active", "orders",
-                                                  total.alias("total"))
+    return embed_orders(page_rows, orders).orderBy(*order).select("id", "name", "phone", "last_active", "orders",
+                                                                  total.alias("total"))
 
 
 SEARCH_CUSTOMERS_SQL = """
@@ -210,6 +223,7 @@ def prescription_queue(prescriptions: DataFrame, customers: DataFrame, status: s
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc_nulls_first()]
     page_rows = paginate(matched, order, page, limit)
     return (page_rows.join(_customer_struct(customers, ["name", "phone"]), "customer_id", "left")
+            .orderBy(*order)
             .select("id", "status", "image_url", "created_at", "customer", total.alias("total")))
 
 

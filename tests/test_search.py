@@ -132,3 +132,16 @@ def test_resolve_customers(spark, data_dirs):
         for r in rows:
             assert r.customer_id == (r.requested_customer_id if r.requested_customer_id in ids else None)
             assert r.guest == (r.customer_id is None)
+
+
+def test_pages_come_back_in_order(spark, odd_dir):
+    rows = jobs.prescription_queue(spark, odd_dir).collect()
+    # newest first, rows without a time before all others, ties by id descending
+    nulls = sorted([r.id for r in rows if r.created_at is None], reverse=True)
+    dated = [r.id for r in sorted([r for r in rows if r.created_at is not None],
+                                  key=lambda r: (r.created_at, r.id), reverse=True)]
+    assert [r.id for r in rows] == nulls + dated
+    rows = jobs.search_customers(spark, odd_dir).collect()
+    keys = [(r.last_active is None, r.last_active, r.id) for r in rows]
+    nulls = [k for k in keys if k[0]]
+    assert keys[:len(nulls)] == nulls
