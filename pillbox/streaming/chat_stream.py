@@ -173,25 +173,31 @@ def handle_batch(spark: SparkSession, out_dir: str, base_customers_dir: str):
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-        snapshot = chat.upserted_customer_rows(upserts, customers)
-        snapshot.write.mode("overwrite").parquet(f"{out_dir}/customer_snapshots/batch={batch_id}")
+        # Only the customers this batch touched are written; the current table is the
+        # stored one overlaid with the latest written row of each customer.
+        touched = upserts.select("viber_id").distinct()
+        changed = chat.upserted_customer_rows(upserts, customers).join(touched, "viber_id", "left_semi")
+        changed.write.mode("overwrite").parquet(f"{out_dir}/customer_changes/batch={batch_id}")
         decided.unpersist()
 
     return run
 
 
 def _current_customers(spark: SparkSession, out_dir: str, base: DataFrame, batch_id: int) -> DataFrame:
-    """The customer snapshot left by the latest earlier micro-batch (the stored one before the first)."""
+    """Customers as of the start of ``batch_id``: the stored rows overlaid with each customer's
+    latest changed row from earlier micro-batches."""
     from pyspark.errors import AnalysisException
-    folder = f"{out_dir}/customer_snapshots"
+    folder = f"{out_dir}/customer_changes"
     try:
-        chain = spark.read.schema(T.SCHEMAS["shop_customers"] + ", batch int").parquet(folder)
-        last = chain.where(F.col("batch") < batch_id).select(F.max("batch")).first()[0]
+        changes = (spark.read.schema(T.SCHEMAS["shop_customers"] + ", batch int").parquet(folder)
+                   .where(F.col("batch") < batch_id))
+        changes.schema  # resolves the folder; absent before the first batch
     except AnalysisException:
-        last = None
-    if last is None:
         return base
-    return chain.where(F.col("batch") == last).drop("batch")
+    cols = [c for c in base.columns]
+    latest = (changes.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+              .select("r.*"))
+    return base.join(latest.select("id"), "id", "left_anti").unionByName(latest.select(*cols))
 
 
 def start_chat_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, base_dir: str,

@@ -61,6 +61,18 @@ def test_chat_stream_equals_batch(spark, small_dir):
     assert quarantined == {r.seq for r in jobs.webhook_quarantine(spark, small_dir).collect()}
     routed = {r.seq for r in spark.read.parquet(out + "/route_webhook_events").collect()}
     assert routed == {s for s, a in decided.items() if a}
+    # The customer fold done batch by batch equals the fold over the whole log, for every chat id
+    # none of whose events is still waiting for the watermark.
+    waiting = {r.actor_id for r in jobs._routed(jobs._tables(spark, small_dir)).collect()
+               if r.seq not in decided and r.actor_id is not None}
+    streamed = {}
+    for r in sorted(spark.read.parquet(out + "/chat_customer_upserts").collect(), key=lambda r: r.batch):
+        streamed[r.viber_id] = (r.name, r.first_seen, r.last_active, r.is_new)
+    whole = {r.viber_id: (r.name, r.first_seen, r.last_active, r.is_new)
+             for r in jobs.chat_customer_upserts(spark, small_dir).collect()}
+    for vid, w in whole.items():
+        if vid not in waiting:
+            assert streamed.get(vid) == w, vid
 
 
 def test_telemetry_stream_equals_batch(spark, small_dir):
