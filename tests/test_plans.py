@@ -4,6 +4,7 @@ and results that do not depend on how many shuffle partitions are used."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -24,11 +25,24 @@ def _job_names():
     return sorted(names)
 
 
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators whose spec has no partition columns (two bracket groups instead of three)."""
+    out = []
+    for line in plan.splitlines():
+        line = line.strip(" :+-")
+        if line.startswith("Window [") and re.search(r"\) AS [^\[\]]*\], \[[^\[\]]*\]$", line):
+            out.append(line)
+    return out
+
+
 @pytest.mark.parametrize("name", _job_names())
 def test_plan_shape(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+    # The only window without partition columns runs over the small table of bucket counts
+    # (offsets of a global rank), never over the rows themselves.
+    assert all("_offset" in w for w in _unpartitioned_windows(plan)), name
     if name not in LIMITER_JOBS:
         assert "InPandas" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
@@ -45,3 +59,9 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_window_check_sees_the_bucket_offsets(spark, small_dir):
+    plan = jobs.assign_order_numbers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    found = _unpartitioned_windows(plan)
+    assert len(found) == 1 and "_offset" in found[0]
