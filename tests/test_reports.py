@@ -76,3 +76,14 @@ def test_order_dashboard_equals_parts(spark, small_dir):
         assert dash[r.period].status_breakdown[r.status] == r.orders
     days = jobs.dashboard_by_day(spark, small_dir).collect()
     assert sum(len(r.daily) for r in dash.values()) == len(days)
+
+
+def test_load_snapshots_publishes_clean_copies(spark, odd_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="pillbox-snapshots-")
+    summary = {r.table_name: r for r in tables.load_snapshots(spark, odd_dir, out).collect()}
+    for name in tables.SNAPSHOT_TABLES:
+        copy = tables.read_table(spark, out, name)
+        key = tables.REPEAT_KEYS.get(name, "id")
+        assert copy.count() == summary[name].rows_written == copy.select(key).distinct().count(), name
