@@ -12,6 +12,7 @@ from pillbox.plans import jobs
 from pillbox.sources import tables as T
 from pillbox.streaming.chat_stream import start_chat_stream
 from pillbox.streaming.activity_stream import current_activity, start_customer_activity
+from pillbox.streaming.counters_stream import current_counters, start_order_counters
 from pillbox.streaming.telemetry_stream import start_service_metrics
 
 
@@ -99,3 +100,19 @@ def test_activity_stream_equals_batch(spark, odd_dir):
     for cid in messaged:
         if cid in batch:
             assert got[cid] == batch[cid], cid
+
+
+def test_counter_stream_equals_full_recomputation(spark, small_dir):
+    from pillbox.operators import derived
+    work = tempfile.mkdtemp(prefix="pillbox-counters-")
+    orders = T.read_table(spark, small_dir, "shop_orders").where("created_at IS NOT NULL")
+    # Orders arrive in creation order, in three files.
+    _write_in_parts(orders.withColumn("_t", F.unix_micros("created_at")), "_t", 3, work + "/in")
+    q = start_order_counters(spark, work + "/in", work + "/out", work + "/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = {r.customer_id: tuple(r[1:]) for r in current_counters(spark, work + "/out").collect()}
+    none = spark.createDataFrame([], "accepted boolean, new_status string, order_customer_id string, "
+                                     "received_at timestamp")
+    full = {r.customer_id: tuple(r[1:]) for r in
+            derived.customer_order_stats(T.dedupe(orders, "shop_orders"), none).collect()}
+    assert got == full
