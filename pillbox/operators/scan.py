@@ -67,6 +67,10 @@ def keyed_scan(df: DataFrame, key: str, seq: str, scans: list[Scan], bucket_size
         else:
             carry_cols.append(F.max(sb).over(earlier).alias(f"_c_{s.name}"))
     carry = summary.select(key, "_bkt", *carry_cols)
+    # Only buckets after a key's first one carry anything in; for most keys there are none,
+    # so the table joined back stays small and can be broadcast.
+    carry = carry.where(F.greatest(*[F.col(f"_c_{s.name}").isNotNull().cast("int") for s in scans]) == 1) \
+        if len(scans) > 1 else carry.where(F.col(f"_c_{scans[0].name}").isNotNull())
     j = b.join(carry, [key, "_bkt"], "left")
     out = []
     for s in scans:
