@@ -8,6 +8,9 @@ execution can split, so one component may hold any share of all nodes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +49,24 @@ def _point_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
     moved = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def spanning_links(pairs: Iterator[np.ndarray], left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
+    """Few links that connect the same ids as all the pairs of places do: at most one per id."""
+    ids, where = np.unique(np.concatenate([left_ids, right_ids]), return_inverse=True)
+    left_at, right_at = where[:len(left_ids)], where[len(left_ids):]
+    root = np.arange(len(ids))
+    for found in pairs:
+        a, b = left_at[found[:, 0]], right_at[found[:, 1]]
+        while True:
+            root_a, root_b = root[a], root[b]
+            differ = root_a != root_b
+            if not differ.any():
+                break
+            a, b = a[differ], b[differ]
+            high, low = np.maximum(root_a, root_b)[differ], np.minimum(root_a, root_b)[differ]
+            np.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+    linked = root != np.arange(len(ids))
+    return np.stack([ids[linked], ids[root[linked]]], axis=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.llm import licences, mixing, quality_ranking, quality_rules, simhash, toxicity, warc
+from pillbox.llm import embeddings, language_model, licences, mixing, packing, quality_ranking, quality_rules, simhash, toxicity, warc
 
 #: Scores from here on count as label 1.
 PREDICTED_FROM = 0.3
@@ -66,3 +66,21 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences found in every document."""
     return licences.scan_licences(read(spark, sf_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
+
+
+def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 2,048 tokens, with a checksum of its ids."""
+    return packing.pack_documents(read(spark, sf_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt from four fifths of them."""
+    docs, is_held_out = read(spark, sf_dir, "documents"), held_out(5, 1)
+    scored = language_model.score_texts(docs, docs.where(~is_held_out))
+    return scored.select("doc_id", is_held_out.alias("held_out"), *scored.columns[1:])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pillbox.llm.components import connected_components
+from pillbox.llm.components import connected_components, spanning_links
 from pillbox.llm.words import IS_WORD, LOWER, find_words, map_texts, text_bytes
 from pillbox.session import stored
 
@@ -117,27 +117,6 @@ def _split(values: np.ndarray, first: np.ndarray, stop: np.ndarray, shift: np.ui
     return np.clip(np.searchsorted(values, middle), first, stop)
 
 
-def _spanning_links(pairs: Iterator[np.ndarray], left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
-    """Few links that connect the same ids as all the pairs do: at most one per id."""
-    ids, where = np.unique(np.concatenate([left_ids, right_ids]), return_inverse=True)
-    left_at, right_at = where[:len(left_ids)], where[len(left_ids):]
-    root = np.arange(len(ids))
-    for found in pairs:
-        a, b = left_at[found[:, 0]], right_at[found[:, 1]]
-        while True:
-            root_a, root_b = root[a], root[b]
-            differ = root_a != root_b
-            if not differ.any():
-                break
-            a, b = a[differ], b[differ]
-            high, low = np.maximum(root_a, root_b)[differ], np.minimum(root_a, root_b)[differ]
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-    linked = root != np.arange(len(ids))
-    return np.stack([ids[linked], ids[root[linked]]], axis=1)
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, fingerprint`` (long), ``component_id``.
@@ -173,11 +152,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
         in_low = (group["tree"].to_numpy() == low)[order]
         values, ids = values[order], ids[order]
         if low == high:
-            links = _spanning_links(_follow(values, values, depth, max_bits, True), ids, ids)
+            links = spanning_links(_follow(values, values, depth, max_bits, True), ids, ids)
         elif in_low.all() or not in_low.any():
             links = np.empty((0, 2), np.int64)
         else:
-            links = _spanning_links(_follow(values[in_low], values[~in_low], depth, max_bits, False),
+            links = spanning_links(_follow(values[in_low], values[~in_low], depth, max_bits, False),
                                     ids[in_low], ids[~in_low])
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
