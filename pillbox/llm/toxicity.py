@@ -1,8 +1,7 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-The vocabulary holds the terms whose use differs most between toxic and clean labelled
-documents; document frequencies come from the whole corpus. Labelled examples form an
-inverted index in blocks. The largest weight of each term in a block bounds every cosine
+The vocabulary holds the terms that occur mostly in toxic labelled documents; document
+frequencies come from the whole corpus. Labelled examples form an inverted index in blocks. The largest weight of each term in a block bounds every cosine
 in it, so the search visits blocks by falling bound and stops when none can still hold a
 nearer example: the result is that of comparing with all examples. The nearest examples
 vote by cosine, and their ids are returned as evidence.
@@ -28,6 +27,8 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 MIN_EVIDENCE = 24.0
 MIN_DOCUMENTS = 4
+#: More than this share of the labelled documents with the term must be toxic.
+MIN_TOXIC_SHARE = 0.5
 NEAREST = 25
 BLOCK = 64
 #: Votes of the overall toxic share that every decision starts from.
@@ -61,7 +62,7 @@ def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
 
 
 def telling_terms(examples: DataFrame, text_column: str, max_terms: int = MAX_TERMS) -> np.ndarray:
-    """Sorted hashes of the terms that best tell toxic from clean rows of ``examples`` (``label`` 1 or 0)."""
+    """Sorted hashes of the terms that best tell toxic rows of ``examples`` (``label`` 1) from clean ones (0)."""
     totals = dict(examples.groupBy("label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
@@ -77,7 +78,7 @@ def telling_terms(examples: DataFrame, text_column: str, max_terms: int = MAX_TE
 
     told = 2 * (part(F.col("a"), both * toxic / n) + part(F.col("b"), both * clean / n)
                 + part(toxic - F.col("a"), (n - both) * toxic / n) + part(clean - F.col("b"), (n - both) * clean / n))
-    chosen = seen.where(both >= MIN_DOCUMENTS).withColumn("told", told).where(F.col("told") >= MIN_EVIDENCE)
+    chosen = seen.where(both >= MIN_DOCUMENTS).withColumn("told", told).where((F.col("told") >= MIN_EVIDENCE) & (F.col("a") > MIN_TOXIC_SHARE * both))
     rows = chosen.orderBy(F.desc("told"), "term").select("term").limit(max_terms).toPandas()
     return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
 
