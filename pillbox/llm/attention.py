@@ -22,6 +22,8 @@ TABLES = 8
 WIDTH = 16
 #: Windows in one training step, and in one scoring step.
 BATCH = 128
+#: Expected counts that the plain chances after an id weigh in each table.
+SMOOTH = 100
 
 _places, _before = np.arange(WINDOW - STEP, WINDOW)[:, None], np.arange(WINDOW)
 CAUSAL = _places >= _before
@@ -138,7 +140,7 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
                 size = rate * min(1, step / 50) * (1 - 0.9 * step / steps) / (1 - 0.9**step)
                 weights[k] -= (size * mean[k] / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
         expected = expected.reshape(n_rows, n_rows, TABLES)
-        tables = ((expected + 5 * usual) / (expected.sum(1, keepdims=True) + 5)).astype(np.float32)
+        tables = ((expected + SMOOTH * usual) / (expected.sum(1, keepdims=True) + SMOOTH)).astype(np.float32)
     return Model(row, within, tables, weights, end)
 
 
