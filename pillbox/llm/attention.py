@@ -107,8 +107,8 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
     counts = np.bincount(ids, minlength=n_ids)
     frequent = np.argsort(-counts, kind="stable")[:OWN_ROWS]
     row, others = np.full(n_ids, OWN_ROWS), np.ones(n_ids, bool)
-    row[frequent], others[frequent] = np.arange(OWN_ROWS), False
-    within = np.where(others, np.log((counts + 0.05) / (counts[others] + 0.05).sum()), 0.0)
+    row[frequent], others[frequent] = np.arange(len(frequent)), False
+    within = np.where(others, np.log((counts + 0.05) / max((counts[others] + 0.05).sum(), 0.05)), 0.0)
 
     cut, n_rows, pick = cut_windows(row, ids, lengths, end), OWN_ROWS + 1, np.random.default_rng(seed)
     following = row[ids[cut.target]] if len(ids) else cut.target

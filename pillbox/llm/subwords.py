@@ -31,6 +31,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def encode(text: str, path: str) -> np.ndarray:
-    """Ids of the whole text as unsigned 32-bit numbers; the end-of-text marker is one id."""
-    return np.asarray(load_encoding(path).encode_to_numpy(text, allowed_special="all"), np.uint32)
+def encode(text: str, path: str, markers: bool = True) -> np.ndarray:
+    """Ids of the whole text as unsigned 32-bit numbers; with ``markers`` the end-of-text marker is one id, else plain text."""
+    allowed = {"allowed_special": "all"} if markers else {"disallowed_special": ()}
+    return np.asarray(load_encoding(path).encode_to_numpy(text, **allowed), np.uint32)
