@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     df = getattr(jobs, args.job)(spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

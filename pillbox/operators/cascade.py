@@ -29,10 +29,10 @@ FOREIGN_KEY_ACTIONS = [
 ]
 
 
-def _expand(tables: dict[str, DataFrame], doomed: dict[str, DataFrame], max_depth: int = 16) -> dict[str, DataFrame]:
+def _expand(tables: dict[str, DataFrame], doomed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add cascaded child rows (with their roots), level by level from the newly doomed rows."""
     frontier = dict(doomed)
-    for _ in range(max_depth):
+    while True:  # cascading keys form no cycle, so some level has no child tables
         reached: dict[str, list[DataFrame]] = {}
         for child, col, parent, action in FOREIGN_KEY_ACTIONS:
             if action != "cascade" or parent not in frontier or child not in tables:
@@ -53,8 +53,7 @@ def _expand(tables: dict[str, DataFrame], doomed: dict[str, DataFrame], max_dept
     return {k: v.distinct() for k, v in doomed.items()}
 
 
-def cascade_delete(tables: dict[str, DataFrame], table: str, requested: DataFrame,
-                   max_rounds: int = 64) -> dict[str, DataFrame]:
+def cascade_delete(tables: dict[str, DataFrame], table: str, requested: DataFrame) -> dict[str, DataFrame]:
     """Delete ``requested`` rows (``id``, ``root``) of ``table`` with every foreign-key action.
 
     The cascade of a set of roots is the cascade of all roots restricted to that
@@ -89,7 +88,7 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, requested: DataFram
             child_doom = child_doom.unionByName(d)
         child_doom = child_doom.join(links.select("_ct", "_cid").distinct(), ["_ct", "_cid"], "left_semi").checkpoint()
         n_refused = 0
-        for _ in range(max_rounds):
+        while True:  # refusals only grow
             # A referencing row survives unless some root that is still going ahead removes it.
             removing = child_doom.join(refused.withColumnRenamed("root", "_croot"), "_croot", "left_anti")
             survivors = links.join(removing.select("_ct", "_cid").distinct(), ["_ct", "_cid"], "left_anti")
@@ -98,8 +97,6 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, requested: DataFram
             if n_now == n_refused:
                 break
             refused, n_refused = now, n_now
-        else:
-            raise RuntimeError("deletions did not settle")
     doomed = {k: v.join(refused, "root", "left_anti") for k, v in full.items()}
     out = {}
     for name, df in tables.items():

@@ -35,7 +35,7 @@ def route_webhook_events(admitted: DataFrame) -> DataFrame:
     from_user = kind == "conversation_started"
     actor_id = (F.when(kind == "unhandled", F.lit(None).cast("string"))
                 .when(from_user, _nonempty(F.col("user_object_id"))).otherwise(_nonempty(F.col("sender_id"))))
-    actor_name = (F.when(actor_id.isNull(), F.lit(None).cast("string"))
+    actor_name = (F.when(kind == "unhandled", F.lit(None).cast("string"))
                   .when(from_user, _nonempty(F.col("user_name"))).otherwise(_nonempty(F.col("sender_name"))))
     return admitted.where("admitted").select("seq", "received_at", kind.alias("kind"), actor_id.alias("actor_id"),
                                              actor_name.alias("actor_name"), "message_text", "message_token",

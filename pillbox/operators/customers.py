@@ -77,7 +77,7 @@ def _same_seqs(a: DataFrame, b: DataFrame) -> bool:
             and b.join(a, "seq", "left_anti").limit(1).count() == 0)
 
 
-def update_customers(requests: DataFrame, customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def update_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Patch customers by id in request order; a chat id held by another customer is refused.
 
     Whether a chat-id change is accepted depends on earlier accepted changes of
@@ -101,14 +101,12 @@ def update_customers(requests: DataFrame, customers: DataFrame, max_rounds: int
     cands = cands.checkpoint()
     accepted = cands
     refused = None
-    for _ in range(max_rounds):
+    while True:
         now = _chat_id_conflicts(cands, customers, accepted).checkpoint()
         if refused is not None and _same_seqs(now, refused):
             break
         refused = now
         accepted = cands.join(refused, "seq", "left_anti").checkpoint()
-    else:
-        raise RuntimeError("chat id decisions did not settle")
     r = r.join(refused.withColumn("taken", F.lit(True)), "seq", "left")
     error = F.coalesce(F.col("pre_error"), F.when(F.col("taken"), F.lit("viber_id_taken")))
     r = r.withColumn("error", error).withColumn("accepted", F.col("error").isNull())

@@ -83,10 +83,12 @@ def assign_order_numbers(orders: DataFrame) -> DataFrame:
 def _line_incomplete(it: Column) -> Column:
     def missing(v: Column) -> Column:
         return v.isNull() | (v == "")
-    qty = number(it["quantity"]).cast("bigint")
-    price = number(it["price"])
-    return (missing(it["product_id"]) | missing(it["name"]) | missing(it["quantity"]) | (qty == 0)
-            | missing(it["price"]) | (price == 0))
+
+    def zero(v: Column) -> Column:
+        return F.coalesce(v == 0, F.lit(False))
+    return (missing(it["product_id"]) | zero(number(it["product_id"])) | missing(it["name"]) | zero(number(it["name"]))
+            | missing(it["quantity"]) | zero(number(it["quantity"]).try_cast("bigint"))
+            | missing(it["price"]) | zero(number(it["price"])))
 
 
 def create_orders(requests: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def created_order_rows(created: DataFrame) -> DataFrame:
     """New order rows (snapshot layout) for accepted creation requests."""
     item = F.transform("lines", lambda it: F.struct(
         it["product_id"].alias("product_id"), it["name"].alias("name"),
-        number(it["quantity"]).cast("bigint").cast("int").alias("quantity"),
+        number(it["quantity"]).try_cast("bigint").try_cast("int").alias("quantity"),
         number(it["price"]).try_cast("decimal(10,2)").alias("price")))
     return created.where("accepted").select(
         F.col("order_id").alias("id"), "order_number", "customer_id", item.alias("items"),
@@ -181,7 +183,7 @@ def update_order_status(requests: DataFrame, orders: DataFrame, customers: DataF
             .select("seq", "order_id", "accepted", "error", "previous_status",
                     F.col("new_status"), F.col("notes_after").alias("notes"),
                     F.when(acc, F.col("notify") & reachable).alias("notification_sent"),
-                    "received_at", "order_customer_id", "customer_viber_id", "customer_name",
+                    "sets_notes", "received_at", "order_customer_id", "customer_viber_id", "customer_name",
                     "customer_language"))
 
 
@@ -214,13 +216,13 @@ def append_order_items(requests: DataFrame, orders: DataFrame) -> DataFrame:
     error = (F.when(F.col("malformed"), F.lit("malformed_body"))
              .when(new.isNull() | (F.size(new) == 0), F.lit("items_required"))
              .when(F.col("found").isNull(), F.lit("not_found")))
-    line_bad = F.exists(new, lambda it: number(it["price"]).isNull() | number(it["quantity"]).isNull())
+    line_bad = F.exists(new, lambda it: number(it["price"]).isNull() | number(it["quantity"]).try_cast("bigint").isNull())
     line_sum = F.aggregate(new, F.lit(0).cast("decimal(38,10)"),
-                           lambda acc, it: (acc + number(it["price"]) * number(it["quantity"]).cast("bigint"))
-                           .cast("decimal(38,10)"))
+                           lambda acc, it: F.try_add(acc, F.try_multiply(
+                               number(it["price"]), number(it["quantity"]).try_cast("bigint"))).try_cast("decimal(38,10)"))
     r = r.select("seq", "received_at", F.col("target_id").alias("order_id"), error.alias("pre_error"),
                  flag(field("recalculate_total"), True).alias("recalc"),
-                 F.coalesce(line_bad, F.lit(False)).alias("own_bad"), line_sum.alias("own_sum"),
+                 (F.coalesce(line_bad, F.lit(False)) | line_sum.isNull()).alias("own_bad"), line_sum.alias("own_sum"),
                  F.size(new).alias("own_lines"), new.alias("new_lines"),
                  "stored_lines", "stored_bad", "stored_sum", "stored_total", "stored_final",
                  "discount_amount", "delivery_fee")

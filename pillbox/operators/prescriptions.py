@@ -47,7 +47,7 @@ def store_images(spark, admitted: DataFrame, files_glob: str, out_dir: str) -> D
     stored = (admitted.where("admitted")
               .join(files, files["path"].endswith(admitted["path"]), "inner")
               .select(F.regexp_replace("image_url", "^/uploads/", "").alias("name"), "content", "length"))
-    stored.write.mode("overwrite").parquet(out_dir)
+    stored.write.parquet(out_dir)
     return stored
 
 

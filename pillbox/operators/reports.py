@@ -122,7 +122,7 @@ FROM o LEFT JOIN c ON c.id = o.customer_id
 
 
 def recent_customer_activity(customers: DataFrame, messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer: last activity, latest message from any sender and latest order."""
+    """Per customer: last activity, latest message from any sender and latest order; most recently active first."""
     m = (messages.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
          .agg(latest(F.struct(F.col("message_text").alias("last_message"),
                               F.col("created_at").alias("last_message_time"),
@@ -137,7 +137,8 @@ def recent_customer_activity(customers: DataFrame, messages: DataFrame, orders:
             .join(o.withColumnRenamed("customer_id", "id"), "id", "left")
             .select("id", "name", "viber_id", "last_active", "lm.last_message",
                     "lm.last_message_time", "lm.last_sender", "lo.last_order_status",
-                    "lo.last_order_date"))
+                    "lo.last_order_date")
+            .orderBy(F.desc_nulls_first("last_active"), "id"))
 
 
 RECENT_CUSTOMER_ACTIVITY_SQL = """

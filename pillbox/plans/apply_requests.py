@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import catalog, customers, derived, messages, orders, prescriptions
 from pillbox.operators.common import union_all
-from pillbox.sources.requests import has, with_route
+from pillbox.sources.requests import field, has, nonempty, with_route
 from pillbox.sources.tables import Tables, with_defaults
 
 CHANGE_TABLES = ["shop_customers", "shop_orders", "chat_messages", "prescriptions"]
@@ -32,7 +32,7 @@ def new_orders_snapshot(stored: DataFrame, created: DataFrame, status: DataFrame
                                                            "received_at")))
     last_status = moves.groupBy("order_id").agg(F.max_by("st", "seq").alias("n_status"),
                                                 F.max("received_at").alias("n_updated"))
-    notes = (status.where("accepted").select("order_id", "seq", F.col("notes").alias("nt"))
+    notes = (status.where("accepted AND sets_notes").select("order_id", "seq", F.col("notes").alias("nt"))
              .unionByName(cancels.where("accepted").select("order_id", "seq", F.col("notes").alias("nt"))))
     last_notes = _latest(notes, "order_id", F.col("nt"), "n_notes")
     typed = F.transform("new_lines", lambda it: F.struct(
@@ -71,12 +71,13 @@ def new_orders_snapshot(stored: DataFrame, created: DataFrame, status: DataFrame
 
 
 def new_products_snapshot(stored: DataFrame, created: DataFrame, updated: DataFrame,
-                          deactivated: DataFrame, requests: DataFrame) -> DataFrame:
+                          deactivated: DataFrame, requests: DataFrame, rejects: DataFrame) -> DataFrame:
     """Products after creation, field patches and soft deletes (status: the last request setting it wins)."""
     routed = with_route(requests)
     sets_status = (routed.where((F.col("route") == "products.update") & has("status"))
                    .select(F.col("target_id").alias("id"), "seq", F.col("b")["status"].alias("st"))
-                   .join(updated.select("id"), "id", "left_semi"))
+                   .join(updated.select("id"), "id", "left_semi").join(rejects.select("seq"), "seq", "left_anti")
+                   .select("id", "seq", "st"))
     offs = deactivated.where("accepted").select(F.col("product_id").alias("id"), "seq", F.lit("inactive").alias("st"))
     status = sets_status.unionByName(offs).groupBy("id").agg(F.max_by("st", "seq").alias("n_status"))
     touched = (updated.select("id", "updated_at")
@@ -111,23 +112,31 @@ def _route_outcomes(requests: DataFrame, route: str, rejects: DataFrame) -> Data
             .select("seq", F.lit(route).alias("route"), F.col("error").isNull().alias("accepted"), "error"))
 
 
-def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Customers after chat-id upserts (new rows, refreshed rows) and id patches; deleted ones stay out."""
-    from pillbox.operators.customers import new_customer_id
-    by_vid = upserts.where(~F.col("is_new")).select(
-        "viber_id", F.struct("name", "phone", "address", "last_active").alias("u"))
-    last_patch = (patches.where("accepted").groupBy(F.col("customer_id").alias("id"))
-                  .agg(F.max_by(F.struct("name", "phone", "address", "viber_id", "last_active"), "seq").alias("p")))
-    j = stored.join(by_vid, "viber_id", "left").join(last_patch, "id", "left")
+def _last_sets(requests: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Per ``key``: the last value that a request gave each field, with its ``seq``, and the last request's time."""
+    return requests.groupBy(key).agg(
+        *[F.max(F.when(has(f), F.struct("seq", field(f).alias("v")))).alias(f"set_{f}") for f in fields],
+        F.max(F.struct("seq", F.col("received_at").alias("v"))).alias("set_last_active"))
+
+
+def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Customers after chat-id upserts and id patches: for every field the last request that set it wins."""
+    from pillbox.operators.customers import CUSTOMER_FIELDS, new_customer_id
+    fields, r = [*CUSTOMER_FIELDS, "viber_id"], with_route(requests)
+    by_chat_id = r.where((F.col("route") == "customers.create") & ~F.col("malformed") & nonempty(field("viber_id")))
+    by_chat_id = _last_sets(by_chat_id.withColumn("chat_id", field("viber_id")), "chat_id", CUSTOMER_FIELDS)
+    holders = stored.select("id", F.col("viber_id").alias("chat_id"))
+    by_id = r.join(patches.where("accepted").select("seq", F.col("customer_id").alias("id")), "seq")
+    sets = (by_chat_id.join(holders, "chat_id").drop("chat_id")
+            .unionByName(_last_sets(by_id, "id", fields), allowMissingColumns=True)
+            .groupBy("id").agg(*[F.max(f"set_{f}").alias(f"set_{f}") for f in [*fields, "last_active"]]))
+    j = stored.join(sets, "id", "left")
     cols = []
     for c in stored.columns:
-        if c in ("name", "phone", "address", "last_active"):
-            v = F.when(F.col("u").isNull(), F.col(c)).otherwise(F.col(f"u.{c}"))
-            cols.append(F.when(F.col("p").isNull(), v).otherwise(F.col(f"p.{c}")).alias(c))
-        elif c == "viber_id":
-            cols.append(F.when(F.col("p").isNull(), F.col(c)).otherwise(F.col("p.viber_id")).alias(c))
+        if c in fields or c == "last_active":
+            cols.append(F.when(F.col(f"set_{c}").isNull(), F.col(c)).otherwise(F.col(f"set_{c}.v")).alias(c))
         elif c == "updated_at":
-            cols.append(F.greatest(F.col(c), F.col("u.last_active"), F.col("p.last_active")).alias(c))
+            cols.append(F.greatest(F.col(c), F.col("set_last_active.v")).alias(c))
         else:
             cols.append(F.col(c))
     kept = j.select(*cols)
@@ -142,7 +151,6 @@ def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataF
 
 def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
     """Decide every logged request and build the new snapshots and side outputs."""
-    # Each route's decisions feed several outputs; they are computed once and checkpointed.
     reqs = t.api_requests
     created = orders.create_orders(reqs, t.shop_customers, t.shop_orders)
     status = orders.update_order_status(reqs, t.shop_orders, t.shop_customers)
@@ -177,7 +185,8 @@ def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
         _route_outcomes(reqs, "customers.delete", deletes["rejected"].select("seq", F.lit("rejected").alias("error"))),
     ])
     new_orders = new_orders_snapshot(deletes["shop_orders"], created, status, items, cancels, deletes["deleted"])
-    new_products = new_products_snapshot(t.products, p_created, p_updated, p_off, reqs)
+    new_products = new_products_snapshot(t.products, p_created, p_updated, p_off, reqs,
+                                         catalog.product_update_rejects(reqs, t.products))
     rx_moves = rx_status.where("accepted").groupBy(F.col("prescription_id").alias("id")).agg(
         F.max_by(F.struct(F.col("stored_status").alias("s"), F.col("notes").alias("n"),
                           F.col("received_at").alias("u")), "seq").alias("m"))
@@ -188,7 +197,7 @@ def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
                          F.coalesce(F.col("m.u"), F.col(c)).alias(c) if c == "updated_at" else F.col(c)
                          for c in t.prescriptions.columns])
     new_messages = deletes["chat_messages"].unionByName(messages.appended_message_rows(posted))
-    new_customers = new_customers_snapshot(deletes["shop_customers"], c_upserts, c_patches, deletes["deleted"])
+    new_customers = new_customers_snapshot(deletes["shop_customers"], c_upserts, c_patches, reqs)
     snapshots = {"shop_orders": new_orders, "products": new_products, "prescriptions": new_rx,
                  "chat_messages": new_messages, "shop_customers": new_customers}
     old = {"shop_orders": t.shop_orders, "shop_customers": t.shop_customers, "chat_messages": t.chat_messages,

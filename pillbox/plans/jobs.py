@@ -8,6 +8,8 @@ before de-duplication so Parquet can skip row groups and less data is shuffled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pillbox.operators import (catalog, chat, customers, derived, limiter, messa
                               presentation, quality, telemetry,
                               reports, search)
 from pillbox.plans import apply_requests, sql_views
-from pillbox.session import ensure_utc, materialize
+from pillbox.session import checkpoint_dir, ensure_utc, materialize
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
 
@@ -75,7 +77,7 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return T.load_snapshots(spark, base_dir)
+    return T.load_snapshots(spark, base_dir, f"{checkpoint_dir(spark)}/snapshots-{uuid.uuid4().hex}")
 
 
 def _recent_orders(t: T.Tables, days: int = 30) -> DataFrame:

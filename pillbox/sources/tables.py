@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ITEM_TYPE = "struct<product_id:string,name:string,quantity:int,price:decimal(10,2)>"
 
@@ -176,32 +177,29 @@ class Tables:
         return self._cache[name]
 
 
-def load_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read every snapshot table as declared, drop exact repeats, optionally publish copies.
+def check_schema(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Fail if a declared column of a stored table is missing or has another type."""
+    found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(table_path(base_dir, name)).schema}
+    wrong = [f"{f.name}: {f.dataType.simpleString()} declared, {found.get(f.name, 'nothing')} found"
+             for f in StructType.fromDDL(SCHEMAS[name]) if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"table {name} cannot be read as declared ({'; '.join(wrong)})")
 
-    Returns one row per table with ``rows_read``, ``rows_written`` and ``repeats``.
-    When ``out_dir`` is given each de-duplicated table is written there as Parquet,
-    sorted within files by its key so later key lookups can skip row groups.
+
+def load_snapshots(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Publish every snapshot table as declared, without exact repeats, below the new folder ``out_dir``.
+
+    Returns one row per table with ``rows_read``, ``rows_written`` and ``repeats``. Copies are
+    sorted within files by their key so later key lookups can skip row groups.
     """
     rows = []
     for name in SNAPSHOT_TABLES:
+        check_schema(spark, base_dir, name)
         raw = read_table(spark, base_dir, name)
-        key = REPEAT_KEYS.get(name)
-        if out_dir is not None:
-            clean = dedupe(raw, name)
-            clean.sortWithinPartitions(key or "id").write.mode("overwrite").parquet(
-                table_path(out_dir, name))
-        if key is None:
-            counts = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn(
-                "rows_written", F.col("rows_read"))
-        else:
-            # One grouped pass: copies per key give both the rows read and the rows kept.
-            counts = (raw.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
-                      .agg(F.sum("copies").alias("rows_read"),
-                           F.count(F.lit(1)).alias("rows_written")))
-        rows.append(counts.select(F.lit(name).alias("table_name"),
-                                  F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-                                  F.col("rows_written").cast("bigint").alias("rows_written")))
+        dedupe(raw, name).sortWithinPartitions(REPEAT_KEYS.get(name) or "id").write.parquet(table_path(out_dir, name))
+        written = read_table(spark, out_dir, name)
+        rows.append(raw.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_read"))
+                    .crossJoin(written.agg(F.count("*").alias("rows_written"))))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -84,8 +84,6 @@ def route(events, admitted):
             aid, name = e["user_object_id"] or None, e["user_name"] or None
         else:
             aid, name = e["sender_id"] or None, e["sender_name"] or None
-        if aid is None:
-            name = None
         out[seq] = {**e, "kind": kind, "actor_id": aid, "actor_name": name}
     return out
 
