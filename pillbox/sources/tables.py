@@ -197,12 +197,13 @@ def load_snapshots(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
         check_schema(spark, base_dir, name)
         raw = read_table(spark, base_dir, name)
         dedupe(raw, name).sortWithinPartitions(REPEAT_KEYS.get(name) or "id").write.parquet(table_path(out_dir, name))
-        written = read_table(spark, out_dir, name)
-        rows.append(raw.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_read"))
-                    .crossJoin(written.agg(F.count("*").alias("rows_written"))))
+        named, none = F.lit(name).alias("table_name"), F.lit(0).cast("bigint")
+        rows.append(raw.agg(named, F.count("*").alias("rows_read"), none.alias("rows_written")))
+        rows.append(read_table(spark, out_dir, name).agg(named, none.alias("rows_read"), F.count("*").alias("rows_written")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
+    out = out.groupBy("table_name").agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_written").alias("rows_written"))
     return out.withColumn("repeats", F.col("rows_read") - F.col("rows_written"))
 
 
