@@ -3,9 +3,9 @@
 Each micro-batch reduces its orders to the combinable counter state (order count,
 spend sum, lowest spend prefix, last activity), folds that onto the state left by
 earlier batches for the customers it touches, and writes only those customers
-under ``batch=<id>``. Orders arrive in creation order, which is what lets a later
-batch fold onto an earlier state. Copies of an order (same id and creation time)
-are dropped across batches while they are inside the watermark.
+under ``batch=<id>``. Copies of an order are dropped whenever they arrive, for which the
+stream keeps the id of every order. A late order counts like any other; the spend floor is
+applied in the order of arrival.
 """
 
 from __future__ import annotations
@@ -33,13 +33,12 @@ def _state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 
 
 def start_order_counters(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         delay: str = "1 day"):
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(T.SCHEMAS["shop_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    orders = (reader.parquet(source_dir).withWatermark("created_at", delay)
-              .dropDuplicates(["id", "created_at"]))
+    # Repeats are told by id with no time limit, so an order counts once however late it arrives.
+    orders = reader.parquet(source_dir).dropDuplicates(["id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         no_updates = spark.createDataFrame([], NO_UPDATES)

@@ -116,3 +116,14 @@ def test_counter_stream_equals_full_recomputation(spark, small_dir):
     full = {r.customer_id: tuple(r[1:]) for r in
             derived.customer_order_stats(T.dedupe(orders, "shop_orders"), none).collect()}
     assert got == full
+
+
+def test_counter_stream_counts_late_orders_once(spark):
+    work = tempfile.mkdtemp(prefix="pillbox-late-")
+    for day, rows in (("2025-06-01", [("a", 5)]), ("2025-03-01", [("b", 7), ("a", 5)]), ("2025-07-01", [("c", 1), ("b", 7)])):
+        orders = spark.createDataFrame(rows, "id string, final_amount int").withColumn("customer_id", F.lit("x"))
+        orders = orders.withColumn("created_at", F.lit(day).cast("timestamp")).withColumn("total_amount", F.col("final_amount"))
+        T.with_defaults(orders, "shop_orders", F.col("created_at")).coalesce(1).write.mode("append").parquet(work + "/in")
+        start_order_counters(spark, work + "/in", work + "/out", work + "/ckpt").awaitTermination()
+    row = current_counters(spark, work + "/out").first()
+    assert row[1:3] == (3, 13)
