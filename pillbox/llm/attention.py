@@ -25,9 +25,13 @@ BATCH = 128
 #: Expected counts that the plain chances after an id weigh in each table.
 SMOOTH = 100
 
+#: Attention scores are held within this, so that their exponentials stay finite.
+MAX_SCORE = np.float32(60)
+
 _places, _before = np.arange(WINDOW - STEP, WINDOW)[:, None], np.arange(WINDOW)
 CAUSAL = _places >= _before
 DISTANCE = np.where(CAUSAL, _places - _before, 0)
+_IS_BEFORE = CAUSAL.astype(np.float32)
 
 
 class Model(NamedTuple):
@@ -41,42 +45,56 @@ class Model(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """Rows before each place of each window, which of them exist, and the place in ``ids`` that each scored place predicts."""
+    """Where windows over texts start, and where the text of each begins and ends, all as places in the joined ids."""
+
+    start: np.ndarray
+    begin: np.ndarray
+    stop: np.ndarray
+
+    def look(self, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the windows ``at``, and which of them exist; the others are given as place 0."""
+        place = self.start[at, None] + _before
+        exists = (place >= self.begin[at, None]) & (place < self.stop[at, None])
+        return np.where(exists, place, 0), exists
 
-    seen: np.ndarray
-    exists: np.ndarray
-    target: np.ndarray
-    scored: np.ndarray
 
+def cut_windows(lengths: np.ndarray) -> Windows:
+    """Windows over texts of these lengths that lie end to end."""
+    n, stop = -(-lengths // STEP), np.cumsum(lengths)
+    begin = np.repeat(stop - lengths, n)
+    turn = np.arange(len(begin)) - np.repeat(np.cumsum(n) - n, n)
+    return Windows(begin + STEP * turn - (WINDOW - STEP), begin, np.repeat(stop, n))
 
-def cut_windows(row: np.ndarray, ids: np.ndarray, lengths: np.ndarray, end: int) -> Windows:
-    """Windows over texts given as ids end to end; every text starts as if after ``end``."""
-    n = -(-lengths // STEP)
-    text = np.repeat(np.arange(len(lengths)), n)
-    start = STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)) - (WINDOW - STEP)
-    place = start[:, None] + _before
-    exists = (place >= 0) & (place < lengths[text][:, None])
-    at = np.where(exists, place + (np.cumsum(lengths) - lengths)[text][:, None], 0)
-    seen = np.where(place > 0, row[ids[np.maximum(at - 1, 0)]], row[end])
-    return Windows(seen, exists, at[:, -STEP:], exists[:, -STEP:])
+
+def rows_before(following: np.ndarray, lengths: np.ndarray, end_row: int) -> np.ndarray:
+    """The row before each place; every text starts as if after an end."""
+    before = np.roll(following, 1)
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = end_row
+    return before
 
 
 def _forward(weights: dict[str, np.ndarray], seen: np.ndarray, exists: np.ndarray) -> tuple[np.ndarray, ...]:
-    vectors = weights["embed"][seen]
+    vectors = np.take(weights["embed"], seen, axis=0)
     last = vectors[:, -STEP:]
     attention = (last @ weights["ask"]) @ vectors.transpose(0, 2, 1)
-    attention += np.where(CAUSAL, weights["near"][DISTANCE], np.float32(-1e9))
-    attention += np.where(exists, np.float32(0), np.float32(-1e9))[:, None]
-    attention -= attention.max(2, keepdims=True)
+    attention += weights["near"][DISTANCE]
+    np.clip(attention, -MAX_SCORE, MAX_SCORE, out=attention)
     np.exp(attention, out=attention)
-    attention /= attention.sum(2, keepdims=True)
+    attention *= _IS_BEFORE
+    attention *= exists[:, None].astype(np.float32)
+    attention /= _sums(attention)
     inputs = np.concatenate([last, vectors[:, -STEP - 1:-1], attention @ vectors], axis=2)
     hidden = np.maximum(inputs @ weights["mix"] + weights["bias"], 0)
     gate = np.exp(np.clip(hidden @ weights["choose"], -30, 30))
-    gate /= gate.sum(2, keepdims=True)
+    gate /= _sums(gate)
     return vectors, attention, inputs, hidden, gate
 
 
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, kept as an axis; a matrix product is the fastest way for short ones."""
+    return x @ np.ones((x.shape[-1], 1), x.dtype)
+
+
 def _flat(x: np.ndarray) -> np.ndarray:
     return x.reshape(-1, x.shape[-1])
 
@@ -110,9 +128,10 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
     row[frequent], others[frequent] = np.arange(len(frequent)), False
     within = np.where(others, np.log((counts + 0.05) / max((counts[others] + 0.05).sum(), 0.05)), 0.0)
 
-    cut, n_rows, pick = cut_windows(row, ids, lengths, end), OWN_ROWS + 1, np.random.default_rng(seed)
-    following = row[ids[cut.target]] if len(ids) else cut.target
-    pairs = np.bincount((cut.seen[:, -STEP:] * n_rows + following)[cut.scored], minlength=n_rows**2).reshape(n_rows, n_rows)
+    cut, n_rows, pick = cut_windows(lengths), OWN_ROWS + 1, np.random.default_rng(seed)
+    following = row[ids].astype(np.int32)
+    before = rows_before(following, lengths, row[end])
+    pairs = np.bincount(before * n_rows + following, minlength=n_rows**2).reshape(n_rows, n_rows)
     alone = (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * n_rows)
     usual = ((pairs + 3 * alone) / (pairs.sum(1, keepdims=True) + 3))[:, :, None]
     tables = usual * np.exp(pick.normal(0, 0.7, (n_rows, n_rows, TABLES)))
@@ -122,17 +141,18 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
     weights = {k: pick.normal(0, 0.5 / np.sqrt(shape[0]) if k != "embed" else 0.5, shape) for k, shape in shapes.items()}
     weights = {k: v.astype(np.float32) for k, v in (weights | {"near": np.zeros(WINDOW), "bias": np.zeros(WIDTH)}).items()}
     mean, spread = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    step, steps = 0, epochs * -(-len(cut.seen) // BATCH)
+    step, steps = 0, epochs * -(-len(cut.start) // BATCH)
     for _ in range(epochs):
         expected = np.zeros((n_rows**2, TABLES), np.float32)
-        order = pick.permutation(len(cut.seen))
+        order = pick.permutation(len(cut.start))
         for first in range(0, len(order), BATCH):
-            at = order[first:first + BATCH]
-            seen, scored, step = cut.seen[at], cut.scored[at], step + 1
-            passed = _forward(weights, seen, cut.exists[at])
-            share = passed[-1] * tables[seen[:, -STEP:], following[at]]
-            share /= share.sum(2, keepdims=True)
-            np.add.at(expected, (seen[:, -STEP:] * n_rows + following[at])[scored], share[scored])
+            place, exists = cut.look(order[first:first + BATCH])
+            seen, scored, step = before[place], exists[:, -STEP:], step + 1
+            passed = _forward(weights, seen, exists)
+            pair = seen[:, -STEP:] * n_rows + following[place[:, -STEP:]]
+            share = passed[-1] * np.take(tables.reshape(-1, TABLES), pair, axis=0)
+            share /= _sums(share)
+            np.add.at(expected, pair[scored], share[scored])
             slope = (passed[-1] - share) * (scored / scored.sum())[:, :, None].astype(np.float32)
             for k, found in _gradients(weights, seen, passed, slope).items():  # Adam
                 mean[k] += 0.1 * (found - mean[k])
@@ -146,11 +166,12 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
 
 def log_chances(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Natural log of the chance of every id after those before it in its text."""
-    cut, found = cut_windows(model.row, ids, lengths, model.end), np.empty(len(ids))
-    for first in range(0, len(cut.seen), BATCH):
-        seen, exists, target, scored = (x[first:first + BATCH] for x in cut)
+    cut, found, following = cut_windows(lengths), np.empty(len(ids)), model.row[ids]
+    before, tables = rows_before(following, lengths, model.row[model.end]), model.tables.reshape(-1, TABLES)
+    for first in range(0, len(cut.start), BATCH):
+        place, exists = cut.look(slice(first, first + BATCH))
+        seen, place, scored = before[place], place[:, -STEP:], exists[:, -STEP:]
         gate = _forward(model.weights, seen, exists)[-1]
-        following = model.row[ids[target]]
-        chance = (gate * model.tables[seen[:, -STEP:], following]).sum(2)
-        found[target[scored]] = np.log(chance[scored])
+        chance = _sums(gate * np.take(tables, seen[:, -STEP:] * len(model.tables) + following[place], axis=0))
+        found[place[scored]] = np.log(chance[scored, 0])
     return found + model.within[ids]
