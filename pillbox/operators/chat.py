@@ -14,6 +14,7 @@ from pillbox.functions.templates import (BILINGUAL_SEPARATOR, TEMPLATES, languag
 from pillbox.functions.text import preview_text
 from pillbox.operators.common import stable_id
 from pillbox.operators.customers import new_customer_id
+from pillbox.sources.tables import with_defaults
 
 HANDLED = ["conversation_started", "message", "subscribed", "unsubscribed"]
 UPSERT_KINDS = ["conversation_started", "message", "subscribed"]
@@ -159,18 +160,27 @@ def conversation_welcomes(routed: DataFrame, upserts: DataFrame) -> DataFrame:
 WELCOME_COLUMNS = ["source_seq", "kind", "receiver", "customer_id", "text", "keyboard"]
 
 
-def system_messages(replies: DataFrame, welcomes: DataFrame, sent: DataFrame | None = None) -> DataFrame:
-    """Chat rows logged for outgoing bot messages; without send results every queued message counts as sent."""
-    r = replies.select(F.lit("auto_reply_outbox").alias("source"), "source_seq", "customer_id",
-                       F.col("reply_text").alias("message_text"), "created_at")
-    w = welcomes.select(F.lit("conversation_welcomes").alias("source"), "source_seq", "customer_id",
-                        F.col("text").alias("message_text"), F.col("received_at").alias("created_at"))
-    rows = r.unionByName(w)
-    if sent is not None:
-        rows = rows.join(sent.where("success").select("source", "source_seq"), ["source", "source_seq"], "left_semi")
-    return rows.select(stable_id("message", F.col("source"), F.col("source_seq")).alias("id"), "customer_id",
-                       F.lit("system").alias("sender_type"), F.lit("text").alias("message_type"), "message_text",
-                       "created_at", "source", "source_seq")
+def log_sent_messages(replies: DataFrame, welcomes: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """System messages for the queued replies and welcomes that the platform accepted, and the rest with its error.
+
+    ``results`` has ``source_seq, sent_at, success, error``. A queued message without a result counts as not sent.
+    """
+    queued = (replies.select("source_seq", F.lit("auto_reply_outbox").alias("source"), "receiver", "customer_id",
+                             F.col("reply_text").alias("message_text"))
+              .unionByName(welcomes.select("source_seq", F.lit("conversation_welcomes").alias("source"), "receiver",
+                                           "customer_id", F.col("text").alias("message_text"))))
+    answered = queued.join(results, "source_seq", "left").withColumn("success", F.coalesce("success", F.lit(False)))
+    logged = answered.where("success").select("source_seq", "source", "receiver", "customer_id",
+                                              F.lit("system").alias("sender_type"), "message_text",
+                                              F.col("sent_at").alias("created_at"))
+    return logged, answered.where("NOT success").select("source_seq", "source", "receiver", "sent_at", "error")
+
+
+def logged_message_rows(logged: DataFrame) -> DataFrame:
+    """New rows of the messages table for logged system messages."""
+    rows = logged.select(stable_id("message", F.col("source"), F.col("source_seq")).alias("id"), "customer_id", "sender_type",
+                         "message_text", "created_at")
+    return with_defaults(rows, "chat_messages", F.col("created_at"))
 
 
 def chat_activity_feed(routed: DataFrame, stored: DataFrame, upserts: DataFrame) -> DataFrame:

@@ -82,8 +82,7 @@ def combine_order_stats(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def order_stats_result(state: DataFrame) -> DataFrame:
     """Counters from a saved state."""
     return state.select("customer_id", F.col("n").cast("int").alias("total_orders"),
-                        # The stored counter is decimal(10,2); a spend beyond it cannot be stored and is null.
-                        (F.col("s") - F.col("low")).try_cast("decimal(10,2)").alias("total_spent"),
+                        (F.col("s") - F.col("low")).cast("decimal(20,2)").alias("total_spent"),
                         "last_active")
 
 
@@ -92,6 +91,19 @@ def customer_order_stats(orders: DataFrame, status_updates: DataFrame) -> DataFr
     return order_stats_result(order_stats_state(orders, status_updates))
 
 
+def update_order_stats(stored: DataFrame, later: DataFrame) -> DataFrame:
+    """Stored counters (as ``order_stats_result`` gives them) after a later change log, given as its saved state.
+
+    ``first_orders`` and ``first_spent`` are the counters before it.
+    """
+    zero = F.lit(0).cast("decimal(20,2)")
+    j = (stored.withColumnsRenamed({"total_orders": "first_orders", "total_spent": "first_spent", "last_active": "first_active"})
+         .join(later, "customer_id", "full").fillna(0, ["first_orders", "first_spent", "n", "s", "low"]))
+    spent = F.col("first_spent") + F.col("s") - F.least(zero, F.col("first_spent") + F.col("low"))
+    return j.select("customer_id", "first_orders", "first_spent", (F.col("first_orders") + F.col("n")).cast("int").alias("total_orders"),
+                    spent.cast("decimal(20,2)").alias("total_spent"), F.greatest("first_active", "last_active").alias("last_active"))
+
+
 def write_order_stats(customers: DataFrame, stats: DataFrame) -> DataFrame:
     """The customer snapshot with recomputed counters (customers without events keep theirs)."""
     s = stats.select(F.col("customer_id").alias("id"), F.col("total_orders").alias("_n"),

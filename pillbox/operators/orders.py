@@ -319,29 +319,6 @@ def order_status_notices(status_updates: DataFrame) -> DataFrame:
                        F.col("customer_language").alias("language"), F.lit("text").alias("type"), text.alias("text"))
 
 
-def cancel_notices(cancels: DataFrame) -> DataFrame:
-    """The cancellation notice of every notified cancellation; a given reason ends the text."""
-    sent = cancels.where(F.col("notification_sent"))
-    lang = language_of(F.col("customer_language"))
-    text = fill(template_text("order_status", F.lit("cancelled"), lang), order_id=F.col("order_id"))
-    text = F.when(F.col("reason").isNotNull(), F.concat(text, F.lit(" "), F.col("reason"))).otherwise(text)
-    return sent.select("seq", F.col("customer_viber_id").alias("receiver"),
-                       F.lit("cancelled").alias("template_status"), lang.alias("language"),
-                       F.lit("text").alias("type"), text.alias("text"))
-
-
-def order_confirmations(created: DataFrame, customers: DataFrame) -> DataFrame:
-    """Confirmation messages for created orders whose customer has a chat id."""
-    cust = _chat_ids(customers).withColumnRenamed("order_customer_id", "customer_id")
-    rows = created.where("accepted").join(cust, "customer_id").where(nonempty(F.col("customer_viber_id")))
-    lang = language_of(F.col("customer_language"))
-    text = fill(template_text("order_status", order_notice_case(F.col("status")), lang),
-                order_id=F.col("order_number"))
-    return rows.select("seq", F.col("customer_viber_id").alias("receiver"),
-                       order_notice_case(F.col("status")).alias("template_status"), lang.alias("language"),
-                       F.lit("text").alias("type"), text.alias("text"))
-
-
 def order_activity_feed(created: DataFrame, status_updates: DataFrame, item_appends: DataFrame,
                         cancels: DataFrame, customers: DataFrame) -> DataFrame:
     """Feed events raised by accepted order requests (append-only)."""

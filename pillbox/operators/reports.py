@@ -380,3 +380,33 @@ SELECT COUNT(*) AS orders_today, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(
 FROM (SELECT DISTINCT * FROM shop_orders)
 WHERE created_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 24 HOUR
 """
+
+
+def monthly_product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue of every product per UTC month, over the lines of all orders.
+
+    An order's first line of a product is marked inside the row, so different orders are counted by a
+    plain sum and lines are combined before the shuffle.
+    """
+    def mark(line, place):
+        again = F.exists(F.slice("items", 1, place), lambda x: x.isNotNull() & x["product_id"].eqNullSafe(line["product_id"]))
+        return F.when(line.isNotNull(), F.struct(line["product_id"].alias("product_id"), (~again).cast("int").alias("first"),
+                                                 line["quantity"].alias("quantity"), line["price"].alias("price")))
+
+    lines = (orders.select(F.trunc("created_at", "month").alias("month"), F.explode(F.transform("items", mark)).alias("line"))
+             .where("line IS NOT NULL").select("month", "line.*"))
+    sales = lines.groupBy("product_id", "month").agg(
+        F.sum("first").alias("orders"), F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("units"),
+        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0)).cast("decimal(30,2)").alias("revenue"))
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return sales.join(names, "product_id", "left").select("product_id", "month", "product_name", "orders", "units", "revenue")
+
+
+MONTHLY_PRODUCT_SALES_SQL = """
+WITH o AS (SELECT DISTINCT id, created_at, items FROM shop_orders),
+l AS (SELECT id, CAST(DATE_TRUNC('month', created_at) AS DATE) AS month, UNNEST(items) AS line FROM o)
+SELECT line.product_id AS product_id, month, ANY_VALUE(p.name) AS product_name, COUNT(DISTINCT l.id) AS orders,
+       CAST(SUM(COALESCE(line.quantity, 0)) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(line.price * line.quantity), 0) AS DECIMAL(30,2)) AS revenue
+FROM l LEFT JOIN products p ON p.id = line.product_id WHERE line IS NOT NULL GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pillbox.operators import catalog, customers, derived, messages, orders, prescriptions
+from pillbox.operators import catalog, customers, derived, messages, notices, orders, prescriptions
 from pillbox.operators.common import union_all
 from pillbox.sources.requests import field, has, nonempty, with_route
 from pillbox.sources.tables import Tables, with_defaults
@@ -203,10 +203,13 @@ def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
     old = {"shop_orders": t.shop_orders, "shop_customers": t.shop_customers, "chat_messages": t.chat_messages,
            "prescriptions": t.prescriptions}
     changes = union_all([derived.table_changes(old[n], snapshots[n], n) for n in CHANGE_TABLES])
-    notices = orders.order_status_notices(status).unionByName(orders.cancel_notices(cancels))
+    sent = ["seq", "receiver", "language", "type", "text"]
+    queued = union_all([x.select(*sent) for x in (
+        orders.order_status_notices(status), notices.cancel_notices(cancels, t.shop_customers),
+        notices.order_confirmations(created, t.shop_customers))])
     feed = orders.order_activity_feed(created, status, items, cancels, t.shop_customers)
     summary = (decisions.groupBy("route")
                .agg(F.count(F.lit(1)).alias("requests"), F.count_if("accepted").alias("accepted"))
                .withColumn("rejected", F.col("requests") - F.col("accepted")))
     return {"summary": summary, "decisions": decisions, "snapshots": snapshots, "changes": changes,
-            "notices": notices, "feed": feed}
+            "notices": queued, "feed": feed}

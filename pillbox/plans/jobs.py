@@ -13,11 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.operators import (catalog, chat, customers, derived, limiter, messages, orders, prescriptions,
-                              presentation, quality, telemetry,
-                              reports, search)
+from pillbox.operators import (catalog, chat, cleanup, customers, derived, limiter, messages, notices, orders,
+                              prescriptions, presentation, promotions, quality, reports, search, telemetry)
 from pillbox.plans import apply_requests, sql_views
-from pillbox.session import checkpoint_dir, ensure_utc, materialize
+from pillbox.session import checkpoint_dir, ensure_utc, materialize, stored
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
 
@@ -27,6 +26,21 @@ def _tables(spark: SparkSession, base_dir: str) -> T.Tables:
     return T.Tables(spark, base_dir)
 
 
+def _publish(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Write tables below a new folder of the shared checkpoint folder."""
+    folder = f"{checkpoint_dir(spark)}/published-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.parquet(T.table_path(folder, name))
+
+
+def _queue(spark: SparkSession, name: str, queued: DataFrame, key: str = "seq") -> DataFrame:
+    """Notices that are computed once, after their send payloads have been written."""
+    queued = stored(queued)
+    payloads = queued.select(F.col(key).alias("source_seq"), "receiver", F.col("text").alias("content"))
+    _publish(spark, {name: chat.build_outbox({name: payloads})["outbox"]})
+    return queued
+
+
 # ------------------------------------------------------------------ reports
 
 def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,6 +120,15 @@ def orders_last_24h(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.orders_last_24h(_recent_orders(_tables(spark, base_dir), days=1))
 
 
+def monthly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.monthly_product_sales(t.shop_orders, t.products)
+
+
+def chat_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return messages.chat_response_times(_tables(spark, base_dir).chat_messages)
+
+
 # ------------------------------------------------------------------ quality and presentation
 
 def _snapshots(t: T.Tables) -> dict[str, DataFrame]:
@@ -132,6 +155,11 @@ def check_write_policy(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_write_policy(_tables(spark, base_dir).api_requests)
 
 
+def audit_promotion_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return promotions.audit_promotion_usage(t.promotion_usage, t.promotions, t.shop_orders)
+
+
 def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.validate_orders(_tables(spark, base_dir).shop_orders)
 
@@ -291,6 +319,26 @@ def render_order_confirmations(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.render_order_confirmations(t.shop_orders, t.shop_customers)
 
 
+def order_confirmations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    created = orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders)
+    return _queue(spark, "order_confirmations", notices.order_confirmations(created, t.shop_customers))
+
+
+def cancel_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    cancels = orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers)
+    return _queue(spark, "cancel_notices", notices.cancel_notices(cancels, t.shop_customers))
+
+
+def prescription_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    created = prescriptions.create_prescriptions(
+        prescriptions.ingest_prescription_uploads(t.prescription_uploads), t.shop_customers)
+    changed = prescriptions.update_prescription_status(t.api_requests, t.prescriptions)
+    return _queue(spark, "prescription_notices", notices.prescription_notices(created, changed, t.shop_customers), "source_key")
+
+
 # ------------------------------------------------------------------ products, customers, prescriptions, messages
 
 def create_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,6 +411,17 @@ def customer_order_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return derived.customer_order_stats(t.shop_orders, status)
 
 
+def customer_order_stats_incremental(spark: SparkSession, base_dir: str, split: str = "2026-01-01") -> DataFrame:
+    """Counters stored after the changes before ``split`` and brought up to date from the later ones alone."""
+    t = _tables(spark, base_dir)
+    status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
+    at = F.lit(split).cast("timestamp")
+    first = stored(derived.customer_order_stats(t.shop_orders.where(F.col("created_at") < at), status.where(F.col("received_at") < at)))
+    later = derived.order_stats_state(t.shop_orders.where(F.col("created_at").isNull() | (F.col("created_at") >= at)),
+                                      status.where(F.col("received_at") >= at))
+    return derived.update_order_stats(first, later)
+
+
 def product_stock_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return derived.product_stock_from_ledger(t.products, t.inventory_logs)
@@ -441,6 +500,18 @@ def chat_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return chat.chat_activity_feed(routed, stored, chat.chat_customer_upserts(routed, t.shop_customers))
 
 
+def log_sent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log accepted bot messages; their new message rows and the failed sends are published."""
+    t = _tables(spark, base_dir)
+    routed = _routed(t)
+    replies = chat.auto_reply_outbox(chat.store_incoming_messages(routed, t.shop_customers))
+    welcomes = chat.conversation_welcomes(routed, chat.chat_customer_upserts(routed, t.shop_customers))
+    logged, failed = chat.log_sent_messages(replies, welcomes, t.send_results)
+    logged = stored(logged)
+    _publish(spark, {"chat_messages": chat.logged_message_rows(logged), "failed_sends": failed})
+    return logged
+
+
 def webhook_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return chat.webhook_event_log(_parsed_events(_tables(spark, base_dir)))
 
@@ -480,6 +551,27 @@ def build_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     return built["outbox"]
 
 
+# ------------------------------------------------------------------ clean-up
+
+def _clean_up(spark: SparkSession, base_dir: str, operator, names: list[str]) -> DataFrame:
+    """Run a clean-up operator over tables without repeated rows, publish the new tables and return its report."""
+    t = _tables(spark, base_dir)
+    report, after = operator({name: T.dedupe(t.raw(name), name) if name in T.REPEAT_KEYS else t.raw(name).distinct()
+                              for name in names})
+    _publish(spark, after)
+    return report
+
+
+def merge_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _clean_up(spark, base_dir, cleanup.merge_duplicate_customers, [
+        "shop_customers", "shop_orders", "prescriptions", "chat_messages", "customer_addresses", "promotion_usage"])
+
+
+def purge_cancelled_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _clean_up(spark, base_dir, cleanup.purge_cancelled_orders, [
+        "shop_orders", "shop_customers", "deliveries", "promotion_usage", "prescriptions", "chat_messages", "inventory_logs"])
+
+
 # ------------------------------------------------------------------ whole-log application and SQL access
 
 def apply_api_requests(spark: SparkSession, base_dir: str) -> DataFrame:

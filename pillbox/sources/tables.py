@@ -70,6 +70,19 @@ SCHEMAS: dict[str, str] = {
         "upload_id string, path string, original_name string, mimetype string, "
         "size_bytes bigint, customer_id string, notes string, uploaded_at timestamp, "
         "head_bytes binary"),
+    "customer_addresses": (
+        "id string, customer_id string, label string, address_line_1 string, address_line_2 string, township string, "
+        "city string, postal_code string, landmark string, phone string, is_default boolean, "
+        "delivery_instructions string, coordinates struct<x:double,y:double>, created_at timestamp, updated_at timestamp"),
+    "promotions": (
+        "id string, code string, name string, description string, type string, value decimal(10,2), "
+        "minimum_order_amount decimal(10,2), maximum_discount_amount decimal(10,2), applicable_products array<string>, "
+        "applicable_categories array<string>, start_date timestamp, end_date timestamp, usage_limit int, usage_count int, "
+        "per_customer_limit int, status string, created_at timestamp, updated_at timestamp"),
+    "promotion_usage": (
+        "id string, customer_id string, promotion_id string, order_id string, discount_amount decimal(10,2), "
+        "used_at timestamp"),
+    "send_results": "source_seq bigint, sent_at timestamp, success boolean, error string",
 }
 
 # Tables whose repeated rows are exact copies sharing one key value: de-duplicating
