@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillbox.functions.text import is_blank, phone_is_valid
+from pillbox.sources.requests import BODY
 
 # Required (NOT NULL) columns per stored table.
 REQUIRED: dict[str, list[str]] = {
@@ -217,8 +218,10 @@ def request_target(path: Column) -> Column:
     return F.when(seg.isin("customers", "products", "orders", "prescriptions", "messages"), seg)
 
 
-def request_op(method: Column) -> Column:
-    return (F.when(method == "POST", "insert").when(method.isin("PUT", "PATCH"), "update")
+def request_op(method: Column, table: Column) -> Column:
+    """What a request does to its table; orders and products are cancelled or deactivated, never removed."""
+    return (F.when(method == "POST", "insert")
+            .when(method.isin("PUT", "PATCH") | table.isin("orders", "products"), "update")
             .when(method == "DELETE", "delete"))
 
 
@@ -227,19 +230,21 @@ def check_write_policy(requests: DataFrame) -> DataFrame:
     role = F.col("principal.role")
     user_role = F.col("principal.user_role")
     uid = F.col("principal.uid")
-    body_customer = F.get_json_object(F.col("body"), "$.customer_id")
-    admin = (role == "authenticated") & (user_role == "admin")
-    owner = (role == "authenticated") & uid.isNotNull() & (uid == body_customer)
+    body_customer = F.from_json("body", BODY)["customer_id"]
+    path_id = F.regexp_extract("path", "^/api/[a-z_]+/([^/]+)", 1)
+    admin = F.coalesce(user_role == "admin", F.lit(False))
+    owner = F.coalesce((role == "authenticated") & (uid == body_customer), F.lit(False))
+    itself = F.coalesce((uid == path_id) & (path_id != ""), F.lit(False))
     t, op = F.col("target_table"), F.col("op")
     allowed = (F.when(role == "service_role", True)
                .when((t == "customers") & (op == "insert"), role.isin("authenticated", "anon"))
-               .when((t == "customers") & (op == "update"), role == "authenticated")
+               .when((t == "customers") & (op == "update"), F.coalesce(role == "authenticated", F.lit(False)) | itself)
                .when(t == "products", admin)
                .when(t.isin("orders", "prescriptions", "messages") & (op == "insert"), admin | owner)
                .when(t.isin("orders", "prescriptions") & (op == "update"), admin)
                .otherwise(False))
     return (requests.withColumn("target_table", request_target(F.col("path")))
-            .withColumn("op", request_op(F.col("method")))
+            .withColumn("op", request_op(F.col("method"), F.col("target_table")))
             .select("seq", "target_table", "op", F.coalesce(allowed, F.lit(False)).alias("allowed")))
 
 

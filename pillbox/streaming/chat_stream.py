@@ -113,13 +113,14 @@ def limiter_state_function(max_requests: int = MAX_REQUESTS, window_seconds: int
 
 def typed_stream(raw: DataFrame, delay: str = "1 minute", drop_retries: bool = False,
                  retry_window: str = "10 minutes") -> DataFrame:
-    """Typed events of the log, each ``seq`` once (copies share their receipt time).
+    """Typed events of the log, each ``seq`` once, however late it arrives.
 
     With ``drop_retries`` a message event whose token was already seen within
     ``retry_window`` is dropped; that state expires with the window. Events
     without a token always pass.
     """
-    deduped = raw.withWatermark("received_at", delay).dropDuplicates(["seq", "received_at"])
+    # Copies are told by seq with no time limit: a watermark before this step would drop late events.
+    deduped = raw.dropDuplicates(["seq"]).withWatermark("received_at", delay)
     typed = webhooks.typed_events(webhooks.parse_body(deduped))
     if drop_retries:
         with_token = (typed.where(F.col("message_token").isNotNull())

@@ -61,9 +61,10 @@ def test_clean_text_vectors(spark):
 
 def _py_policy(method, path, principal, body):
     target = path.split("/")[2]
-    op = {"POST": "insert", "PUT": "update", "PATCH": "update", "DELETE": "delete"}[method]
+    op = {"POST": "insert", "PUT": "update", "PATCH": "update",
+          "DELETE": "update" if target in ("orders", "products") else "delete"}[method]
     uid, role, user_role = principal
-    admin = role == "authenticated" and user_role == "admin"
+    admin = user_role == "admin"
     try:
         parsed = json.loads(body) if body is not None else None
     except ValueError:
@@ -72,7 +73,8 @@ def _py_policy(method, path, principal, body):
     if role == "service_role":
         return True
     if target == "customers":
-        return (op == "insert" and role in ("authenticated", "anon")) or (op == "update" and role == "authenticated")
+        return (op == "insert" and role in ("authenticated", "anon")) or (
+            op == "update" and (role == "authenticated" or uid == path.split("/")[3]))
     if target == "products":
         return admin
     if target in ("orders", "prescriptions", "messages") and op == "insert":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pillbox.plans import jobs
 from pillbox.sources import tables as T
-from pillbox.streaming.chat_stream import start_chat_stream
+from pillbox.streaming.chat_stream import read_webhook_log, start_chat_stream, typed_stream
 from pillbox.streaming.activity_stream import current_activity, start_customer_activity
 from pillbox.streaming.counters_stream import current_counters, start_order_counters
 from pillbox.streaming.telemetry_stream import start_service_metrics
@@ -127,3 +127,16 @@ def test_counter_stream_counts_late_orders_once(spark):
         start_order_counters(spark, work + "/in", work + "/out", work + "/ckpt").awaitTermination()
     row = current_counters(spark, work + "/out").first()
     assert row[1:3] == (3, 13)
+
+
+def test_late_chat_events_are_parsed_once(spark):
+    work = tempfile.mkdtemp(prefix="pillbox-late-events-")
+    for rows in ([(5, "2025-06-03")], [(1, "2025-06-01"), (5, "2025-06-03")], [(7, "2025-06-05"), (1, "2025-06-01")]):
+        log = spark.createDataFrame(rows, "seq long, day string").select(
+            "seq", F.col("day").cast("timestamp").alias("received_at"), F.lit("application/json").alias("content_type"),
+            F.lit('{"event": "webhook", "timestamp": 1}').alias("body"))
+        log.coalesce(1).write.mode("append").parquet(work + "/in")
+        (typed_stream(read_webhook_log(spark, work + "/in")).select("seq").writeStream.format("parquet")
+         .option("path", work + "/out").option("checkpointLocation", work + "/ckpt").trigger(availableNow=True)
+         .start().awaitTermination())
+    assert sorted(r.seq for r in spark.read.parquet(work + "/out").collect()) == [1, 5, 7]
