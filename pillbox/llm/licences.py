@@ -1,8 +1,8 @@
 """Licence scan: canonical digests of entire texts looked up among known licences.
 
 Only built-in DataFrame functions run. A text is brought to a canonical form, in which
-letter case, punctuation, copyright lines and equivalent spellings no longer matter, and
-its digest is joined with the digests of known licence texts.
+letter case, punctuation, line breaks, copyright statements and equivalent spellings no longer
+matter, and its digest is joined with the digests of known licence texts.
 """
 
 from __future__ import annotations
@@ -75,7 +75,12 @@ KNOWN_LICENCES = [
     ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
 ]
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved).*$"
+#: Words that may follow a copyright statement on the same line.
+AFTER_COPYRIGHT = (r"\b(permission (is hereby|to use)|redistribution and use|everyone is permitted|(licen[cs]ed|released) under"
+                   r"|this (program|library|software|work|file) |spdx-licen[cs]e)")
+#: The word with a sign, year or placeholder, or a sign alone, and the owner after it; or the reserved rights alone on a line.
+COPYRIGHT = (r"(?im)(\bcopyright[ \t:]*(\(c\)|©|[\[<{]|(19|20)\d\d)|©|\(c\)[ \t]*(19|20)\d\d).{0,200}?(?=$|" + AFTER_COPYRIGHT + ")"
+             r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -85,7 +90,7 @@ def with_digest(texts: DataFrame, text_column: str) -> DataFrame:
     for found, canonical in EQUIVALENT_SPELLINGS.items():
         spelled = F.regexp_replace(spelled, rf"\b{found}\b", canonical)
     any_spelling = rf"\b({'|'.join(EQUIVALENT_SPELLINGS)})\b"
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(F.col(text_column), COPYRIGHT_LINE, " ")), NOT_WORDS, " "))
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(F.col(text_column), COPYRIGHT, " ")), NOT_WORDS, " "))
     return (texts.withColumn("_canonical", words)
             .withColumn("_canonical", F.when(F.col("_canonical").rlike(any_spelling), spelled).otherwise(F.col("_canonical")))
             .withColumn("digest", F.when(F.col("_canonical") != "", F.sha2("_canonical", 256))).drop("_canonical"))

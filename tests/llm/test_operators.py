@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -259,6 +260,62 @@ def test_licences_of_whole_texts_and_parts(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+MIT_AS_PUBLISHED = """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+ISC_AS_PUBLISHED = """ISC License
+
+Copyright (c) 2004-2010 by Somebody ("SB")
+Copyright (c) 1995-2003 by Somebody Else
+All rights reserved.
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.
+"""
+
+
+def text_licences(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text_licence for r in licences.scan_licences(docs).orderBy("doc_id").collect()]
+
+
+def test_licence_texts_are_found_in_any_line_wrapping(spark):
+    published = [MIT_AS_PUBLISHED, ISC_AS_PUBLISHED]
+    wrapped = [textwrap.fill(" ".join(text.split()), width) for text in published for width in (40, 72, 79, 100)]
+    assert text_licences(spark, published) == ["MIT", "ISC"]
+    assert text_licences(spark, [" ".join(text.split()) for text in published]) == ["MIT", "ISC"]
+    assert text_licences(spark, [text[text.index("Permission"):] for text in wrapped]) == ["MIT"] * 4 + ["ISC"] * 4
+    assert text_licences(spark, ["Copyright holders may object.\nLicensed under the MIT License."]) == [None]
+
+
 def test_language_baseline_and_chances(spark, made_up):
     docs = made_up[0]
     learn = docs.where("doc_id % 4 != 0")
