@@ -7,6 +7,9 @@ matter, and its digest is joined with the digests of known licence texts.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ EQUIVALENT_SPELLINGS = {
     "noninfringement": "non infringement",
     "noncommercial": "non commercial",
     "sublicence": "sublicense",
+    "https": "http",
     "v2": "version 2",
     "v3": "version 3",
 }
@@ -48,11 +52,36 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+#: Published licence texts, each named by its SPDX identifier; what follows an underscore tells wordings apart.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Ends the terms of some licences; advice on how to apply them follows.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+
+def published_texts() -> list[tuple[str, str]]:
+    """Licence and text of all published texts, also without list numbers, with a title, and without what follows the terms."""
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        licence, text = path.stem.split("_")[0], path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        forms = [text, terms, terms + end]
+        if licence in TITLES:
+            forms += [re.sub(r"(?m)^\s*\d\. ", "", text)]
+            forms += [f"{title}\n{form}" for title in TITLES[licence] for form in forms]
+        found += [(licence, form) for form in dict.fromkeys(forms)]
+    return found
+
+
 #: Known licence texts and the one-sentence notices that name a licence, by SPDX identifier.
 KNOWN_LICENCES = [
     ("MIT", MIT),
     ("MIT", "The MIT License\n" + MIT),
     ("MIT", "MIT License\n" + MIT),
+    ("MIT", "The MIT License (MIT)\n" + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -73,13 +102,15 @@ KNOWN_LICENCES = [
     ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    *published_texts(),
 ]
 
-#: Words that may follow a copyright statement on the same line.
-AFTER_COPYRIGHT = (r"\b(permission (is hereby|to use)|redistribution and use|everyone is permitted|(licen[cs]ed|released) under"
-                   r"|this (program|library|software|work|file) |spdx-licen[cs]e)")
+#: How licence texts go on after a copyright statement, which may then run over several lines.
+AFTER_COPYRIGHT = (r"\b(permission\s+(is\s+hereby|to\s+use)|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+                   r"|this\s+(program|library)\b|gnomovision\s+comes)")
 #: The word with a sign, year or placeholder, or a sign alone, and the owner after it; or the reserved rights alone on a line.
-COPYRIGHT = (r"(?im)(\bcopyright[ \t:]*(\(c\)|©|[\[<{]|(19|20)\d\d)|©|\(c\)[ \t]*(19|20)\d\d).{0,200}?(?=$|" + AFTER_COPYRIGHT + ")"
+COPYRIGHT = (r"(?im)(\bcopyright[ \t:]*(\(c\)|©|[\[<{]|(19|20)\d\d)|©|\(c\)[ \t]*(19|20)\d\d)"
+             r"([\s\S]{0,200}?(?=" + AFTER_COPYRIGHT + r")|.{0,200}?(?=$|\b(licen[cs]ed|released) under))"
              r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 

@@ -316,6 +316,19 @@ def test_licence_texts_are_found_in_any_line_wrapping(spark):
     assert text_licences(spark, ["Copyright holders may object.\nLicensed under the MIT License."]) == [None]
 
 
+def test_long_licence_texts_are_found_whole(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+             "LGPL-3.0-only", "MPL-2.0"]
+    texts = [(licences.TEXTS / f"{name}.txt").read_text() for name in names]
+    paragraphs = [re.split(r"\n\s*\n", text) for text in texts]
+    assert text_licences(spark, texts) == names
+    assert text_licences(spark, [" ".join(text.split()) for text in texts]) == names
+    assert text_licences(spark, ["\n\n".join(textwrap.fill(" ".join(p.split()), 60) for p in parts) for parts in paragraphs]) == names
+    assert text_licences(spark, [text[:len(text) // 2] for text in texts]) == [None] * len(names)
+    owned = "BSD 3-Clause License\n\nCopyright (c) 2021, Somebody\nAll rights reserved.\n\n" + texts[2].replace("\n1. ", "\n* ")
+    assert text_licences(spark, [owned.replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")]) == ["BSD-3-Clause"]
+
+
 def test_language_baseline_and_chances(spark, made_up):
     docs = made_up[0]
     learn = docs.where("doc_id % 4 != 0")
