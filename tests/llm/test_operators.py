@@ -343,6 +343,17 @@ def test_language_baseline_and_chances(spark, made_up):
     assert (rows["score"] < 0).all()
 
 
+def test_language_scores_do_not_depend_on_how_many_words_are_frequent(made_up, monkeypatch):
+    docs = made_up[0].where("doc_id < 200")
+    learn, frequent = docs.where("doc_id % 4 != 0"), language_model.frequent_words
+    results = []
+    for most in (1_000_000, 60, 0):
+        monkeypatch.setattr(language_model, "frequent_words", lambda counts, most=most: frequent(counts, most))
+        results.append(language_model.score_texts(docs, learn).orderBy("doc_id").toPandas())
+    for other in results[1:]:
+        np.testing.assert_allclose(other, results[0], rtol=1e-6)
+
+
 def test_attention_chances_sum_to_one_and_ignore_the_future():
     pick = np.random.default_rng(0)
     ids = pick.integers(0, 30, 4000)
