@@ -18,12 +18,15 @@ import numpy as np
 WINDOW = 32
 STEP = 24
 OWN_ROWS = 511
+N_ROWS = OWN_ROWS + 1
 TABLES = 8
 WIDTH = 16
 #: Windows in one training step, and in one scoring step.
 BATCH = 128
 #: Expected counts that the plain chances after an id weigh in each table.
 SMOOTH = 100
+#: Parts of one expected count.
+UNIT = 1 << 20
 
 #: Attention scores are held within this, so that their exponentials stay finite.
 MAX_SCORE = np.float32(60)
@@ -120,20 +123,60 @@ def _gradients(weights: dict[str, np.ndarray], seen: np.ndarray, passed: tuple[n
     return found | {"embed": to_rows}
 
 
-def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: int = 5, rate: float = 0.01, seed: int = 5) -> Model:
-    """Fit a model to texts given as ids end to end; without texts every id is equally likely."""
-    counts = np.bincount(ids, minlength=n_ids)
+def place_ids(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``row`` and ``within`` of a model, from how often each id occurs."""
     frequent = np.argsort(-counts, kind="stable")[:OWN_ROWS]
-    row, others = np.full(n_ids, OWN_ROWS), np.ones(n_ids, bool)
+    row, others = np.full(len(counts), OWN_ROWS), np.ones(len(counts), bool)
     row[frequent], others[frequent] = np.arange(len(frequent)), False
-    within = np.where(others, np.log((counts + 0.05) / max((counts[others] + 0.05).sum(), 0.05)), 0.0)
+    return row, np.where(others, np.log((counts + 0.05) / max((counts[others] + 0.05).sum(), 0.05)), 0.0)
 
-    cut, n_rows, pick = cut_windows(lengths), OWN_ROWS + 1, np.random.default_rng(seed)
+
+def count_pairs(row: np.ndarray, ids: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """How often each row follows each row, end to end; counts of several sets of texts add up."""
+    following = row[ids]
+    return np.bincount(rows_before(following, lengths, row[end]) * N_ROWS + following, minlength=N_ROWS**2)
+
+
+def _usual_chances(pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs.reshape(N_ROWS, N_ROWS)
+    alone = (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * N_ROWS)
+    return ((pairs + 3 * alone) / (pairs.sum(1, keepdims=True) + 3))[:, :, None]
+
+
+def _fit_tables(expected: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    expected = expected.reshape(N_ROWS, N_ROWS, TABLES)
+    return ((expected + SMOOTH * usual) / (expected.sum(1, keepdims=True) + SMOOTH)).astype(np.float32)
+
+
+def add_expected(model: Model, ids: np.ndarray, lengths: np.ndarray, expected: np.ndarray) -> None:
+    """Add to ``expected`` how often each table gave each pair of rows, in whole ``UNIT`` parts, so that sums are exact in any order."""
+    cut, following = cut_windows(lengths), model.row[ids]
+    before, tables = rows_before(following, lengths, model.row[model.end]), model.tables.reshape(-1, TABLES)
+    for first in range(0, len(cut.start), BATCH):
+        place, exists = cut.look(slice(first, first + BATCH))
+        seen, scored = before[place], exists[:, -STEP:]
+        pair = (seen[:, -STEP:] * N_ROWS + following[place[:, -STEP:]])[scored]
+        share = _forward(model.weights, seen, exists)[-1][scored] * np.take(tables, pair, axis=0)
+        share /= _sums(share)
+        np.add.at(expected, (pair[:, None] * TABLES + np.arange(TABLES)).ravel(), np.rint(share * UNIT).astype(np.int64).ravel())
+
+
+def refit(model: Model, pairs: np.ndarray, expected: np.ndarray) -> Model:
+    """The model with tables from the pair counts and expected counts of all texts."""
+    return model._replace(tables=_fit_tables(expected / UNIT, _usual_chances(pairs)))
+
+
+def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: int = 5, rate: float = 0.01, seed: int = 5,
+          counts: np.ndarray | None = None, pairs: np.ndarray | None = None) -> Model:
+    """Fit a model to texts given as ids end to end; without texts every id is equally likely.
+
+    Where the texts are a sample, ``counts`` of ids and ``pairs`` of rows are those of all texts.
+    """
+    row, within = place_ids(np.bincount(ids, minlength=n_ids) if counts is None else counts)
+    cut, n_rows, pick = cut_windows(lengths), N_ROWS, np.random.default_rng(seed)
     following = row[ids].astype(np.int32)
     before = rows_before(following, lengths, row[end])
-    pairs = np.bincount(before * n_rows + following, minlength=n_rows**2).reshape(n_rows, n_rows)
-    alone = (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * n_rows)
-    usual = ((pairs + 3 * alone) / (pairs.sum(1, keepdims=True) + 3))[:, :, None]
+    usual = _usual_chances(count_pairs(row, ids, lengths, end) if pairs is None else pairs)
     tables = usual * np.exp(pick.normal(0, 0.7, (n_rows, n_rows, TABLES)))
     tables = (tables / tables.sum(1, keepdims=True)).astype(np.float32)
 
@@ -159,8 +202,7 @@ def train(ids: np.ndarray, lengths: np.ndarray, n_ids: int, end: int, epochs: in
                 spread[k] += 0.01 * (found**2 - spread[k])
                 size = rate * min(1, step / 50) * (1 - 0.9 * step / steps) / (1 - 0.9**step)
                 weights[k] -= (size * mean[k] / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-        expected = expected.reshape(n_rows, n_rows, TABLES)
-        tables = ((expected + SMOOTH * usual) / (expected.sum(1, keepdims=True) + SMOOTH)).astype(np.float32)
+        tables = _fit_tables(expected, usual)
     return Model(row, within, tables, weights, end)
 
 

@@ -61,7 +61,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offset of each text; null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return binary_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and the offset of each; none may be null."""
+    column = column.cast(pa.large_binary())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     return data, bounds - bounds[0]

@@ -354,6 +354,19 @@ def test_language_scores_do_not_depend_on_how_many_words_are_frequent(made_up, m
         np.testing.assert_allclose(other, results[0], rtol=1e-6)
 
 
+def test_next_id_tables_learn_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_TRAINING_TEXTS", 5)
+    texts = [f"common words number {i}" for i in range(400)] + ["quick foxes"] * 300
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    path = vocabulary_file()
+    model = language_model.train_attention(docs, path)
+    ids = [np.append(encode(f" {t}", path), model.end).astype(np.int64) for t in texts]
+    joined, lengths = np.concatenate(ids), np.array([len(x) for x in ids])
+    np.testing.assert_array_equal(model.row, attention.place_ids(np.bincount(joined, minlength=len(model.row)))[0])
+    chances = attention.log_chances(model, ids[-1], lengths[-1:])
+    assert np.exp(chances[1:]).min() > 0.9
+
+
 def test_attention_chances_sum_to_one_and_ignore_the_future():
     pick = np.random.default_rng(0)
     ids = pick.integers(0, 30, 4000)
