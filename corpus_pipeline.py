@@ -12,41 +12,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.llm import jobs, mixing, packing, quality_ranking, simhash, toxicity
-from pillbox.session import checkpoint_dir
+from pillbox.session import checkpoint_dir, stored
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is among ``ids``; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of all columns: ids may be null or shared, and only equal rows share a key."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns]))
+
+
+def _labels(spark: SparkSession, keyed: DataFrame, sf_dir: str) -> DataFrame:
+    """The labels of documents, with row keys as their ``doc_id``."""
+    labels = jobs.read(spark, sf_dir, "labels")
+    return labels.join(keyed.select("doc_id", "row_key"), "doc_id").drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
+def _keep(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Documents whose row key is among the ``doc_id`` of ``keys``."""
+    return keyed.join(keys.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    scored = toxicity.score_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
-    return _keep(docs, scored.where(F.col("score") < jobs.PREDICTED_FROM))
+    keyed = _keyed(docs)
+    scored = toxicity.score_toxicity(keyed, _labels(spark, keyed, sf_dir), id_column="row_key")
+    return _keep(keyed, scored.where(F.col("score") < jobs.PREDICTED_FROM)).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
-    scored = quality_ranking.rank_quality(docs, jobs.read(spark, sf_dir, "labels"))
-    return _keep(docs, scored.where(F.col("score") >= jobs.PREDICTED_FROM))
+    keyed = _keyed(docs)
+    scored = quality_ranking.rank_quality(keyed, _labels(spark, keyed, sf_dir), id_column="row_key")
+    return _keep(keyed, scored.where(F.col("score") >= jobs.PREDICTED_FROM)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every near-duplicate group, the one with the smallest id; repeated rows stay once."""
-    found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    firsts = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    repeated = _keep(docs, firsts.where("count > 1")).dropDuplicates(["doc_id", "text"])
-    return _keep(docs, firsts.where("count = 1")).unionByName(repeated)
+    keyed = _keyed(docs)
+    found = (simhash.near_duplicates(keyed, shingle=3, max_bits=2, id_column="row_key").groupBy(F.col("doc_id").alias("row_key"))
+             .agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies")))
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "copies")).alias("first")
+    firsts = stored(found.join(ids, "row_key").groupBy("component_id").agg(first)
+                    .select(F.col("first.row_key").alias("doc_id"), "first.copies"))
+    repeated = _keep(keyed, firsts.where("copies > 1")).dropDuplicates(["row_key"])
+    return _keep(keyed, firsts.where("copies = 1")).unionByName(repeated).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
-    taken = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.withColumnRenamed("doc_id", "taken_id").withColumnRenamed("copies", "taken_copies")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return joined.withColumn("turn", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(*[docs[c] for c in docs.columns])
+    keyed = _keyed(docs)
+    taken = (mixing.mix_sources(keyed, id_column="row_key").where("copies > 0").groupBy(F.col("doc_id").alias("row_key"))
+             .agg(F.max("copies").alias("taken_copies")))
+    joined = keyed.join(taken, "row_key")
+    return joined.withColumn("turn", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

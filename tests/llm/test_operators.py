@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pillbox.llm import (attention, embeddings, language_model, licences, mixing, packing, quality_ranking, quality_rules,
                          simhash, toxicity, warc)
 from pillbox.llm.components import connected_components
@@ -384,3 +385,20 @@ def test_subword_files_agree():
     for text in filter(None, ODD_TEXTS):
         assert encode(text, path).tolist() == reader.encode(text, add_special_tokens=False).ids
     assert zlib.crc32(encode("ab", path).tobytes()) == zlib.crc32(np.array(reader.encode("ab").ids, "<u4").tobytes())
+
+
+def test_stages_decide_by_row_where_ids_are_null_or_shared(spark, made_up, tmp_path):
+    docs, labels = made_up
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    clean, toxic, bad = (docs.where(f"doc_id = {i}").first().text for i in (1, 7, 5))
+    odd = [(i, f"{text} {word}", "s0") for i in (None, 9_000) for text, word in ((clean, "abc"), (toxic, "abd"), (bad, "abe"))]
+    mixed = docs.unionByName(spark.createDataFrame(odd, docs.schema))
+
+    def left(stage, rows):
+        return [(r.doc_id, r.text) for r in stage(spark, rows, str(tmp_path)).where("doc_id IS NULL OR doc_id = 9000").collect()]
+
+    assert not {(i, text) for i, text, _ in (odd[1], odd[4])} & set(left(corpus_pipeline.drop_toxic, mixed))
+    assert {(i, text) for i, text, _ in (odd[0], odd[3])} <= set(left(corpus_pipeline.drop_toxic, mixed))
+    assert not {(i, text) for i, text, _ in (odd[2], odd[5])} & set(left(corpus_pipeline.drop_low_quality, mixed))
+    copies = spark.createDataFrame([(None, clean, "s0"), (None, clean, "s1"), (None, clean, "s1"), (9_000, toxic, "s0"), (9_000, bad, "s0")], docs.schema)
+    assert sorted(left(corpus_pipeline.drop_near_duplicates, copies), key=str) == sorted([(None, clean), (9_000, toxic), (9_000, bad)], key=str)
