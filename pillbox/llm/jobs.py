@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.llm import embeddings, language_model, licences, mixing, packing, quality_ranking, quality_rules, simhash, toxicity, warc
+from pillbox.llm import (embeddings, language_model, licences, mixing, packing, prefix_trie, quality_ranking, quality_rules, simhash,
+                         top_products, toxicity, warc, whitening)
 
 #: Scores from here on count as label 1.
 PREDICTED_FROM = 0.3
@@ -84,3 +85,20 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, is_held_out = read(spark, sf_dir, "documents"), held_out(5, 1)
     scored = language_model.score_texts(docs, docs.where(~is_held_out))
     return scored.select("doc_id", is_held_out.alias("held_out"), *scored.columns[1:])
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every embedding on the four strongest principal axes, scaled to variance 1."""
+    return whitening.whiten_vectors(read(spark, sf_dir, "embeddings"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prefix trie of all conversations, rebuilt with openings that five neighbours share."""
+    turns = prefix_trie.number_turns(read(spark, sf_dir, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.lend_openings(turns))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best partners by inner product for every fiftieth embedding."""
+    table = read(spark, sf_dir, "embeddings")
+    return top_products.top_products(table, table.where("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id")))
