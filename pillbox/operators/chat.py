@@ -13,7 +13,7 @@ from pillbox.functions.templates import (BILINGUAL_SEPARATOR, TEMPLATES, languag
                                          reply_intent, template_text)
 from pillbox.functions.text import preview_text
 from pillbox.operators.common import stable_id
-from pillbox.operators.customers import new_customer_id
+from pillbox.operators.common import new_customer_id
 from pillbox.sources.tables import with_defaults
 
 HANDLED = ["conversation_started", "message", "subscribed", "unsubscribed"]

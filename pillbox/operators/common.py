@@ -19,10 +19,11 @@ def earliest(value: Column, *order: str | Column) -> Column:
     return F.min_by(value, F.struct(*[F.col(o) if isinstance(o, str) else o for o in order]))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame], missing: bool = False) -> DataFrame:
+    """All rows of ``frames``; with ``missing``, a column that a frame lacks is null there."""
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=missing)
     return out
 
 
@@ -37,5 +38,10 @@ def stable_id(prefix: str, *parts: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def new_customer_id(viber_id: Column) -> Column:
+    """Deterministic id of a customer first seen under ``viber_id``: a rerun gives the same id."""
+    return stable_id("customer", viber_id)
+
+
 def ceil_div(total: Column, limit: int) -> Column:
     return F.ceil(total / F.lit(limit)).cast("bigint")

@@ -4,16 +4,14 @@ their foreign-key actions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pillbox.operators.common import stable_id
+from pillbox.operators.chat_ids import hold_chat_ids
 from pillbox.operators.scan import Scan, keyed_scan
-from pillbox.session import checkpoint_dir
 from pillbox.sources.requests import field, has, nonempty, routed
 
 CUSTOMER_FIELDS = ["name", "phone", "address"]
-NEVER = 1 << 62
 
 
 def upsert_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -50,45 +48,11 @@ def upsert_rejects(requests: DataFrame) -> DataFrame:
     return r.select("seq", error.alias("error")).where(F.col("error").isNotNull())
 
 
-def _chat_id_conflicts(cands: DataFrame, customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Candidate chat-id changes that find the id held by another customer at their moment.
-
-    ``accepted`` holds the chat-id changes currently believed accepted. A stored
-    chat id is held until its customer's first accepted change; a changed one
-    from that change until the customer's next one.
-    """
-    nxt = F.lead("seq").over(Window.partitionBy("cid").orderBy("seq"))
-    held_set = accepted.select(F.col("cid").alias("holder"), F.col("v"), F.col("seq").alias("from_seq"),
-                               F.coalesce(nxt, F.lit(NEVER)).alias("until_seq"))
-    first_change = accepted.groupBy(F.col("cid").alias("holder")).agg(F.min("seq").alias("until_seq"))
-    held_stored = (customers.where(F.col("viber_id").isNotNull())
-                   .select(F.col("id").alias("holder"), F.col("viber_id").alias("v"))
-                   .join(first_change, "holder", "left")
-                   .select("holder", "v", F.lit(-1).cast("bigint").alias("from_seq"),
-                           F.coalesce("until_seq", F.lit(NEVER)).alias("until_seq")))
-    held = held_set.unionByName(held_stored)
-    hit = cands.join(held, "v").where((F.col("holder") != F.col("cid")) & (F.col("from_seq") < F.col("seq"))
-                                      & (F.col("until_seq") > F.col("seq")))
-    return hit.select("seq").distinct()
-
-
-def _same_seqs(a: DataFrame, b: DataFrame) -> bool:
-    return (a.join(b, "seq", "left_anti").limit(1).count() == 0
-            and b.join(a, "seq", "left_anti").limit(1).count() == 0)
-
-
 def update_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Patch customers by id in request order; a chat id held by another customer is refused.
 
-    Whether a chat-id change is accepted depends on earlier accepted changes of
-    any customer, so the decisions are found by fixpoint iteration: start from
-    "all accepted", recompute every conflict from the current decisions, and
-    repeat until nothing changes. Each decision depends only on earlier ones, so
-    the unique fixpoint is the sequential answer; rounds are bounded by the
-    longest chain of dependent changes (one or two in practice). Only the chat-id
-    changes take part, and each round is checkpointed to keep plans short.
+    Whether a chat-id change is accepted depends on earlier accepted changes of any customer (``chat_ids``).
     """
-    spark = requests.sparkSession
     state = customers.select(F.col("id").alias("target_id"), F.lit(True).alias("found"))
     r = routed(requests, "customers.update").join(state, "target_id", "left")
     pre = (F.when(F.col("malformed"), F.lit("malformed_body"))
@@ -96,18 +60,10 @@ def update_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
            .when(has("viber_id") & field("viber_id").isNull(), F.lit("viber_id_required")))
     r = r.withColumn("pre_error", pre)
     cands = r.where(F.col("pre_error").isNull() & has("viber_id")).select(
-        "seq", F.col("target_id").alias("cid"), field("viber_id").alias("v"))
-    checkpoint_dir(spark)
-    cands = cands.checkpoint()
-    accepted = cands
-    refused = None
-    while True:
-        now = _chat_id_conflicts(cands, customers, accepted).checkpoint()
-        if refused is not None and _same_seqs(now, refused):
-            break
-        refused = now
-        accepted = cands.join(refused, "seq", "left_anti").checkpoint()
-    r = r.join(refused.withColumn("taken", F.lit(True)), "seq", "left")
+        "seq", F.col("target_id").alias("id"), field("viber_id").alias("chat_id"))
+    held = hold_chat_ids(customers.select("id", F.col("viber_id").alias("chat_id")), cands, cands.limit(0),
+                         cands.select("id", F.col("seq").alias("gone_at")).limit(0))
+    r = r.join(held.claims.where("NOT accepted").select("seq", F.lit(True).alias("taken")), "seq", "left")
     error = F.coalesce(F.col("pre_error"), F.when(F.col("taken"), F.lit("viber_id_taken")))
     r = r.withColumn("error", error).withColumn("accepted", F.col("error").isNull())
     stored = customers.select(F.col("id").alias("target_id"), *[F.col(f).alias(f"stored_{f}") for f in
@@ -165,8 +121,3 @@ def delete_customers(requests: DataFrame, customers: DataFrame, orders: DataFram
     return {"summary": summary, "shop_customers": new["shop_customers"], "prescriptions": new["prescriptions"],
             "chat_messages": new["chat_messages"], "shop_orders": new["shop_orders"], "deleted": deleted,
             "rejected": rejected.select("seq", "target_id")}
-
-
-def new_customer_id(viber_id) -> F.Column:
-    """Deterministic id of a customer first seen under ``viber_id``: a rerun gives the same id."""
-    return stable_id("customer", viber_id)

@@ -37,20 +37,6 @@ def ingest_prescription_uploads(uploads: DataFrame, allowed_types=IMAGE_TYPES,
 INGEST_COLUMNS = ["upload_id", "admitted", "reason", "image_url"]
 
 
-def store_images(spark, admitted: DataFrame, files_glob: str, out_dir: str) -> DataFrame:
-    """Copy admitted files into the image store: a Parquet table of (stored name, bytes).
-
-    Files are read with the ``binaryFile`` source and matched to the manifest by
-    path; only admitted uploads are kept.
-    """
-    files = spark.read.format("binaryFile").load(files_glob).select("path", "content", "length")
-    stored = (admitted.where("admitted")
-              .join(files, files["path"].endswith(admitted["path"]), "inner")
-              .select(F.regexp_replace("image_url", "^/uploads/", "").alias("name"), "content", "length"))
-    stored.write.parquet(out_dir)
-    return stored
-
-
 def create_prescriptions(admitted: DataFrame, customers: DataFrame) -> DataFrame:
     """A pending prescription for every admitted upload whose customer exists."""
     known = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("known")).distinct()

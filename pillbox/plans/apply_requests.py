@@ -1,22 +1,25 @@
-"""Apply the whole REST change-request log to the table snapshots.
+"""Apply the whole REST change-request log to the table snapshots, as if one request came after the other.
 
-Each route's requests are decided by its operator (request order within the
-route); the results are then folded into new snapshots of products, orders,
-customers, prescriptions and chat messages, alongside the rejected requests,
-the customer notices, the feed events and the change rows between the old and
-the new snapshots.
+A request is judged on what all earlier ones left, whatever their routes: a message to a customer deleted before is refused,
+and a chat id that was given up can be taken. The result is the decision for every request and the changed rows of
+five tables, from which follow new snapshots, change rows, customer notices and feed events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.operators import catalog, customers, derived, messages, notices, orders, prescriptions
-from pillbox.operators.common import union_all
+from pillbox.operators.chat_ids import ChatIds, hold_chat_ids, last_posted
+from pillbox.operators.common import new_customer_id, union_all
+from pillbox.operators.deletions import deletion_times
+from pillbox.operators.scan import Scan, keyed_scan
+from pillbox.session import stored, stored_all
 from pillbox.sources.requests import field, has, nonempty, with_route
-from pillbox.sources.tables import Tables, with_defaults
+from pillbox.sources.tables import Tables, snapshot, with_defaults
 
+APPLIED_TABLES = ["shop_customers", "products", "shop_orders", "prescriptions", "chat_messages"]
 CHANGE_TABLES = ["shop_customers", "shop_orders", "chat_messages", "prescriptions"]
 
 
@@ -24,7 +27,7 @@ def _latest(df: DataFrame, key: str, value: F.Column, alias: str) -> DataFrame:
     return df.groupBy(key).agg(F.max_by(F.struct(value.alias("v")), F.col("seq")).alias(alias))
 
 
-def new_orders_snapshot(stored: DataFrame, created: DataFrame, status: DataFrame, items: DataFrame,
+def new_orders_snapshot(before: DataFrame, created: DataFrame, status: DataFrame, items: DataFrame,
                         cancels: DataFrame, gone_customers: DataFrame) -> DataFrame:
     """Orders after creation, status updates, cancellations, added lines and customer deletions."""
     moves = (status.where("accepted").select("order_id", "seq", F.col("new_status").alias("st"), "received_at")
@@ -44,14 +47,14 @@ def new_orders_snapshot(stored: DataFrame, created: DataFrame, status: DataFrame
                      F.max_by(F.struct("total_amount", "final_amount"), "seq").alias("n_tot"),
                      F.max("received_at").alias("i_updated")))
     new_lines = F.flatten(F.transform("batches", lambda b: b["lines"]))
-    base = stored.unionByName(orders.created_order_rows(created))
+    base = before.unionByName(orders.created_order_rows(created))
     gone = gone_customers.select(F.col("cid").alias("customer_id"), F.lit(True).alias("_gone"))
     j = (base.join(last_status.withColumnRenamed("order_id", "id"), "id", "left")
          .join(last_notes.withColumnRenamed("order_id", "id"), "id", "left")
          .join(appended.withColumnRenamed("order_id", "id"), "id", "left")
          .join(gone, "customer_id", "left"))
     cols = []
-    for c in stored.columns:
+    for c in before.columns:
         if c == "status":
             cols.append(F.coalesce("n_status", "status").alias(c))
         elif c == "notes":
@@ -70,7 +73,7 @@ def new_orders_snapshot(stored: DataFrame, created: DataFrame, status: DataFrame
     return j.select(*cols)
 
 
-def new_products_snapshot(stored: DataFrame, created: DataFrame, updated: DataFrame,
+def new_products_snapshot(before: DataFrame, created: DataFrame, updated: DataFrame,
                           deactivated: DataFrame, requests: DataFrame, rejects: DataFrame) -> DataFrame:
     """Products after creation, field patches and soft deletes (status: the last request setting it wins)."""
     routed = with_route(requests)
@@ -89,10 +92,10 @@ def new_products_snapshot(stored: DataFrame, created: DataFrame, updated: DataFr
     new_rows = created.where("accepted").select(
         F.col("product_id").alias("id"), "name", "category", "price", "stock", "status", "image_url", "description",
         "received_at")
-    base = stored.unionByName(with_defaults(new_rows, "products", F.col("received_at")).select(*stored.columns))
+    base = before.unionByName(with_defaults(new_rows, "products", F.col("received_at")).select(*before.columns))
     j = (base.join(patched, "id", "left").join(status, "id", "left").join(touched, "id", "left"))
     cols = []
-    for c in stored.columns:
+    for c in before.columns:
         if c in fields:
             # A patched product carries its final field values, explicit nulls included.
             cols.append(F.when(F.col("_patched"), F.col(f"n_{c}")).otherwise(F.col(c)).alias(c))
@@ -104,112 +107,190 @@ def new_products_snapshot(stored: DataFrame, created: DataFrame, updated: DataFr
             cols.append(F.col(c))
     return j.select(*cols)
 
+def _without_gone(df: DataFrame, gone: DataFrame, owner: str) -> DataFrame:
+    """``df`` with ``late``: whether the customer in column ``owner`` was deleted by an earlier request."""
+    return (df.join(gone.select(F.col("id").alias(owner), "gone_at"), owner, "left")
+            .withColumn("late", F.coalesce(F.col("gone_at") < F.col("seq"), F.lit(False))).drop("gone_at"))
 
-def _route_outcomes(requests: DataFrame, route: str, rejects: DataFrame) -> DataFrame:
-    """Accepted/rejected per request of a route whose operator reports only the rejects."""
-    r = with_route(requests).where(F.col("route") == route).select("seq")
-    return (r.join(rejects.select("seq", "error"), "seq", "left")
-            .select("seq", F.lit(route).alias("route"), F.col("error").isNull().alias("accepted"), "error"))
-
-
-def _last_sets(requests: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Per ``key``: the last value that a request gave each field, with its ``seq``, and the last request's time."""
-    return requests.groupBy(key).agg(
-        *[F.max(F.when(has(f), F.struct("seq", field(f).alias("v")))).alias(f"set_{f}") for f in fields],
-        F.max(F.struct("seq", F.col("received_at").alias("v"))).alias("set_last_active"))
-
-
-def new_customers_snapshot(stored: DataFrame, upserts: DataFrame, patches: DataFrame, requests: DataFrame) -> DataFrame:
-    """Customers after chat-id upserts and id patches: for every field the last request that set it wins."""
-    from pillbox.operators.customers import CUSTOMER_FIELDS, new_customer_id
-    fields, r = [*CUSTOMER_FIELDS, "viber_id"], with_route(requests)
-    by_chat_id = r.where((F.col("route") == "customers.create") & ~F.col("malformed") & nonempty(field("viber_id")))
-    by_chat_id = _last_sets(by_chat_id.withColumn("chat_id", field("viber_id")), "chat_id", CUSTOMER_FIELDS)
-    holders = stored.select("id", F.col("viber_id").alias("chat_id"))
-    by_id = r.join(patches.where("accepted").select("seq", F.col("customer_id").alias("id")), "seq")
-    sets = (by_chat_id.join(holders, "chat_id").drop("chat_id")
-            .unionByName(_last_sets(by_id, "id", fields), allowMissingColumns=True)
-            .groupBy("id").agg(*[F.max(f"set_{f}").alias(f"set_{f}") for f in [*fields, "last_active"]]))
-    j = stored.join(sets, "id", "left")
-    cols = []
-    for c in stored.columns:
-        if c in fields or c == "last_active":
-            cols.append(F.when(F.col(f"set_{c}").isNull(), F.col(c)).otherwise(F.col(f"set_{c}.v")).alias(c))
-        elif c == "updated_at":
-            cols.append(F.greatest(F.col(c), F.col("set_last_active.v")).alias(c))
-        else:
-            cols.append(F.col(c))
-    kept = j.select(*cols)
-    fresh = upserts.where("is_new").select(
-        new_customer_id(F.col("viber_id")).alias("id"), "viber_id", "name", "phone", "address", "first_seen",
-        "last_active", F.lit(0).alias("total_orders"), F.lit(0).cast("decimal(10,2)").alias("total_spent"),
-        F.lit("myanmar").alias("preferred_language"), F.lit("active").alias("status"),
-        F.lit(None).cast("string").alias("notes"), F.col("first_seen").alias("created_at"),
-        F.col("last_active").alias("updated_at"))
-    return kept.unionByName(fresh.select(*stored.columns))
 
+def _refuse_late(df: DataFrame, error: str, accepted: str = "accepted") -> DataFrame:
+    return (df.withColumn("error", F.when(F.col("late") & F.col(accepted), F.lit(error)).otherwise(F.col("error")))
+            .withColumn(accepted, F.col(accepted) & ~F.col("late")))
 
-def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
-    """Decide every logged request and build the new snapshots and side outputs."""
-    reqs = t.api_requests
-    created = orders.create_orders(reqs, t.shop_customers, t.shop_orders)
-    status = orders.update_order_status(reqs, t.shop_orders, t.shop_customers)
-    items = orders.append_order_items(reqs, t.shop_orders)
-    cancels = orders.cancel_orders(reqs, t.shop_orders, t.shop_customers)
-    p_created = catalog.create_products(reqs)
-    p_updated = catalog.update_products(reqs, t.products)
-    p_off = catalog.deactivate_products(reqs, t.products)
-    deletes = customers.delete_customers(reqs, t.shop_customers, t.shop_orders, t.prescriptions, t.chat_messages)
-    c_upserts = customers.upsert_customers(reqs, t.shop_customers)
-    c_patches = customers.update_customers(reqs, t.shop_customers)
-    rx_status = prescriptions.update_prescription_status(reqs, t.prescriptions)
-    rx_deleted = prescriptions.delete_prescriptions(reqs, t.prescriptions)
-    posted = messages.append_messages(reqs, t.shop_customers)
 
+def deliveries_reached(status: DataFrame, cancels: DataFrame, orders_before: DataFrame) -> DataFrame:
+    """``order_id, seq, received_at`` of accepted requests that move an order from another status into 'delivered'."""
+    moves = (status.where("accepted").select("order_id", "seq", "received_at", F.col("new_status").alias("to"))
+             .unionByName(cancels.where("accepted").select("order_id", "seq", "received_at", F.lit("cancelled").alias("to"))))
+    moves = keyed_scan(moves, "order_id", "seq", [Scan("from", "to", "last", inclusive=False)])
+    stored_status = orders_before.select(F.col("id").alias("order_id"), F.col("status").alias("stored_status"))
+    return (moves.where("to = 'delivered'").join(stored_status, "order_id")
+            .where(~F.coalesce("from", "stored_status").eqNullSafe(F.lit("delivered"))).select("order_id", "seq", "received_at"))
+
+
+def changed_customers(before: DataFrame, chat_ids: ChatIds, posts: DataFrame, patches: DataFrame, spent: DataFrame,
+                      seen: DataFrame) -> DataFrame:
+    """Customers that requests created or wrote, as they are after all of them, with ``created_by``.
+
+    For every field the last request that set it wins, whether it named the customer (``patches``) or its chat id (``posts``).
+    ``spent`` (id, seq, final_amount) are new orders and ``seen`` (id, seq, received_at) the other signs of activity.
+    """
+    def setting(f: str) -> F.Column:
+        return F.when(has(f), F.struct("seq", field(f).alias("v")))
+
+    activity = F.struct("seq", F.col("received_at").alias("v"))
+    fields = [*customers.CUSTOMER_FIELDS, "viber_id"]
+    posted = last_posted(chat_ids.held, posts, {f: setting(f) for f in customers.CUSTOMER_FIELDS} | {"last_active": activity})
+    patched = patches.groupBy("id").agg(*[F.max(setting(f)).alias(f) for f in fields], F.max(activity).alias("last_active"))
+    others = seen.groupBy("id").agg(F.max(activity).alias("last_active"))
+    counted = spent.groupBy("id").agg(F.count("*").alias("n_orders"), F.sum("final_amount").alias("amount"))
+    sets = (union_all([posted, patched, others, counted], missing=True).groupBy("id").agg(
+        *[F.max(f).alias(f"set_{f}") for f in [*fields, "last_active"]], F.max("n_orders").alias("n_orders"), F.max("amount").alias("amount")))
+    arrived = posts.join(chat_ids.created.select("seq"), "seq").select(
+        new_customer_id(F.col("chat_id")).alias("id"), F.col("chat_id").alias("viber_id"), "received_at", F.col("seq").cast("string").alias("created_by"))
+    fresh = with_defaults(arrived, "shop_customers", F.col("received_at")).join(arrived.select("id", "created_by"), "id")
+    rows = before.unionByName(fresh, allowMissingColumns=True).join(sets, "id")
+    now = {f: F.when(F.col(f"set_{f}").isNull(), F.col(f)).otherwise(F.col(f"set_{f}")["v"]) for f in [*fields, "last_active"]}
+    now["updated_at"] = F.coalesce("set_last_active.v", "updated_at")
+    now["total_orders"] = F.when(F.col("n_orders").isNull(), F.col("total_orders")).otherwise(
+        F.coalesce("total_orders", F.lit(0)) + F.col("n_orders")).cast("int")
+    now["total_spent"] = F.when(F.col("amount").isNull(), F.col("total_spent")).otherwise(
+        F.greatest(F.coalesce("total_spent", F.lit(0)) + F.col("amount"), F.lit(0))).cast("decimal(20,2)")
+    return rows.select(*[now.get(c, F.col(c)).alias(c) for c in before.columns], "created_by")
+
+
+def apply_in_order(before: dict[str, DataFrame], requests: DataFrame) -> dict:
+    """Apply ``requests`` one after another, in ``seq`` order and across all routes, to the tables ``before``.
+
+    Returns ``decisions`` (seq, route, accepted, error), ``changed`` with the rows of every table that requests created, wrote or
+    removed (``removed`` rows hold nothing but their id; ``created_by`` is the request that made a new row), and the order results.
+
+    No request is replayed alone. Routes meet only in the customers they refer to, so two things are settled first: when
+    each customer is deleted, and who holds which chat id when. After that every route folds its own requests in order.
+    """
+    reqs = stored(with_route(requests).select("seq", "received_at", "route", "target_id", "b", "malformed"))
+    people, all_orders, prescribed = before["shop_customers"], before["shop_orders"], before["prescriptions"]
+    deletes = reqs.where("route = 'customers.delete'").select("seq", F.col("target_id").alias("id"))
+    gone = deletion_times(deletes, people, before["chat_messages"])
+
+    created = (_without_gone(orders.create_orders(reqs, people, all_orders), gone, "customer_id")
+               .withColumn("customer_id", F.when(~F.col("late"), F.col("customer_id"))))
+    status, cancels = [_without_gone(df, gone, "order_customer_id").withColumn("notification_sent", F.col("notification_sent") & ~F.col("late"))
+                       for df in (orders.update_order_status(reqs, all_orders, people), orders.cancel_orders(reqs, all_orders, people))]
+    posted = _without_gone(messages.append_messages(reqs, people), gone, "customer_id")
+    posted = posted.withColumn("errors", F.when(F.col("late") & F.col("accepted"), F.array(F.lit("unknown_customer")))
+                               .when(F.col("late") & (F.get("errors", F.lit(0)) != "malformed_body"), F.array_append("errors", F.lit("unknown_customer")))
+                               .otherwise(F.col("errors"))).withColumn("accepted", F.size("errors") == 0)
+
+    # A prescription goes with its own deletion or its customer's, whichever comes first.
+    owners = prescribed.select(F.col("id").alias("prescription_id"), "customer_id")
+    rx_deleted = _refuse_late(_without_gone(
+        prescriptions.delete_prescriptions(reqs, prescribed).join(owners, "prescription_id", "left"), gone, "customer_id"), "not_found", "deleted")
+    created, status, cancels, items, posted, rx_deleted = stored_all(
+        [created, status, cancels, orders.append_order_items(reqs, all_orders), posted, rx_deleted])
+    rx_gone = rx_deleted.where("deleted").select(F.col("prescription_id").alias("id"), F.col("seq").alias("gone_at")).unionByName(
+        prescribed.select("id", "customer_id").join(gone.withColumnRenamed("id", "customer_id"), "customer_id").select("id", "gone_at"))
+    rx_gone = stored(rx_gone.groupBy("id").agg(F.min("gone_at").alias("gone_at")))
+    rx_status = stored(_refuse_late(_without_gone(
+        prescriptions.update_prescription_status(reqs, prescribed), rx_gone, "prescription_id"), "not_found"))
+
+    # Customers by id and by chat id.
+    known = people.select("id", F.lit(True).alias("known"))
+    patches = _without_gone(reqs.where("route = 'customers.update'").withColumnRenamed("target_id", "id").join(known, "id", "left"), gone, "id")
+    patches = patches.withColumn("error", F.when(F.col("malformed"), F.lit("malformed_body"))
+                                 .when(F.col("known").isNull() | F.col("late"), F.lit("not_found"))
+                                 .when(has("viber_id") & field("viber_id").isNull(), F.lit("viber_id_required")))
+    posts = reqs.where((F.col("route") == "customers.create") & ~F.col("malformed") & nonempty(field("viber_id"))).withColumn("chat_id", field("viber_id"))
+    chat_ids = hold_chat_ids(people.select("id", F.col("viber_id").alias("chat_id")),
+                             patches.where(F.col("error").isNull() & has("viber_id")).select("seq", "id", field("viber_id").alias("chat_id")),
+                             posts.select("seq", "chat_id"), gone)
+    patches = stored(patches.join(chat_ids.claims.where("NOT accepted").select("seq", F.lit("viber_id_taken").alias("taken")), "seq", "left")
+                     .withColumn("error", F.coalesce("error", "taken")).withColumn("accepted", F.col("error").isNull()))
+    delivered = deliveries_reached(status, cancels, all_orders).join(
+        all_orders.select(F.col("id").alias("order_id"), F.col("customer_id").alias("id")), "order_id").select("id", "seq", "received_at")
+    bought = created.where("accepted AND customer_id IS NOT NULL").select(F.col("customer_id").alias("id"), "seq", "received_at", "final_amount")
+    wrote = posted.where("accepted AND sender_type = 'customer'").select(F.col("customer_id").alias("id"), "seq", F.col("created_at").alias("received_at"))
+    changed = {"shop_customers": changed_customers(people, chat_ids, posts, patches.where("accepted"), bought,
+                                                   union_all([delivered, wrote, bought.drop("final_amount")])).join(gone, "id", "left_anti")}
+
+    p_created, p_off = catalog.create_products(reqs), catalog.deactivate_products(reqs, before["products"])
+    p_updated, p_refused = catalog.update_products(reqs, before["products"]), catalog.product_update_rejects(reqs, before["products"])
+    touched = union_all([p_updated.select("id"), p_off.where("accepted").select(F.col("product_id").alias("id"))]).distinct()
+    changed["products"] = new_products_snapshot(before["products"].join(touched, "id", "left_semi"), p_created, p_updated, p_off, reqs, p_refused).join(
+        p_created.where("accepted").select(F.col("product_id").alias("id"), F.col("seq").cast("string").alias("created_by")), "id", "left")
+
+    left_by = gone.select(F.col("id").alias("customer_id"))
+    touched = union_all([*[df.where("accepted").select(F.col("order_id").alias("id")) for df in (status, cancels, items)],
+                         all_orders.join(left_by, "customer_id", "left_semi").select("id")]).distinct()
+    changed["shop_orders"] = new_orders_snapshot(
+        all_orders.join(touched, "id", "left_semi"), created, status, items, cancels, gone.select(F.col("id").alias("cid"))).join(
+        created.where("accepted").select(F.col("order_id").alias("id"), F.col("seq").cast("string").alias("created_by")), "id", "left")
+
+    moved = rx_status.where("accepted").groupBy(F.col("prescription_id").alias("id")).agg(F.max_by(F.struct(
+        F.col("stored_status").alias("status"), "notes", F.col("received_at").alias("updated_at")), "seq").alias("now"))
+    changed["prescriptions"] = prescribed.join(moved, "id").join(rx_gone, "id", "left_anti").select(
+        *[F.col(f"now.{c}").alias(c) if c in ("status", "notes", "updated_at") else F.col(c) for c in prescribed.columns],
+        F.lit(None).cast("string").alias("created_by"))
+
+    sent = messages.appended_message_rows(posted).join(
+        posted.where("accepted").select(F.col("message_id").alias("id"), F.col("seq").cast("string").alias("created_by")), "id")
+    changed["chat_messages"] = sent.join(left_by, "customer_id", "left_anti")
+    removed = {"shop_customers": gone.select("id"), "prescriptions": rx_gone.select("id"),
+               "chat_messages": before["chat_messages"].select("id", "customer_id").unionByName(
+                   sent.select("id", "customer_id", "created_by"), allowMissingColumns=True).join(left_by, "customer_id", "left_semi").drop("customer_id")}
+    whole = [rows.withColumn("removed", F.lit(False)).unionByName(
+        removed.get(name, rows.select("id").limit(0)).withColumn("removed", F.lit(True)), allowMissingColumns=True) for name, rows in changed.items()]
+
+    def outcome(df: DataFrame, route: str, accepted: str = "accepted", error: F.Column | str = "error") -> DataFrame:
+        return df.select("seq", F.lit(route).alias("route"), F.col(accepted).alias("accepted"),
+                         (F.nullif(F.array_join("errors", ","), F.lit("")) if error == "errors" else F.col(error)).alias("error"))
+
+    def of_rejects(route: str, rejects: DataFrame) -> DataFrame:
+        return outcome(reqs.where(F.col("route") == route).select("seq").join(rejects.select("seq", "error"), "seq", "left")
+                       .withColumn("accepted", F.col("error").isNull()), route)
+
+    first = deletes.join(gone, "id", "left").withColumn("accepted", F.coalesce(F.col("seq") == F.col("gone_at"), F.lit(False))).join(known, "id", "left")
+    refused = F.when(F.col("accepted"), F.lit(None)).when(F.col("known").isNull() | (F.col("seq") > F.col("gone_at")), F.lit("not_found")).otherwise("reply_refused")
     decisions = union_all([
-        created.select("seq", F.lit("orders.create").alias("route"), "accepted",
-                       F.array_join("errors", ",").alias("error")),
-        status.select("seq", F.lit("orders.status").alias("route"), "accepted", "error"),
-        items.select("seq", F.lit("orders.items").alias("route"), "accepted", "error"),
-        cancels.select("seq", F.lit("orders.cancel").alias("route"), "accepted", "error"),
-        p_created.select("seq", F.lit("products.create").alias("route"), "accepted", "error"),
-        p_off.select("seq", F.lit("products.delete").alias("route"), "accepted", "error"),
-        rx_status.select("seq", F.lit("prescriptions.status").alias("route"), "accepted", "error"),
-        rx_deleted.select("seq", F.lit("prescriptions.delete").alias("route"), F.col("deleted").alias("accepted"),
-                          "error"),
-        posted.select("seq", F.lit("messages.create").alias("route"), "accepted",
-                      F.array_join("errors", ",").alias("error")),
-        c_patches.select("seq", F.lit("customers.update").alias("route"), "accepted", "error"),
-        _route_outcomes(reqs, "customers.create", customers.upsert_rejects(reqs)),
-        _route_outcomes(reqs, "products.update", catalog.product_update_rejects(reqs, t.products)),
-        _route_outcomes(reqs, "customers.delete", deletes["rejected"].select("seq", F.lit("rejected").alias("error"))),
-    ])
-    new_orders = new_orders_snapshot(deletes["shop_orders"], created, status, items, cancels, deletes["deleted"])
-    new_products = new_products_snapshot(t.products, p_created, p_updated, p_off, reqs,
-                                         catalog.product_update_rejects(reqs, t.products))
-    rx_moves = rx_status.where("accepted").groupBy(F.col("prescription_id").alias("id")).agg(
-        F.max_by(F.struct(F.col("stored_status").alias("s"), F.col("notes").alias("n"),
-                          F.col("received_at").alias("u")), "seq").alias("m"))
-    removed_rx = rx_deleted.where("deleted").select(F.col("prescription_id").alias("id"))
-    rx = deletes["prescriptions"].join(removed_rx, "id", "left_anti").join(rx_moves, "id", "left")
-    new_rx = rx.select(*[F.coalesce(F.col("m.s"), F.col(c)).alias(c) if c == "status" else
-                         F.when(F.col("m").isNull(), F.col(c)).otherwise(F.col("m.n")).alias(c) if c == "notes" else
-                         F.coalesce(F.col("m.u"), F.col(c)).alias(c) if c == "updated_at" else F.col(c)
-                         for c in t.prescriptions.columns])
-    new_messages = deletes["chat_messages"].unionByName(messages.appended_message_rows(posted))
-    new_customers = new_customers_snapshot(deletes["shop_customers"], c_upserts, c_patches, reqs)
-    snapshots = {"shop_orders": new_orders, "products": new_products, "prescriptions": new_rx,
-                 "chat_messages": new_messages, "shop_customers": new_customers}
-    old = {"shop_orders": t.shop_orders, "shop_customers": t.shop_customers, "chat_messages": t.chat_messages,
-           "prescriptions": t.prescriptions}
-    changes = union_all([derived.table_changes(old[n], snapshots[n], n) for n in CHANGE_TABLES])
+        outcome(created, "orders.create", error="errors"), outcome(status, "orders.status"), outcome(items, "orders.items"),
+        outcome(cancels, "orders.cancel"), outcome(p_created, "products.create"), outcome(p_off, "products.delete"),
+        of_rejects("products.update", p_refused), outcome(rx_status, "prescriptions.status"), outcome(rx_deleted, "prescriptions.delete", "deleted"),
+        outcome(posted, "messages.create", error="errors"), outcome(patches, "customers.update"),
+        of_rejects("customers.create", customers.upsert_rejects(reqs)), outcome(first.withColumn("error", refused), "customers.delete")])
+    *rows, decisions = stored_all([*whole, decisions])
+    return {"decisions": decisions, "changed": dict(zip(changed, rows)), "created": created, "status": status, "items": items, "cancels": cancels}
+
+
+def read_applied(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored table as requests change it: customers' spend is kept in full, beyond the stored column's range."""
+    table = snapshot(spark, base_dir, name)
+    return table.withColumn("total_spent", F.col("total_spent").cast("decimal(20,2)")) if name == "shop_customers" else table
+
+
+def next_snapshot(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """A table with its changed rows exchanged."""
+    kept = before.join(changed.select("id"), "id", "left_anti")
+    return kept.unionByName(changed.where("NOT removed"), allowMissingColumns=True).select(*before.columns)
+
+
+def apply_api_requests(t: Tables) -> dict[str, DataFrame]:
+    """Apply the whole request log: decisions, new snapshots, changes, customer notices and feed events."""
+    before = {name: read_applied(t.spark, t.base_dir, name) for name in APPLIED_TABLES}
+    done = apply_in_order(before, t.api_requests)
+    snapshots = {name: next_snapshot(before[name], rows) for name, rows in done["changed"].items()}
+
+    def touched(df: DataFrame, name: str) -> DataFrame:
+        return df.join(done["changed"][name].select("id"), "id", "left_semi")
+
+    # Rows that no request touched cannot differ.
+    changes = union_all([derived.table_changes(touched(before[n], n), touched(snapshots[n], n), n) for n in CHANGE_TABLES])
     sent = ["seq", "receiver", "language", "type", "text"]
     queued = union_all([x.select(*sent) for x in (
-        orders.order_status_notices(status), notices.cancel_notices(cancels, t.shop_customers),
-        notices.order_confirmations(created, t.shop_customers))])
-    feed = orders.order_activity_feed(created, status, items, cancels, t.shop_customers)
-    summary = (decisions.groupBy("route")
+        orders.order_status_notices(done["status"]), notices.cancel_notices(done["cancels"], t.shop_customers),
+        notices.order_confirmations(done["created"], t.shop_customers))])
+    feed = orders.order_activity_feed(done["created"], done["status"], done["items"], done["cancels"], t.shop_customers)
+    summary = (done["decisions"].groupBy("route")
                .agg(F.count(F.lit(1)).alias("requests"), F.count_if("accepted").alias("accepted"))
                .withColumn("rejected", F.col("requests") - F.col("accepted")))
-    return {"summary": summary, "decisions": decisions, "snapshots": snapshots, "changes": changes,
+    return {"summary": summary, "decisions": done["decisions"], "snapshots": snapshots, "changes": changes,
             "notices": queued, "feed": feed}

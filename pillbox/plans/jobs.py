@@ -19,6 +19,7 @@ from pillbox.plans import apply_requests, sql_views
 from pillbox.session import checkpoint_dir, ensure_utc, materialize, stored
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
+from pillbox.streaming import requests_stream
 
 
 def _tables(spark: SparkSession, base_dir: str) -> T.Tables:
@@ -578,6 +579,19 @@ def apply_api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_requests.apply_api_requests(_tables(spark, base_dir))["summary"]
 
 
+def apply_api_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request log applied as a stream; publishes the new tables and the rejected requests.
+
+    One row per table row that requests created, wrote or removed.
+    """
+    folder = f"{checkpoint_dir(spark)}/requests-{uuid.uuid4().hex}"
+    state = f"{folder}/state"
+    _tables(spark, base_dir).api_requests.write.parquet(f"{folder}/log")  # a stream reads folders only
+    requests_stream.start_request_stream(spark, f"{folder}/log", base_dir, state, f"{folder}/progress").awaitTermination()
+    _publish(spark, requests_stream.current_tables(spark, base_dir, state) | {"rejected_requests": requests_stream.rejected_requests(spark, state)})
+    return requests_stream.applied_rows(spark, state)
+
+
 def table_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_requests.apply_api_requests(_tables(spark, base_dir))["changes"]
 

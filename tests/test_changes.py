@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from pillbox.operators import catalog, customers, prescriptions
 from pillbox.plans import jobs
+from pillbox.sources.images import store_images
 from tests import models
 from tests.oracle import duck, norm
 
@@ -216,26 +220,26 @@ def test_generic_cascade(spark):
     assert res["tables"]["inventory_logs"].count() == 0
 
 
-def test_store_images_copies_admitted_files(spark):
-    import os
-    import tempfile
-    work = tempfile.mkdtemp(prefix="pillbox-uploads-")
-    os.makedirs(os.path.join(work, "in"))
-    # Made-up file contents for the test: a tiny "PNG" and a "PDF".
-    files = {"a.png": b"\x89PNG fake image", "b.pdf": b"%PDF fake document"}
-    for name, data in files.items():
-        with open(os.path.join(work, "in", name), "wb") as fh:
-            fh.write(data)
-    uploads = spark.createDataFrame(
-        [("u1", "a.png", "image/png", 15, "in/a.png", None, None, None),
-         ("u2", "b.pdf", "application/pdf", 18, "in/b.pdf", None, None, None)],
-        "upload_id string, original_name string, mimetype string, size_bytes bigint, path string, "
-        "customer_id string, notes string, uploaded_at timestamp")
-    admitted = prescriptions.ingest_prescription_uploads(uploads)
-    stored = prescriptions.store_images(spark, admitted, os.path.join(work, "in", "*"), os.path.join(work, "store"))
-    rows = spark.read.parquet(os.path.join(work, "store")).collect()
-    assert len(rows) == 1 and bytes(rows[0].content) == files["a.png"] and rows[0].name.endswith(".png")
-    assert stored.count() == 1
+def test_image_store_holds_each_admitted_file_once(spark, tmp_path):
+    # Made-up uploads for the test: equal contents, an empty file, one over the size limit and a document.
+    uploads = [("u1", "a.png", "image/png", 15, b"image"), ("u2", "a.png", "image/png", 15, b"image"), ("u3", "no extension", "image/jpg", 0, b""),
+               ("u4", "b.png", "image/png", 6 << 20, b"large"), ("u5", "c.pdf", "application/pdf", 18, b"%PDF")]
+    for name, *_, data in uploads:
+        (tmp_path / name).write_bytes(data)
+    manifest = spark.createDataFrame([(*u[:4], "same path", None, None, None) for u in uploads],
+                                     "upload_id string, original_name string, mimetype string, size_bytes bigint, path string, "
+                                     "customer_id string, notes string, uploaded_at timestamp")
+    admitted = prescriptions.ingest_prescription_uploads(manifest).withColumn("file", F.concat(F.lit(f"{tmp_path}/"), "upload_id"))
+    before = None
+    for _ in range(2):  # a second run finds everything in place
+        found = {r.upload_id: r for r in store_images(admitted, f"{tmp_path}/store").collect()}
+        files = {f.name: (f.read_bytes(), f.stat().st_mtime_ns) for f in (tmp_path / "store").iterdir()}
+        assert before in (None, files)
+        before = files
+    assert {i: files[r.image_url.removeprefix("/uploads/")][0] for i, r in found.items()} == {"u1": b"image", "u2": b"image", "u3": b""}
+    assert len(files) == 3 and found["u1"].image_url.endswith(".png")
+    assert found["u1"].sha256 == hashlib.sha256(b"image").hexdigest() and found["u1"].bytes_stored == 5
+    assert all((tmp_path / name).exists() for name, *_ in uploads) and not list((tmp_path / "store.incoming").iterdir())
 
 
 def test_insert_rows_fills_defaults(spark):

@@ -7,9 +7,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from pillbox.operators import catalog, customers, orders
+from pillbox.operators import catalog, orders
 from pillbox.plans import apply_requests
 from pillbox.sources.tables import with_defaults
+from tests.models import Shop
 
 START = datetime.datetime(2025, 5, 1)
 
@@ -54,16 +55,57 @@ def test_rejected_product_patch_leaves_no_status(spark):
     assert (row.name, row.status) == ("Pills", "active")
 
 
+def everything(spark):
+    stored, people = shop(spark)
+    empty = {name: with_defaults(spark.createDataFrame([], "id string"), name, F.lit(START)) for name in apply_requests.APPLIED_TABLES}
+    return empty | {"shop_orders": stored, "shop_customers": people}
+
+
 def test_last_request_that_sets_a_customer_field_wins(spark):
-    stored = shop(spark)[1]
     requests = log(spark, ("PUT", "customers/a", {"phone": "9", "name": "Old"}),
                    ("POST", "customers", {"viber_id": "chat", "address": "Road"}),
                    ("POST", "customers", {"viber_id": "chat", "name": "New"}), ("PUT", "customers/b", {"name": "Bo"}))
-    found = apply_requests.new_customers_snapshot(stored, customers.upsert_customers(requests, stored),
-                                                  customers.update_customers(requests, stored), requests)
+    found = apply_requests.apply_in_order(everything(spark), requests)["changed"]["shop_customers"]
     assert {r.id: (r.name, r.phone, r.address) for r in found.collect()} == {"a": ("New", "9", "Road"), "b": ("Bo", "2", "Road")}
 
 
+def apply_calls(spark, tables, *calls):
+    """Tables after the calls and the error of each, with the same from the one-at-a-time model."""
+    requests = log(spark, *calls)
+    done = apply_requests.apply_in_order(tables, requests)
+    names = {"shop_customers": "customers", "products": "products", "shop_orders": "orders", "prescriptions": "prescriptions", "chat_messages": "messages"}
+    model = Shop({names[n]: {r.id: r.asDict(recursive=True) for r in t.collect()} for n, t in tables.items()})
+    for r in requests.orderBy("seq").collect():
+        model.apply(r.asDict())
+    errors = {r.seq: r.error for r in done["decisions"].collect()}
+    assert errors == model.errors
+    found = {(n, r.created_by or r.id) for n, rows in done["changed"].items() for r in rows.collect()}
+    assert found == set(model.touched)
+    people = {r.created_by or r.id: (r.viber_id, r.name, r.last_active) for r in done["changed"]["shop_customers"].where("NOT removed").collect()}
+    assert people == {k: (row["viber_id"], row["name"], row["last_active"]) for (n, k), row in model.touched.items() if n == "shop_customers" and row}
+    return errors
+
+
+def test_requests_meet_in_their_customers(spark):
+    tables = everything(spark)
+    tables["shop_customers"] = table(spark, "shop_customers", "id string, viber_id string, name string", *[(c, f"chat-{c}", c) for c in "abcdefuvwxyz"])
+    # v replies to u, w to v, x to itself, y and z to each other.
+    tables["chat_messages"] = table(spark, "chat_messages", "id string, customer_id string, reply_to_message_id string", *[
+        ("1", "u", None), ("2", "v", "1"), ("3", "w", "2"), ("4", "x", None), ("5", "x", "4"), ("6", "y", "7"), ("7", "z", "6")])
+    tables["prescriptions"] = table(spark, "prescriptions", "id string, customer_id string", ("r", "u"), ("s", "x"))
+    chat_ids = [("PUT", "customers/b", {"viber_id": "chat-a"}), ("PUT", "customers/a", {"viber_id": "new"}), ("PUT", "customers/b", {"viber_id": "chat-a"}),
+                ("PUT", "customers/c", {"viber_id": "chat-b"}), ("POST", "customers", {"viber_id": "chat-c", "name": "Cy"}),
+                ("PUT", "customers/c", {"viber_id": "chat-c"}), ("DELETE", "customers/d", None), ("PUT", "customers/e", {"viber_id": "chat-d"}),
+                ("PUT", "customers/d", {"name": "late"}), ("POST", "customers", {"viber_id": "chat-e"}), ("POST", "customers", {"viber_id": "chat-a", "name": "Bo"}),
+                ("PUT", "customers/f", {"viber_id": "chat-f"}), ("PUT", "customers/e", {"viber_id": "chat-e"}), ("POST", "customers", {"viber_id": "chat-d", "name": "E"})]
+    deletes = [("DELETE", f"customers/{c}", None) for c in "uvwvu" + "xyz" + "wu"]
+    deletes += [("PATCH", "prescriptions/r/status", {"status": "pending"}), ("POST", "messages", {"customer_id": "u", "sender_type": "bot", "message_text": "x"})]
+    errors = apply_calls(spark, tables, *chat_ids, *deletes)
+    assert {i: errors[i] for i in range(14) if errors[i]} == {0: "viber_id_taken", 5: "viber_id_taken", 8: "not_found", 12: "viber_id_taken"}
+    assert [errors[i] for i in range(14, 26)] == ["reply_refused", "reply_refused", None, None, None, None, "reply_refused", "reply_refused",
+                                                  "not_found", "not_found", "not_found", "unknown_customer"]
+
+
 def test_huge_and_zero_numbers_decide_only_their_own_request(spark):
     def order(**line):
         item = {"product_id": "p", "name": "Pill", "quantity": 1, "price": 2} | line
