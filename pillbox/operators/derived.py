@@ -26,9 +26,9 @@ def floored_state(events: DataFrame, key: str, ts: str, tie: str, amount: str) -
     share of the events is spread over many tasks, and later events can be folded
     onto a saved state without revisiting earlier ones.
     """
-    month = F.coalesce(F.date_trunc("month", F.col(ts)), F.lit("0001-01-01").cast("timestamp"))
+    month = F.coalesce(F.date_trunc("month", F.col(ts)), F.lit("9999-12-01").cast("timestamp"))  # undated events come last
     e = events.withColumn("_bucket", month)
-    w_in = (Window.partitionBy(key, "_bucket").orderBy(F.col(ts).asc_nulls_first(), F.col(tie).asc())
+    w_in = (Window.partitionBy(key, "_bucket").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_row = e.withColumn("_run", F.sum(amount).over(w_in))
     buckets = per_row.groupBy(key, "_bucket").agg(F.sum(amount).alias("_s"), F.min("_run").alias("_low"))
@@ -122,6 +122,16 @@ def write_order_stats(customers: DataFrame, stats: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
+def count_new_orders(customers: DataFrame, created: DataFrame) -> DataFrame:
+    """The customer snapshot after accepted new orders: one order more and its amount each, and the time of the last one."""
+    new = created.where("accepted").groupBy(F.col("customer_id").alias("id")).agg(
+        F.count("*").alias("n"), F.sum("final_amount").alias("amount"), F.max_by("received_at", "seq").alias("seen"))
+    counted = {"total_orders": (F.coalesce("total_orders", F.lit(0)) + F.col("n")).cast("int"), "last_active": F.col("seen"),
+               "total_spent": F.greatest(F.coalesce("total_spent", F.lit(0)) + F.col("amount"), F.lit(0)).cast("decimal(20,2)")}
+    return customers.join(new, "id", "left").select(*[
+        F.when(F.col("n").isNull(), F.col(c)).otherwise(counted[c]).alias(c) if c in counted else F.col(c) for c in customers.columns])
+
+
 def product_stock_from_ledger(products: DataFrame, logs: DataFrame) -> DataFrame:
     """Each product's stock becomes the ``new_stock`` of its latest ledger row (by time, then id)."""
     last = (logs.where(F.col("product_id").isNotNull()).groupBy("product_id")

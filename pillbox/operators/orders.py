@@ -341,7 +341,11 @@ def order_activity_feed(created: DataFrame, status_updates: DataFrame, item_appe
             "order_id", "order_number", "customer_id", "total_amount", "status",
             F.struct(F.col("customer_id").alias("id"), F.col("cname").alias("name")).alias("customer"))),
     ]
-    s = status_updates.where("accepted")
+    # A cancellation in between is a change too.
+    moves = (status_updates.where("accepted").withColumn("to", F.col("new_status"))
+             .unionByName(cancels.where("accepted").select("seq", "order_id", F.lit("cancelled").alias("to")), allowMissingColumns=True))
+    s = (keyed_scan(moves, "order_id", "seq", [Scan("from", "to", "last", inclusive=False)]).where("accepted")
+         .withColumn("previous_status", F.coalesce("from", "previous_status")))
     frames += [
         event(s, "order_updated", "all", F.col("customer_name"), F.struct(
             "order_id", F.col("new_status").alias("status"), "previous_status", "notes")),

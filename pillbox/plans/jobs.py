@@ -19,6 +19,7 @@ from pillbox.plans import apply_requests, sql_views
 from pillbox.session import checkpoint_dir, ensure_utc, materialize, stored
 from pillbox.sources import tables as T
 from pillbox.sources import webhooks
+from pillbox.sources.requests import with_route
 from pillbox.streaming import requests_stream
 
 
@@ -270,27 +271,45 @@ def _order_requests(t: T.Tables):
     return created, status, items, cancels
 
 
+def _publish_orders(t: T.Tables, **results: DataFrame) -> None:
+    """Write the orders as the given route results leave them, and the refused requests."""
+    nothing = t.api_requests.where(F.lit(False))
+    created = results.get("created", orders.create_orders(nothing, t.shop_customers, t.shop_orders))
+    status = results.get("status", orders.update_order_status(nothing, t.shop_orders, t.shop_customers))
+    items = results.get("items", orders.append_order_items(nothing, t.shop_orders))
+    cancels = results.get("cancels", orders.cancel_orders(nothing, t.shop_orders, t.shop_customers))
+    after = apply_requests.new_orders_snapshot(t.shop_orders, created, status, items, cancels, t.shop_customers.limit(0).select(F.col("id").alias("cid")))
+    rejects = {"rejected_requests": result.where("NOT accepted") for result in results.values()}
+    _publish(t.spark, {"shop_orders": after} | rejects)
+
+
 def create_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders).select(
-        *orders.CREATE_ORDER_COLUMNS)
+    created = stored(orders.create_orders(t.api_requests, t.shop_customers, t.shop_orders))
+    _publish_orders(t, created=created)
+    _publish(spark, {"shop_customers": derived.count_new_orders(t.shop_customers, created)})
+    return created.select(*orders.CREATE_ORDER_COLUMNS)
 
 
 def update_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers).select(
-        *orders.UPDATE_ORDER_STATUS_COLUMNS)
+    status = stored(orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers))
+    _publish_orders(t, status=status)
+    return status.select(*orders.UPDATE_ORDER_STATUS_COLUMNS)
 
 
 def append_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return orders.append_order_items(t.api_requests, t.shop_orders).select(*orders.APPEND_ORDER_ITEMS_COLUMNS)
+    items = stored(orders.append_order_items(t.api_requests, t.shop_orders))
+    _publish_orders(t, items=items)
+    return items.select(*orders.APPEND_ORDER_ITEMS_COLUMNS)
 
 
 def cancel_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers).select(
-        *orders.CANCEL_ORDERS_COLUMNS)
+    cancels = stored(orders.cancel_orders(t.api_requests, t.shop_orders, t.shop_customers))
+    _publish_orders(t, cancels=cancels)
+    return cancels.select(*orders.CANCEL_ORDERS_COLUMNS)
 
 
 def assign_order_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,7 +331,9 @@ def order_status_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     created, status, items, cancels = _order_requests(t)
-    return orders.order_activity_feed(created, status, items, cancels, t.shop_customers)
+    feed = stored(orders.order_activity_feed(created, status, items, cancels, t.shop_customers))
+    _publish(spark, {"activity_feed": feed})
+    return feed
 
 
 def render_order_confirmations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,17 +363,30 @@ def prescription_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ products, customers, prescriptions, messages
 
+def _publish_products(t: T.Tables, route: str) -> None:
+    """Write the products as the requests of one route leave them, and that route's refused updates."""
+    reqs = with_route(t.api_requests).where(F.col("route") == route)
+    refused = catalog.product_update_rejects(reqs, t.products)
+    after = apply_requests.new_products_snapshot(t.products, catalog.create_products(reqs), catalog.update_products(reqs, t.products),
+                                                 catalog.deactivate_products(reqs, t.products), reqs, refused)
+    _publish(t.spark, {"products": after, "rejected_requests": refused})
+
+
 def create_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.create_products(_tables(spark, base_dir).api_requests).select(*catalog.CREATE_PRODUCTS_COLUMNS)
+    t = _tables(spark, base_dir)
+    _publish_products(t, "products.create")
+    return catalog.create_products(t.api_requests).select(*catalog.CREATE_PRODUCTS_COLUMNS)
 
 
 def update_products(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
+    _publish_products(t, "products.update")
     return catalog.update_products(t.api_requests, t.products)
 
 
 def deactivate_products(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
+    _publish_products(t, "products.delete")
     return catalog.deactivate_products(t.api_requests, t.products).select(*catalog.DEACTIVATE_PRODUCTS_COLUMNS)
 
 
@@ -372,8 +406,9 @@ def update_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return customers.delete_customers(t.api_requests, t.shop_customers, t.shop_orders, t.prescriptions,
-                                      t.chat_messages)["summary"]
+    done = customers.delete_customers(t.api_requests, t.shop_customers, t.shop_orders, t.prescriptions, t.chat_messages)
+    _publish(spark, {name: done[name] for name in ("shop_customers", "shop_orders", "prescriptions", "chat_messages")})
+    return done["summary"]
 
 
 def update_prescription_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,7 +419,10 @@ def update_prescription_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return prescriptions.delete_prescriptions(t.api_requests, t.prescriptions)
+    deleted = stored(prescriptions.delete_prescriptions(t.api_requests, t.prescriptions))
+    gone = deleted.where("deleted").select(F.col("prescription_id").alias("id"))
+    _publish(spark, {"prescriptions": t.prescriptions.join(gone, "id", "left_anti")})
+    return deleted
 
 
 def ingest_prescription_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -394,14 +432,22 @@ def ingest_prescription_uploads(spark: SparkSession, base_dir: str) -> DataFrame
 
 def create_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    admitted = prescriptions.ingest_prescription_uploads(t.prescription_uploads)
-    return prescriptions.create_prescriptions(admitted, t.shop_customers).select(
-        *prescriptions.CREATE_PRESCRIPTIONS_COLUMNS)
+    created = stored(prescriptions.create_prescriptions(
+        prescriptions.ingest_prescription_uploads(t.prescription_uploads), t.shop_customers))
+    rows = created.where("accepted").withColumn("id", F.col("prescription_id"))
+    _publish(spark, {"prescriptions": T.insert_rows(t.prescriptions, rows, "prescriptions", F.col("created_at"))})
+    return created.select(*prescriptions.CREATE_PRESCRIPTIONS_COLUMNS)
 
 
 def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return messages.append_messages(t.api_requests, t.shop_customers).select(*messages.APPEND_MESSAGES_COLUMNS)
+    posted = stored(messages.append_messages(t.api_requests, t.shop_customers))
+    after = t.chat_messages.unionByName(messages.appended_message_rows(posted))
+    active = posted.where("accepted AND sender_type = 'customer'").groupBy(F.col("customer_id").alias("id")).agg(
+        F.max_by("created_at", "seq").alias("seen"))
+    people = t.shop_customers.join(active, "id", "left").withColumn("last_active", F.coalesce("seen", "last_active"))
+    _publish(spark, {"chat_messages": after, "shop_customers": people.select(*t.shop_customers.columns)})
+    return posted.select(*messages.APPEND_MESSAGES_COLUMNS)
 
 
 # ------------------------------------------------------------------ derived state
@@ -409,7 +455,9 @@ def append_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_order_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     status = orders.update_order_status(t.api_requests, t.shop_orders, t.shop_customers)
-    return derived.customer_order_stats(t.shop_orders, status)
+    stats = stored(derived.customer_order_stats(t.shop_orders, status))
+    _publish(spark, {"shop_customers": derived.write_order_stats(t.shop_customers, stats)})
+    return stats
 
 
 def customer_order_stats_incremental(spark: SparkSession, base_dir: str, split: str = "2026-01-01") -> DataFrame:
@@ -425,7 +473,9 @@ def customer_order_stats_incremental(spark: SparkSession, base_dir: str, split:
 
 def product_stock_from_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return derived.product_stock_from_ledger(t.products, t.inventory_logs)
+    stock = stored(derived.product_stock_from_ledger(t.products, t.inventory_logs))
+    _publish(spark, {"products": t.products.drop("stock").join(stock.select("id", "stock"), "id").select(*t.products.columns)})
+    return stock
 
 
 def customer_last_active(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -576,7 +626,11 @@ def purge_cancelled_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ whole-log application and SQL access
 
 def apply_api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return apply_requests.apply_api_requests(_tables(spark, base_dir))["summary"]
+    """Apply the whole request log, publish all that follows from it and count the requests of every route."""
+    done = apply_requests.apply_api_requests(_tables(spark, base_dir))
+    _publish(spark, done["snapshots"] | {"rejected_requests": done["decisions"].where("NOT accepted"), "outbox": done["notices"],
+                                         "activity_feed": done["feed"]})
+    return done["summary"]
 
 
 def apply_api_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:

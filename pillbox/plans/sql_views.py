@@ -1,9 +1,9 @@
 """Register the reporting views and table functions so SQL clients can call them by name.
 
 The snapshots become temporary views under their table names, the five reports
-become temporary views, and two SQL table functions are defined over them:
-``get_low_stock_products(threshold)`` and
-``get_customer_order_history(customer_uuid, limit_count)``.
+become temporary views, and SQL table functions are defined over them:
+``get_low_stock_products(threshold)``, ``get_customer_order_history(customer_uuid, limit_count)`` for one
+customer and ``get_order_histories(limit_count)`` for all, to be joined with any table of customers.
 """
 
 from __future__ import annotations
@@ -35,6 +35,17 @@ RETURN SELECT id, order_number, final_amount, status, created_at, items_count FR
        WHERE rn <= limit_count
 """
 
+# One row number per customer, cut at the limit before anything is sent, so no customer is too busy for it.
+ORDER_HISTORIES_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION get_order_histories(limit_count INT DEFAULT 10)
+RETURNS TABLE (customer_id STRING, rank INT, order_id STRING, order_number STRING, total_amount DECIMAL(10,2), status STRING,
+               created_at TIMESTAMP, items_count INT)
+RETURN SELECT customer_id, rn, id, order_number, final_amount, status, created_at, CAST(size(items) AS INT) FROM (
+         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, id DESC) AS rn
+         FROM shop_orders WHERE customer_id IS NOT NULL)
+       WHERE rn <= limit_count
+"""
+
 
 def refresh_report_tables(spark: SparkSession, t: Tables) -> DataFrame:
     """Register snapshots, reports and table functions; returns each report with its row count.
@@ -57,6 +68,7 @@ def refresh_report_tables(spark: SparkSession, t: Tables) -> DataFrame:
         df.createOrReplaceTempView(name)
     spark.sql(LOW_STOCK_FUNCTION)
     spark.sql(ORDER_HISTORY_FUNCTION)
+    spark.sql(ORDER_HISTORIES_FUNCTION)
     counts = [spark.sql(f"SELECT '{n}' AS name, 'view' AS kind, COUNT(*) AS row_count FROM {n}")
               for n in REPORT_VIEWS]
     counts.append(spark.sql("SELECT 'get_low_stock_products' AS name, 'function' AS kind, COUNT(*) AS row_count "

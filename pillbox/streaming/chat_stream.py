@@ -158,9 +158,10 @@ def handle_batch(spark: SparkSession, out_dir: str, base_customers_dir: str):
         decided = batch.persist()
         routed = chat.route_webhook_events(decided)
         customers = _current_customers(spark, out_dir, base, batch_id)
-        upserts = chat.chat_customer_upserts(routed, customers)
+        now = chat.chat_customer_upserts(routed, customers)
+        # Reported as new are customers unknown when the stream began; only those unknown now get a new row.
         known = base.select(F.col("viber_id"), F.lit(True).alias("_stored")).where("viber_id is not null").distinct()
-        upserts = upserts.join(known, "viber_id", "left").withColumn("is_new", F.col("_stored").isNull()).drop(
+        upserts = now.join(known, "viber_id", "left").withColumn("is_new", F.col("_stored").isNull()).drop(
             "_stored")
         stored = chat.store_incoming_messages(routed, customers)
         outputs = {
@@ -177,7 +178,7 @@ def handle_batch(spark: SparkSession, out_dir: str, base_customers_dir: str):
         # Only the customers this batch touched are written; the current table is the
         # stored one overlaid with the latest written row of each customer.
         touched = upserts.select("viber_id").distinct()
-        changed = chat.upserted_customer_rows(upserts, customers).join(touched, "viber_id", "left_semi")
+        changed = chat.upserted_customer_rows(now, customers).join(touched, "viber_id", "left_semi")
         changed.write.mode("overwrite").parquet(f"{out_dir}/customer_changes/batch={batch_id}")
         decided.unpersist()
 

@@ -29,7 +29,7 @@ def _model_stats(data):
     for o in data["orders"].values():
         if o["customer_id"] is not None:
             t = o["created_at"]
-            events.append((o["customer_id"], (t is not None, t or dt.datetime.min.replace(tzinfo=dt.timezone.utc)),
+            events.append((o["customer_id"], (t is None, t or dt.datetime.min.replace(tzinfo=dt.timezone.utc)),
                            0, o["id"], "insert", o["final_amount"] or Decimal(0), t))
     status = models.model_update_order_status(data)
     by_seq = {r["seq"]: r for r in data["requests"]}
@@ -39,7 +39,7 @@ def _model_stats(data):
             oid = r["path"].split("/")[3]
             cid = data["orders"][oid]["customer_id"]
             if cid is not None:
-                events.append((cid, (True, r["received_at"]), 1, seq, "delivered", Decimal(0), r["received_at"]))
+                events.append((cid, (False, r["received_at"]), 1, seq, "delivered", Decimal(0), r["received_at"]))
     out = {}
     for cid, when, kind, tie, what, amount, ts in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
         s = out.setdefault(cid, {"n": 0, "spent": Decimal(0), "last": None})

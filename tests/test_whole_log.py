@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pillbox.operators import reports
 from pillbox.plans import apply_requests, jobs
 from pillbox.sources.tables import Tables
 from tests.oracle import duck
@@ -53,3 +54,6 @@ def test_refresh_report_tables_registers_names(spark, small_dir):
     cid = spark.sql("SELECT customer_id FROM shop_orders WHERE customer_id IS NOT NULL LIMIT 1").first()[0]
     hist = spark.sql("SELECT * FROM get_customer_order_history(:c, 3)", args={"c": cid}).collect()
     assert 1 <= len(hist) <= 3
+    histories = spark.sql("SELECT h.* FROM get_order_histories(4) h")
+    expected = reports.customer_order_history(Tables(spark, small_dir).shop_orders, 4)
+    assert sorted(map(tuple, histories.collect())) == sorted(map(tuple, expected.collect()))
