@@ -599,6 +599,8 @@ def build_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
                                                F.col("type").alias("content_type"),
                                                F.col("text").alias("content_text")),
     })
+    built = {name: stored(rows) for name, rows in built.items()}
+    _publish(spark, built)
     return built["outbox"]
 
 

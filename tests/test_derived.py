@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pillbox.operators import derived
 from pillbox.plans import jobs
@@ -119,3 +120,13 @@ def test_counters_written_into_snapshot(spark, small_dir):
     for s in stats.collect():
         if s.customer_id in rows:
             assert rows[s.customer_id].total_orders == s.total_orders
+
+
+def test_undated_orders_count_last_in_full_and_incremental_runs(spark):
+    orders = spark.createDataFrame([("a", "x", 100, "2025-01-01"), ("b", "x", -50, None)], "id string, customer_id string, final_amount int, day string")
+    orders = orders.withColumn("created_at", F.col("day").cast("timestamp"))
+    none = spark.createDataFrame([], "accepted boolean, new_status string, order_customer_id string, received_at timestamp")
+    full = derived.customer_order_stats(orders, none).first()
+    first = derived.customer_order_stats(orders.where("created_at IS NOT NULL"), none)
+    later = derived.update_order_stats(first, derived.order_stats_state(orders.where("created_at IS NULL"), none)).first()
+    assert full.total_spent == later.total_spent == 50 and full.total_orders == later.total_orders == 2

@@ -106,6 +106,15 @@ def test_requests_meet_in_their_customers(spark):
                                                   "not_found", "not_found", "not_found", "unknown_customer"]
 
 
+def test_feed_names_the_status_that_a_cancellation_left(spark):
+    stored, people = shop(spark)
+    requests = log(spark, ("DELETE", "orders/o", {}), ("PATCH", "orders/o/status", {"status": "ready"}))
+    feed = orders.order_activity_feed(orders.create_orders(requests, people, stored), orders.update_order_status(requests, stored, people),
+                                      orders.append_order_items(requests, stored), orders.cancel_orders(requests, stored, people), people)
+    change = json.loads(feed.where("event = 'order_status_changed'").first().payload)
+    assert (change["old_status"], change["new_status"]) == ("cancelled", "ready")
+
+
 def test_huge_and_zero_numbers_decide_only_their_own_request(spark):
     def order(**line):
         item = {"product_id": "p", "name": "Pill", "quantity": 1, "price": 2} | line

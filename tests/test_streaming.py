@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import time
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pillbox.plans import jobs
 from pillbox.sources import tables as T
-from pillbox.streaming.chat_stream import read_webhook_log, start_chat_stream, typed_stream
+from pillbox.sources import webhooks
+from pillbox.streaming.chat_stream import handle_batch, read_webhook_log, start_chat_stream, typed_stream
 from pillbox.streaming.activity_stream import current_activity, start_customer_activity
 from pillbox.streaming.counters_stream import current_counters, start_order_counters
 from pillbox.streaming.telemetry_stream import start_service_metrics
@@ -140,3 +142,19 @@ def test_late_chat_events_are_parsed_once(spark):
          .option("path", work + "/out").option("checkpointLocation", work + "/ckpt").trigger(availableNow=True)
          .start().awaitTermination())
     assert sorted(r.seq for r in spark.read.parquet(work + "/out").collect()) == [1, 5, 7]
+
+
+def test_returning_new_customer_is_stored_once(spark, tmp_path):
+    base = T.with_defaults(spark.createDataFrame([], "id string"), "shop_customers", F.lit(None))
+    base.write.parquet(T.table_path(str(tmp_path), "shop_customers"))
+    handle = handle_batch(spark, f"{tmp_path}/out", str(tmp_path))
+    # Made-up messages of one new sender in two micro-batches.
+    for batch, (day, name) in enumerate([("2025-06-01", "Old"), ("2025-06-02", "New")]):
+        typed = webhooks.typed_events(webhooks.parse_body(spark.createDataFrame([(batch, day, json.dumps(
+            {"event": "message", "timestamp": 1, "message_token": batch, "sender": {"id": "s", "name": name}, "message": {"type": "text", "text": "hi"}}))],
+            "seq long, day string, body string").select("seq", F.col("day").cast("timestamp").alias("received_at"),
+                                                        F.lit("application/json").alias("content_type"), "body")))
+        handle(typed.withColumn("admitted", F.lit(True)), batch)
+        rows = spark.read.parquet(f"{tmp_path}/out/customer_changes/batch={batch}").collect()
+        assert [(r.viber_id, r.name) for r in rows] == [("s", name)]
+    assert rows[0].first_seen.day == 1 and rows[0].last_active.day == 2
