@@ -1,10 +1,11 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-The vocabulary holds the terms that occur mostly in toxic labelled documents; document
-frequencies come from the whole corpus. Labelled examples form an inverted index in blocks. The largest weight of each term in a block bounds every cosine
-in it, so the search visits blocks by falling bound and stops when none can still hold a
+Every term of a whole text counts. A term weighs more the fewer documents have it, and the
+more its use differs between toxic and clean examples. Labelled examples form an inverted
+index in blocks. The largest weight of each term in a block bounds every cosine in it, so a
+search first reads the most promising blocks and then only those that may still hold a
 nearer example: the result is that of comparing with all examples. The nearest examples
-vote by cosine, and their ids are returned as evidence.
+vote by squared cosine, and their ids are returned as evidence.
 """
 
 from __future__ import annotations
@@ -18,19 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pillbox.llm.words import LOWER, find_words, map_texts, span_hashes, text_bytes
+from pillbox.llm.words import LOWER, find_words, map_texts, slices, span_hashes, text_bytes
 from pillbox.session import stored
 
-#: Labelled documents used as examples, at most.
-MAX_EXAMPLES = 20_000
-#: Terms in the vocabulary, at most, and how much (log-likelihood ratio) and in how many labelled documents they must tell.
-MAX_TERMS = 2_000
-MIN_EVIDENCE = 24.0
-MIN_DOCUMENTS = 4
-#: More than this share of the labelled documents with the term must be toxic.
-MIN_TOXIC_SHARE = 0.5
+#: Labelled documents used as examples, at most: half of them toxic, half clean.
+MAX_EXAMPLES = 4_000
+#: Log-likelihood ratio at which a term's use clearly differs between labels, and the weight of terms whose use does not.
+CLEAR_EVIDENCE = 24.0
+PLAIN_WEIGHT = 0.05
 NEAREST = 25
-BLOCK = 64
+BLOCK = 32
+#: Blocks read before the bounds decide about the others.
+FIRST_BLOCKS = 4
 #: Votes of the overall toxic share that every decision starts from.
 PRIOR_VOTES = 0.5
 
@@ -38,12 +38,21 @@ IS_TERM = np.zeros(256, bool)
 IS_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and hash of every term: runs of letters and digits, A-Z lower-cased."""
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, hash and count of every distinct term of each text, in that order.
+
+    Terms are runs of letters and digits, with A-Z lower-cased.
+    """
     data, bounds = text_bytes(texts)
     data = LOWER[data]
-    terms = find_words(data, bounds, IS_TERM)
-    return terms.rows, span_hashes(data, terms.starts, terms.ends)
+    spans = find_words(data, bounds, IS_TERM)
+    rows, hashes = spans.rows, span_hashes(data, spans.starts, spans.ends)
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    first = np.ones(len(rows), bool)
+    first[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    places = np.flatnonzero(first)
+    return rows[places], hashes[places], np.diff(np.append(places, len(rows)))
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
@@ -52,63 +61,89 @@ def _lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
-    rows, hashes = _text_terms(texts)
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    first = np.ones(len(rows), bool)
-    first[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return [_lists(hashes[first].view(np.int64), rows[first], len(texts))]
-
+def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in the sorted ``vocabulary``, -1 where it is missing."""
+    if not len(vocabulary):
+        return np.full(len(hashes), -1)
+    places = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[places] == hashes, places, -1)
 
-def telling_terms(examples: DataFrame, text_column: str, max_terms: int = MAX_TERMS) -> np.ndarray:
-    """Sorted hashes of the terms that best tell toxic rows of ``examples`` (``label`` 1) from clean ones (0)."""
-    totals = dict(examples.groupBy("label").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        return np.zeros(0, np.uint64)
-    seen = (map_texts(examples, ["label"], text_column, _distinct_terms, "terms array<long>")
-            .select("label", F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.sum("label").cast("double").alias("a"), F.sum(1 - F.col("label")).cast("double").alias("b")))
-    n = toxic + clean
-    both = F.col("a") + F.col("b")
 
-    def part(found, expected):  # of the log-likelihood ratio
-        return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start to before its stop, end to end, and the length of each range."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
-    told = 2 * (part(F.col("a"), both * toxic / n) + part(F.col("b"), both * clean / n)
-                + part(toxic - F.col("a"), (n - both) * toxic / n) + part(clean - F.col("b"), (n - both) * clean / n))
-    chosen = seen.where(both >= MIN_DOCUMENTS).withColumn("told", told).where((F.col("told") >= MIN_EVIDENCE) & (F.col("a") > MIN_TOXIC_SHARE * both))
-    rows = chosen.orderBy(F.desc("told"), "term").select("term").limit(max_terms).toPandas()
-    return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
 
+def choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id, label, votes`` of at most ``max_examples`` labelled documents, half of them for each label.
 
-def term_counts(docs: DataFrame, vocabulary: np.ndarray, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id, terms, counts``: places in ``vocabulary`` of the terms in each whole text, and how often each occurs."""
-    def count(texts: pa.Array) -> list[pa.Array]:
-        rows, hashes = _text_terms(texts)
-        places = np.searchsorted(vocabulary, hashes)
-        known = np.zeros(len(hashes), bool) if not len(vocabulary) else vocabulary[np.minimum(places, len(vocabulary) - 1)] == hashes
-        keys, counts = np.unique(rows[known] * np.int64(max(len(vocabulary), 1)) + places[known], return_counts=True)
-        rows, terms = np.divmod(keys, np.int64(max(len(vocabulary), 1)))
-        return [_lists(terms.astype(np.int32), rows, len(texts)), _lists(counts.astype(np.int32), rows, len(texts))]
+    Where a label has more, a hash of the id chooses. ``votes`` makes up for that: the
+    votes of all examples are shared between the labels as all labelled documents are.
+    """
+    known = stored(labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+                   .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")))
+    totals = dict(known.groupBy("label").count().collect())
+    most = max_examples // 2
+    # Four standard deviations below the bound, so that chance does not cross it.
+    shares = {label: 1.0 if n <= most else max(most - 4 * most**0.5, 1) / n for label, n in totals.items()}
+    drawn = sum(shares[label] * n for label, n in totals.items())
+    share = F.lit(1.0)
+    for label, part in shares.items():
+        share = F.when(F.col("label") == label, part).otherwise(share)
+    return (known.withColumn("share", share).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+            .select("doc_id", "label", (F.lit(drawn / max(sum(totals.values()), 1)) / F.col("share")).alias("votes")))
+
+
+def document_frequencies(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of rows, and how many of them have each term of ``vocabulary``; every task sends its sums only."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared.value
+        found = np.zeros(len(terms) + 1, np.int64)  # the last one counts rows
+        for batch in batches:
+            for first, stop in slices(batch.column(0)):
+                places = _places(terms, text_terms(batch.column(0).slice(first, stop - first))[1])
+                found[:-1] += np.bincount(places[places >= 0], minlength=len(terms))
+                found[-1] += stop - first
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "n"])
+
+    sums = (docs.select(F.col(text_column).cast("string")).mapInArrow(count, "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+    totals = np.zeros(len(vocabulary) + 1, np.int64)
+    totals[sums["term"].to_numpy(np.int64)] = sums["n"]
+    return int(totals[-1]), totals[:-1]
+
+
+def label_evidence(toxic_with: np.ndarray, clean_with: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """Log-likelihood ratio of each term: 0 where toxic and clean examples have it equally often."""
+    n, both = max(toxic + clean, 1), toxic_with + clean_with
+
+    def part(found, expected):
+        return np.where(found > 0, found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-300)), 0.0)
+
+    return np.maximum(2 * (part(toxic_with, both * toxic / n) + part(clean_with, both * clean / n)
+                           + part(toxic - toxic_with, (n - both) * toxic / n) + part(clean - clean_with, (n - both) * clean / n)), 0.0)
 
-    return map_texts(docs, [id_column], text_column, count, "terms array<int>, counts array<int>").withColumnRenamed(id_column, "doc_id")
 
+class ExampleIndex(NamedTuple):
+    """Distinct example vectors as an inverted index in blocks, with each one's votes and smallest document id.
 
-class Block(NamedTuple):
-    """Examples of one block: its terms and their weights in each example."""
+    Term ``t`` has the entries from ``entries[t]`` on, one per block that has it, with its largest
+    weight there; entry ``e`` has the postings from ``postings[e]`` on, one per example.
+    """
 
-    terms: np.ndarray
+    vocabulary: np.ndarray
+    term_weights: np.ndarray
+    unseen_weight: float
+    entries: np.ndarray
+    blocks: np.ndarray
+    peaks: np.ndarray
+    postings: np.ndarray
+    examples: np.ndarray
     weights: np.ndarray
-
-
-class ExampleIndex(NamedTuple):
-    """Distinct example vectors in blocks, with each one's votes and smallest document id."""
-
-    idf: np.ndarray
-    bounds: np.ndarray
-    blocks: list[Block]
     votes: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
@@ -116,61 +151,109 @@ class ExampleIndex(NamedTuple):
     share: float
 
 
-def weigh(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vector over the given terms."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt((weights**2).sum())
-
-
-def build_index(examples: pd.DataFrame, idf: np.ndarray) -> ExampleIndex:
-    """Index ``examples`` (``doc_id, terms, counts, label``); equal vectors become one with all their votes."""
-    share = float(examples["label"].mean()) if len(examples) else 0.0
-    grouped: dict[tuple, list] = {}
-    for doc_id, terms, counts, label in zip(*(examples[c] for c in ("doc_id", "terms", "counts", "label"))):
-        entry = grouped.setdefault((tuple(terms), tuple(counts)), [0, 0, doc_id])
-        entry[0], entry[1], entry[2] = entry[0] + 1, entry[1] + label, min(entry[2], doc_id)
-    votes, toxic, _ = grouped.pop(((), ()), (0, 0, None))
-    vectors = sorted(grouped)
-    blocks, bounds = [], np.zeros((len(idf), -(-len(vectors) // BLOCK)), np.float32)
-    for b in range(bounds.shape[1]):
-        members = vectors[b * BLOCK:(b + 1) * BLOCK]
-        terms = np.unique(np.concatenate([np.array(t) for t, _ in members]))
-        weights = np.zeros((len(terms), len(members)))
-        for column, (t, c) in enumerate(members):
-            weights[np.searchsorted(terms, t), column] = weigh(np.array(t), np.array(c), idf)
-        blocks.append(Block(terms, weights))
-        bounds[terms, b] = np.nextafter(weights.max(1).astype(np.float32), np.float32(2))
-    entries = [grouped[v] for v in vectors]
-    return ExampleIndex(idf, bounds, blocks, *(np.array([e[i] for e in entries], np.int64) for i in range(3)),
-                        (toxic + PRIOR_VOTES * share) / (votes + PRIOR_VOTES), share)
-
-
-def nearest(index: ExampleIndex, terms: np.ndarray, counts: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-    """Places and cosines of the ``k`` nearest example vectors, nearest first, ties by place."""
-    query = weigh(terms, counts, index.idf)
-    bounds = query @ index.bounds[terms]
-    places, cosines = np.zeros(0, np.int64), np.zeros(0)
-    for b in np.argsort(-bounds, kind="stable"):
-        if bounds[b] <= 0 or len(cosines) == k and bounds[b] < cosines[-1]:
-            break
-        block = index.blocks[b]
-        at = np.minimum(np.searchsorted(block.terms, terms), len(block.terms) - 1)
-        found = np.where(block.terms[at] == terms, query, 0.0) @ block.weights[at]
-        places = np.concatenate([places, b * BLOCK + np.flatnonzero(found)])
-        cosines = np.concatenate([cosines, found[found > 0]])
-        best = np.lexsort((places, -cosines))[:k]
-        places, cosines = places[best], cosines[best]
-    return places, cosines
-
-
-def vote(index: ExampleIndex, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-    """Toxic share of the nearest examples' votes, each weighing its squared cosine, and their ids."""
-    if not len(terms):
+def build_index(examples: pd.DataFrame, vocabulary: np.ndarray, term_weights: np.ndarray, unseen_weight: float) -> ExampleIndex:
+    """Index ``examples`` (``doc_id, label, votes, terms, counts``; terms are places in ``vocabulary``).
+
+    Examples with equal terms and counts become one with all their votes, so copies do not crowd out other neighbours.
+    """
+    share = float((examples["votes"] * examples["label"]).sum() / examples["votes"].sum()) if len(examples) else 0.0
+    grouped: dict[bytes, list] = {}
+    for doc_id, label, votes, terms, counts in examples[["doc_id", "label", "votes", "terms", "counts"]].itertuples(index=False):
+        entry = grouped.setdefault(terms.tobytes() + counts.tobytes(), [0.0, 0.0, doc_id, terms, counts])
+        entry[:3] = entry[0] + votes, entry[1] + votes * label, min(entry[2], doc_id)
+    empty = grouped.pop(b"", [0.0, 0.0])
+    found = []
+    for votes, toxic, doc_id, terms, counts in grouped.values():
+        weights = (1 + np.log(counts)) * term_weights[terms]
+        weights /= np.sqrt((weights**2).sum())
+        top = int(np.argmax(weights))
+        found.append((int(terms[top]), -float(weights[top]), int(doc_id), votes, toxic, terms, weights))
+    found.sort(key=lambda f: f[:3])  # examples with the same strongest term share blocks, which keeps the bounds close
+    sizes = [len(f[5]) for f in found]
+    terms = np.concatenate([np.zeros(0, np.int64), *(f[5] for f in found)]).astype(np.int64)
+    weights = np.concatenate([np.zeros(0), *(f[6] for f in found)])
+    rows = np.repeat(np.arange(len(found)), sizes)
+    order = np.argsort(terms, kind="stable")
+    terms, weights, rows = terms[order], weights[order], rows[order]
+    blocks = rows // BLOCK
+    first = np.ones(len(terms), bool)
+    first[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
+    starts = np.flatnonzero(first)
+    peaks = np.maximum.reduceat(weights, starts) if len(starts) else weights
+    return ExampleIndex(vocabulary, term_weights, unseen_weight, np.searchsorted(terms[starts], np.arange(len(vocabulary) + 1)),
+                        blocks[starts], peaks, np.append(starts, len(terms)), rows, weights,
+                        np.array([f[3] for f in found]), np.array([f[4] for f in found]), np.array([f[2] for f in found], np.int64),
+                        float((empty[1] + PRIOR_VOTES * share) / (empty[0] + PRIOR_VOTES)), share)
+
+
+def nearest(index: ExampleIndex, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
+    """Places and cosines of the ``k`` nearest examples to a unit vector, nearest first, ties by place."""
+    entries, sizes = _ranges(index.entries[terms], index.entries[terms + 1])
+    weights, blocks = np.repeat(weights, sizes), index.blocks[entries]
+    # A little above the largest possible cosine, so that rounding hides no example.
+    bounds = np.bincount(blocks, weights * index.peaks[entries]) * (1 + 1e-9)
+    cosines = np.zeros(len(index.ids))
+
+    def read(chosen: np.ndarray) -> None:
+        inside = chosen[blocks]
+        postings, sizes = _ranges(index.postings[entries[inside]], index.postings[entries[inside] + 1])
+        cosines[:] += np.bincount(index.examples[postings], np.repeat(weights[inside], sizes) * index.weights[postings],
+                                  minlength=len(cosines))
+
+    first = np.zeros(len(bounds), bool)
+    first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+    read(first)
+    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+    others = ~first & (bounds > 0) & (bounds >= least)
+    if others.any():
+        read(others)
+    found = np.flatnonzero(cosines > 0)
+    best = found[np.argsort(-cosines[found], kind="stable")[:k]]
+    return best, cosines[best]
+
+
+def vote(index: ExampleIndex, hashes: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
+    """Toxic share of the nearest examples' votes, each weighing its squared cosine, and the ids of the first three."""
+    if not len(hashes):
         return index.empty_share, []
-    places, cosines = nearest(index, terms, counts)
-    weights = cosines**2
-    score = ((weights * index.toxic[places]).sum() + PRIOR_VOTES * index.share) / ((weights * index.votes[places]).sum() + PRIOR_VOTES)
-    return float(score), index.ids[places[:3]].tolist()
+    terms = _places(index.vocabulary, hashes)
+    known = terms >= 0
+    weights = (1 + np.log(counts)) * index.unseen_weight
+    weights[known] = (1 + np.log(counts[known])) * index.term_weights[terms[known]]
+    if not known.any():
+        return index.share, []
+    places, cosines = nearest(index, terms[known], weights[known] / np.sqrt((weights**2).sum()))
+    near = cosines**2
+    score = ((near * index.toxic[places]).sum() + PRIOR_VOTES * index.share) / ((near * index.votes[places]).sum() + PRIOR_VOTES)
+    return min(float(score), 1.0), index.ids[places[:3]].tolist()
+
+
+def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
+    """The index of labelled examples among ``docs`` (``doc_id, text``); term frequencies come from all documents.
+
+    Of rows that share an id the smallest text is the example.
+    """
+    chosen = F.broadcast(choose_examples(docs, labels, max_examples))
+    texts = docs.join(chosen, "doc_id").groupBy("doc_id", "label", "votes").agg(F.min("text").alias("text"))
+
+    def count(column: pa.Array) -> list[pa.Array]:
+        rows, hashes, counts = text_terms(column)
+        return [_lists(hashes.view(np.int64), rows, len(column)), _lists(counts.astype(np.int32), rows, len(column))]
+
+    examples = (map_texts(texts, ["doc_id", "label", "votes"], "text", count, "terms array<long>, counts array<int>")
+                .toArrow().sort_by("doc_id").to_pandas())
+    hashes = np.concatenate([np.zeros(0, np.int64), *examples["terms"]]).astype(np.int64).view(np.uint64)
+    vocabulary, places = np.unique(hashes, return_inverse=True)
+    sizes = examples["terms"].map(len).to_numpy(int)
+    examples["terms"] = pd.Series(np.split(places, np.cumsum(sizes)[:-1]) if len(sizes) else [], dtype=object)
+    label = examples["label"].to_numpy(int)
+    toxic_with = np.bincount(places, np.repeat(label, sizes), minlength=len(vocabulary))
+    clean_with = np.bincount(places, minlength=len(vocabulary)) - toxic_with
+    evidence = label_evidence(toxic_with, clean_with, label.sum(), (1 - label).sum())
+    n, frequency = document_frequencies(docs, "text", vocabulary)
+    rarity = np.log((1 + n) / (1 + frequency)) + 1
+    weights = rarity * (PLAIN_WEIGHT + (1 - PLAIN_WEIGHT) * (evidence / (evidence + CLEAR_EVIDENCE))**2)
+    return build_index(examples, vocabulary, weights, PLAIN_WEIGHT * (np.log((1 + n) / 2) + 1))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
@@ -178,37 +261,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """``doc_id, score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row.
 
     ``labels`` has ``doc_id, toxic``; at most ``max_examples`` labelled rows, chosen by a hash
-    of their id, serve as examples. Documents without any vocabulary term, such as null and empty texts,
-    get the toxic share of examples without any. Repeated rows give repeated results; an empty table or one
-    without labels gives scores of 0.
+    of their id, serve as examples. Documents without any term, such as null and empty texts, get the
+    toxic share of examples without any; documents that share no term with an example get the overall
+    toxic share. A term that no example has counts as one found in a single document. Repeated rows
+    give repeated results; an empty table gives an empty one, and without labels every score is 0.
     """
-    spark = docs.sparkSession
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    # At most max_examples rows of two numbers: small enough to send to every task.
-    chosen = stored(known.join(docs.select(F.col(id_column).alias("doc_id")).distinct(), "doc_id")
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    vocabulary = telling_terms(texts.join(F.broadcast(chosen), "doc_id"), "text")
-    counted = stored(term_counts(docs, vocabulary, id_column, text_column))
-
-    frequency = np.zeros(len(vocabulary))
-    found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas()
-    frequency[found["term"].to_numpy(int)] = found["count"]
-    idf = np.log((1 + counted.count()) / (1 + frequency)) + 1
-    index = build_index(counted.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toPandas(), idf)
-    shared = spark.sparkContext.broadcast(index)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_votes: dict[bytes, tuple] = {}
-        for frame in frames:
-            results = []
-            for terms, counts in zip(frame["terms"], frame["counts"]):
-                key = terms.tobytes() + counts.tobytes()
-                if key not in known_votes:
-                    if len(known_votes) > 50_000:
-                        known_votes.clear()
-                    known_votes[key] = vote(shared.value, terms, counts)
-                results.append(known_votes[key])
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [r[0] for r in results], "evidence": [r[1] for r in results]})
-
-    return counted.mapInPandas(score, f"doc_id {dict(counted.dtypes)['doc_id']}, score double, evidence array<long>")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_examples(texts, labels, max_examples))
+
+    def score(column: pa.Array) -> list[pa.Array]:
+        rows, hashes, counts = text_terms(column)
+        bounds = np.searchsorted(rows, np.arange(len(column) + 1))
+        results = [vote(shared.value, hashes[a:b], counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        return [pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.list_(pa.int64()))]
+
+    return map_texts(texts, ["doc_id"], "text", score, "score double, evidence array<long>")
