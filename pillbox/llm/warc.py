@@ -191,7 +191,8 @@ def read_archives(archives: DataFrame, with_data: bool = True, chunk_bytes: int
                         yield table(rows)
 
     files = archives.select("path", "folder")
-    return files.repartition(F.col("path")).mapInArrow(read, CHUNK_FIELDS)
+    # One task per file: the number of partitions is given, so adaptive execution does not merge them for being small.
+    return files.repartitionByRange(max(files.count(), 1), "path").mapInArrow(read, CHUNK_FIELDS)
 
 
 def archive_index(chunks: DataFrame) -> DataFrame:
