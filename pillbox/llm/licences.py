@@ -110,7 +110,7 @@ AFTER_COPYRIGHT = (r"\b(permission\s+(is\s+hereby|to\s+use)|redistribution\s+and
                    r"|this\s+(program|library)\b|gnomovision\s+comes)")
 #: The word with a sign, year or placeholder, or a sign alone, and the owner after it; or the reserved rights alone on a line.
 COPYRIGHT = (r"(?im)(\bcopyright[ \t:]*(\(c\)|©|[\[<{]|(19|20)\d\d)|©|\(c\)[ \t]*(19|20)\d\d)"
-             r"([\s\S]{0,200}?(?=" + AFTER_COPYRIGHT + r")|.{0,200}?(?=$|\b(licen[cs]ed|released) under))"
+             r"([\s\S]{0,1000}?(?=" + AFTER_COPYRIGHT + r")|.*?(?=$|\b(licen[cs]ed|released) under))"
              r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 

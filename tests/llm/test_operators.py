@@ -11,13 +11,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pillbox.llm import (attention, embeddings, language_model, licences, mixing, packing, quality_ranking, quality_rules,
-                         simhash, toxicity, warc)
+                         simhash, statistics, toxicity, warc)
 from pillbox.llm.components import connected_components
 from pillbox.llm.subwords import encode, vocabulary_file
 
@@ -126,6 +128,16 @@ def test_counts_of_whole_texts(spark, odd_docs, made_up):
         assert not (row.base_failed and row.kept)
 
 
+def test_labelled_samples_are_bounded_and_count_ids_once(spark):
+    labels = spark.range(5000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    rows = spark.range(5000).selectExpr("id AS doc_id", "id * 1.5 AS size").unionByName(
+        spark.range(3000).selectExpr("7L AS doc_id", "id * 1.0 AS size"))
+    every = statistics.labelled_sample(rows, labels, "quality", 5000)
+    assert every["doc_id"].tolist() == list(range(5000)) and every["size"][7] == 0 and (every["label"] == every["doc_id"] % 2).all()
+    some = statistics.labelled_sample(rows, labels, "quality", 1000)
+    assert 700 < len(some) <= 1000 and some.equals(statistics.labelled_sample(rows, labels, "quality", 1000))
+
+
 def test_trees_keep_monotonic_features():
     pick = np.random.default_rng(2)
     x = pick.uniform(size=(800, 3))
@@ -145,17 +157,69 @@ def test_held_out_labels_are_predicted(made_up, learn, label):
 
 def test_nearest_examples_equal_brute_force():
     import pandas as pd
-    pick, idf = np.random.default_rng(6), np.linspace(1, 3, 40)
-    rows = [np.unique(pick.integers(0, 40, 5)) for _ in range(400)]
-    examples = pd.DataFrame({"doc_id": range(400), "terms": rows, "counts": [np.ones(len(r), int) for r in rows], "label": 0})
-    index = toxicity.build_index(examples, idf)
-    vectors = np.zeros((len(index.ids), 40))
-    for i, doc_id in enumerate(index.ids):
-        vectors[i, rows[doc_id]] = toxicity.weigh(rows[doc_id], np.ones(len(rows[doc_id])), idf)
-    for query in rows[:50]:
-        _, cosines = toxicity.nearest(index, query, np.ones(len(query)), k=10)
-        exact = np.sort(vectors[:, query] @ toxicity.weigh(query, np.ones(len(query)), idf))[::-1]
-        np.testing.assert_allclose(cosines, exact[:10])
+    pick, term_weights = np.random.default_rng(6), np.linspace(1, 3, 40)**2
+    rows = [np.unique(pick.integers(0, 40, pick.integers(1, 12))) for _ in range(400)]
+    counts = [pick.integers(1, 4, len(r)) for r in rows]
+    examples = pd.DataFrame({"doc_id": range(400), "label": 0, "votes": 1.0, "terms": rows, "counts": counts})
+    index = toxicity.build_index(examples, np.arange(40, dtype=np.uint64), term_weights, 1.0)
+    vectors = np.zeros((400, 40))
+    for i, (terms, n) in enumerate(zip(rows, counts)):
+        vectors[i, terms] = (1 + np.log(n)) * term_weights[terms]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    distinct = vectors[sorted({(tuple(t), tuple(n)): i for i, (t, n) in enumerate(zip(rows, counts))}.values())]
+    assert len(index.ids) == len(distinct) and index.votes.sum() == 400
+    for terms, query in zip(rows[:80], vectors):
+        places, cosines = toxicity.nearest(index, terms, query[terms], k=10)
+        exact = np.sort(distinct @ query)[::-1][:10]
+        np.testing.assert_allclose(cosines, exact[exact > 0])
+        np.testing.assert_allclose(vectors[index.ids[places]] @ query, cosines)
+
+
+def test_whole_texts_are_compared_over_all_terms(spark, made_up):
+    """Cosines from plain word counts of the texts equal those that the index finds."""
+    docs, labels = made_up
+    index = toxicity.learn_examples(docs.select("doc_id", "text"), labels)
+    texts = {r.doc_id: Counter(re.findall("[a-z]+", r.text.lower())) for r in docs.collect()}
+    found = Counter(word for text in texts.values() for word in text)
+    label = {r.doc_id: r.toxic for r in labels.collect()}
+
+    def weight(word):
+        table = np.array([[sum((word in texts[i]) == has and label[i] == toxic for i in label) for toxic in (0, 1)] for has in (True, False)], float)
+        expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
+        evidence = 2 * sum(o * np.log(o / e) for o, e in zip(table.ravel(), expected.ravel()) if o)
+        return (np.log((1 + len(texts)) / (1 + found[word])) + 1) * (0.05 + 0.95 * (evidence / (evidence + 24))**2)
+
+    weights = {word: weight(word) for word in found}
+
+    def unit(text):
+        values = {w: (1 + np.log(n)) * weights[w] for w, n in text.items()}
+        return values, np.sqrt(sum(v * v for v in values.values()))
+
+    units = {i: unit(text) for i, text in texts.items()}
+    for i in range(0, 600, 60):
+        _, evidence = toxicity.vote(index, *toxicity.text_terms(pa.array([" ".join(texts[i].elements())]))[1:])
+        cosines = {j: sum(v * units[j][0].get(w, 0) for w, v in units[i][0].items()) / units[i][1] / units[j][1] for j in label}
+        nearest = sorted(cosines.values(), reverse=True)[:3]
+        np.testing.assert_allclose([cosines[j] for j in evidence], nearest)
+
+
+def test_rare_toxicity_is_found(spark):
+    """One document in a hundred is toxic; each has two of three words that one clean document in a hundred has, too."""
+    pick, telling = np.random.default_rng(12), ["vilest", "scum", "filth"]  # made up for the test
+    words = ["".join(pick.choice(list("abcdefghij"), pick.integers(2, 7))) for _ in range(800)]
+    rows, labels = [], []
+    for i in range(6000):
+        text = list(pick.choice(words, pick.integers(20, 80)))
+        toxic = i % 100 == 0
+        text += list(pick.choice(telling, 2, replace=False)) if toxic else [t for t in telling if pick.random() < 0.01]
+        pick.shuffle(text)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, labels.where("doc_id % 3 != 0")).join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
+    caught = scored["score"] >= 0.3
+    assert caught[scored["toxic"] == 1].mean() >= 0.9
+    assert caught[scored["toxic"] == 0].mean() <= 0.01
 
 
 def test_mix_comes_near_its_targets(made_up):
@@ -210,6 +274,13 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_every_archive_is_read_by_its_own_task(spark):
+    pages = spark.range(0, 400, 1, 20).selectExpr("id AS page_id", "'http://a.example/' || id AS url", "'page ' || id AS html")
+    archives = warc.write_archives(pages.repartition(20))
+    chunks = warc.read_archives(archives, with_data=False)
+    assert chunks.select(F.spark_partition_id()).distinct().count() == archives.count() >= 8
+
+
 def test_packing_places_every_id_once(spark, odd_docs):
     pieces = packing.pack_documents(odd_docs.where("doc_id IS NOT NULL").distinct(), capacity=64).toPandas()
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -261,6 +332,12 @@ def test_licences_of_whole_texts_and_parts(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_long_lists_of_copyright_owners_are_left_out(spark):
+    owners = "Copyright (c) 2020 " + ", ".join(f"Owner Number {i}" for i in range(120))
+    docs = spark.createDataFrame([(1, f"{owners}\n\n{licences.MIT}"), (2, f"{owners[:600]} {licences.MIT}")], "doc_id long, text string")
+    assert {r.text_licence for r in licences.scan_licences(docs).collect()} == {"MIT"}
+
+
 MIT_AS_PUBLISHED = """MIT License
 
 Copyright (c) 2020 Somebody
@@ -384,6 +461,9 @@ def test_subword_files_agree():
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for text in filter(None, ODD_TEXTS):
         assert encode(text, path).tolist() == reader.encode(text, add_special_tokens=False).ids
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x <|endoftext|>" + "\r\n \t" * 20_000 + "y"):
+        assert encode(text, path).tolist() == reader.encode(text, add_special_tokens=False).ids
+    assert len(encode("<|endoftext|>" + " " * 60_000, path, markers=False)) > len(encode("<|endoftext|>" + " " * 60_000, path))
     assert zlib.crc32(encode("ab", path).tobytes()) == zlib.crc32(np.array(reader.encode("ab").ids, "<u4").tobytes())
 
 
