@@ -155,6 +155,25 @@ def test_held_out_labels_are_predicted(made_up, learn, label):
     assert scored["score"].between(0, 1).all()
 
 
+def test_quality_learns_from_every_label(spark):
+    """The only bad document among 25,000 is told apart."""
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "IF(id = 1, '### ### ### ###', 'plain words of some length') AS text")
+    scored = quality_ranking.rank_quality(docs, docs.selectExpr("doc_id", "IF(doc_id = 1, 0, 1) AS quality"))
+    assert [r.doc_id for r in scored.where("score < 0.3").collect()] == [1]
+
+
+def test_quality_weights_balance_all_pairs(spark):
+    pick = np.random.default_rng(9)
+    x, y = pick.uniform(size=(300, len(statistics.FEATURES))), pick.uniform(size=300)
+    y = (x[:, 0] + 0.5 * y > 0.6).astype(int)
+    rows = [(int(label), *values.tolist()) for label, values in zip(y, x)]
+    ranking = quality_ranking.train_ranking(spark.createDataFrame(rows, ["label", *statistics.FEATURES]))
+    steps = quality_ranking._steps(x, ranking.knots)
+    difference = (steps[y == 1][:, None] - steps[y == 0]).reshape(-1, steps.shape[1])
+    slope = 20 * len(x) * (difference / (1 + np.exp(difference @ ranking.weights))[:, None]).mean(0)
+    np.testing.assert_allclose(slope, 3 * ranking.weights, atol=0.03 * 3 * np.abs(ranking.weights).max())
+
+
 def test_nearest_examples_equal_brute_force():
     import pandas as pd
     pick, term_weights = np.random.default_rng(6), np.linspace(1, 3, 40)**2
