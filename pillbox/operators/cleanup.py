@@ -20,6 +20,12 @@ def _count_rows(owners: DataFrame, key: str, owned: dict[str, DataFrame], owner_
     return (owners.join(counts.withColumnRenamed("owner", key), key, "left").fillna(0, list(owned)))
 
 
+def _join_by(table: DataFrame, key: str, other: DataFrame, how: str) -> DataFrame:
+    """``table`` joined to ``other`` by ``key``. Rows without a key find no partner, so their own ids deal them out over all tasks."""
+    named = other.withColumnRenamed(key, "named_key")
+    return table.join(named, (F.col(key) == F.col("named_key")) & (F.coalesce(key, "id") == F.col("named_key")), how).drop("named_key")
+
+
 def merge_duplicate_customers(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Merge customers that share a chat id into the one created first, with everything that names them.
 
@@ -41,7 +47,7 @@ def merge_duplicate_customers(tables: dict[str, DataFrame]) -> tuple[DataFrame,
     after = {"shop_customers": customers.join(merged, customers["id"] == merged["removed_id"], "left_anti")}
     for name in moved.values():
         table = tables[name]
-        after[name] = table.join(renamed, "customer_id", "left").withColumn(
+        after[name] = _join_by(table, "customer_id", renamed, "left").withColumn(
             "customer_id", F.coalesce("kept_id", "customer_id")).select(*table.columns)
     return report.select("removed_id", "kept_id", "viber_id", *moved), after
 
@@ -64,10 +70,10 @@ def purge_cancelled_orders(tables: dict[str, DataFrame]) -> tuple[DataFrame, dic
 
     after = {"shop_orders": orders.join(gone, orders["id"] == gone["order_id"], "left_anti")}
     for name in ("deliveries", "promotion_usage"):
-        after[name] = tables[name].join(gone, "order_id", "left_anti").select(*tables[name].columns)
+        after[name] = _join_by(tables[name], "order_id", gone.select("order_id"), "left_anti").select(*tables[name].columns)
     ids = gone.select("order_id", F.lit(True).alias("is_gone"))
     for name in ("prescriptions", "chat_messages"):
-        after[name] = tables[name].join(ids, "order_id", "left").withColumn(
+        after[name] = _join_by(tables[name], "order_id", ids, "left").withColumn(
             "order_id", F.when(F.col("is_gone").isNull(), F.col("order_id"))).select(*tables[name].columns)
     less = gone.where("customer_id IS NOT NULL").groupBy(F.col("customer_id").alias("id")).agg(
         F.count("*").alias("n"), F.sum(F.coalesce("final_amount", F.lit(0))).alias("spent"))

@@ -6,8 +6,9 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from pillbox.operators import messages, promotions, reports
+from pillbox.operators import cleanup, messages, promotions, reports
 from pillbox.plans import jobs
 from pillbox.session import checkpoint_dir
 from tests.oracle import assert_same, duck, norm
@@ -116,3 +117,25 @@ def test_purged_orders_leave_nothing_behind(spark, small_dir):
         assert not {r.order_id for r in spark.read.parquet(f"{out}/{name}.parquet").select("order_id").collect()} & gone
     low = spark.read.parquet(f"{out}/shop_customers.parquet").where("total_orders < 0 OR total_spent < 0")
     assert low.count() == con.execute("SELECT COUNT(DISTINCT id) FROM shop_customers WHERE total_orders < 0 OR total_spent < 0").fetchone()[0]
+
+
+def test_rows_without_an_order_are_dealt_out(spark):
+    """Messages that name no order do not meet in one task."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    owned = spark.range(2000).selectExpr("CAST(id AS string) AS id", "IF(id < 4, CAST(id AS string), NULL) AS order_id")
+    orders = spark.range(4).selectExpr("CAST(id AS string) AS id", "'c' AS customer_id", "IF(id < 2, 'cancelled', 'new') AS status", "1.0D AS final_amount")
+    tables = {name: owned for name in ("deliveries", "promotion_usage", "prescriptions", "chat_messages")} | {
+        "shop_orders": orders, "inventory_logs": owned.where("id = '1'"),
+        "shop_customers": spark.sql("SELECT 'c' AS id, 4L AS total_orders, 4.0D AS total_spent")}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        _, after = cleanup.purge_cancelled_orders(tables)
+        for name, kept in (("deliveries", 1999), ("promotion_usage", 1999), ("prescriptions", 2000), ("chat_messages", 2000)):
+            sizes = [r["count"] for r in after[name].groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == kept and max(sizes) < kept / 2
+            assert {r.order_id for r in after[name].where("order_id IS NOT NULL").collect()} == {"1", "2", "3"}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
