@@ -194,6 +194,18 @@ def test_nearest_examples_equal_brute_force():
         np.testing.assert_allclose(vectors[index.ids[places]] @ query, cosines)
 
 
+def test_texts_scored_together_equal_texts_scored_alone(made_up, odd_docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 3)
+    docs, labels = made_up
+    index = toxicity.learn_examples(docs.select("doc_id", "text"), labels)
+    assert 0 < len(index.matrix) < len(index.vocabulary)  # both ways of comparing take part
+    texts = pa.array([r.text for r in docs.limit(150).collect() + odd_docs.collect()] + ["vilest unheard-of"])
+    together = toxicity.votes(index, *toxicity.text_terms(texts), len(texts))
+    alone = [toxicity.vote(index, *toxicity.text_terms(texts.slice(i, 1))[1:]) for i in range(len(texts))]
+    np.testing.assert_allclose([score for score, _ in together], [score for score, _ in alone])
+    assert [ids for _, ids in together] == [ids for _, ids in alone]
+
+
 def test_whole_texts_are_compared_over_all_terms(spark, made_up):
     """Cosines from plain word counts of the texts equal those that the index finds."""
     docs, labels = made_up
