@@ -463,8 +463,7 @@ def test_language_scores_do_not_depend_on_how_many_words_are_frequent(made_up, m
         np.testing.assert_allclose(other, results[0], rtol=1e-6)
 
 
-def test_next_id_tables_learn_from_all_texts(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "MAX_TRAINING_TEXTS", 5)
+def test_next_id_tables_learn_from_all_texts(spark):
     texts = [f"common words number {i}" for i in range(400)] + ["quick foxes"] * 300
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
     path = vocabulary_file()
@@ -476,6 +475,21 @@ def test_next_id_tables_learn_from_all_texts(spark, monkeypatch):
     assert np.exp(chances[1:]).min() > 0.9
 
 
+def test_network_learns_from_all_texts(spark, monkeypatch):
+    """Every window of every text takes part in the last round, whatever the rounds before it read."""
+    monkeypatch.setattr(language_model, "ROUNDS", [(rate, most and 50, 300) for rate, most, _ in language_model.ROUNDS])
+    fitted, refit = [], attention.refit
+    monkeypatch.setattr(attention, "refit", lambda model, pairs, sums: fitted.append(sums[-attention.TABLES]) or refit(model, pairs, sums))
+    texts, path = [f"some words number {i} " * (1 + i % 9) for i in range(300)], vocabulary_file()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train_attention(docs, path)
+    lengths = np.array([len(encode(" " + " ".join(t.split()), path)) + 1 for t in texts])
+    assert fitted[-1] == len(attention.cut_windows(lengths).start) > fitted[0]
+    again = language_model.train_attention(docs.repartition(5), path)
+    for name, weights in model.weights.items():
+        np.testing.assert_allclose(again.weights[name], weights, atol=1e-6)
+
+
 def test_attention_chances_sum_to_one_and_ignore_the_future():
     pick = np.random.default_rng(0)
     ids = pick.integers(0, 30, 4000)
