@@ -490,6 +490,27 @@ def test_network_learns_from_all_texts(spark, monkeypatch):
         np.testing.assert_allclose(again.weights[name], weights, atol=1e-6)
 
 
+def test_learners_follow_from_the_texts_not_from_partitions(spark, monkeypatch):
+    """Every learner returns a row for each pair of ids it saw, so small tables must not be dealt to many."""
+    docs = spark.createDataFrame([(i, f"some words number {i}") for i in range(60)], "doc_id long, text string").repartition(40)
+    learners, frame = [], type(docs)
+    deal = frame.repartitionById
+    monkeypatch.setattr(frame, "repartitionById", lambda self, n, by: learners.append(n) or deal(self, n, by))
+    language_model.train_attention(docs, vocabulary_file())
+    assert learners == [1] * len(language_model.ROUNDS)
+
+
+def test_words_next_to_rare_white_space_are_split_by_themselves(spark):
+    """Made-up texts: white space outside ASCII belongs to words, and no subword may span two of them."""
+    texts = ["a\u3000 \u3000b", "\u3000 \u3000 \u3000", "\u00a0\u00a0 \u00a0\u00a0 A", "<|endoftext|> b", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [WORD.findall((text or "").lower()) for text in texts]
+    for learn in (docs, F.col("doc_id") >= 0):
+        rows = language_model.score_texts(docs, learn).orderBy("doc_id").collect()
+        assert [(r.n_tokens, r.n_known) for r in rows] == [(len(w) + 1, len(w) + 1) for w in words]
+        assert {r.train_tokens for r in rows} == {sum(len(w) + 1 for w in words)}
+
+
 def test_attention_chances_sum_to_one_and_ignore_the_future():
     pick = np.random.default_rng(0)
     ids = pick.integers(0, 30, 4000)
